@@ -50,7 +50,7 @@ def utc_wallclock_ms(c: Column) -> Column:
 
     Computed from the text's fields, so the session time zone plays no part.
     """
-    days = F.datediff(F.try_to_date(F.substring(c, 1, 10), F.lit("yyyy-MM-dd")), F.lit("1970-01-01").cast("date"))
+    days = F.datediff(F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"), F.lit("1970-01-01").cast("date"))
     secs = (
         days.cast("long") * 86400
         + F.substring(c, 12, 2).cast("long") * 3600
@@ -62,7 +62,7 @@ def utc_wallclock_ms(c: Column) -> Column:
 
 def date_text(c: Column) -> Column:
     """The DATE of yyyy-MM-dd text naming a real calendar date, else null."""
-    return F.when(matches(c, DATE_TEXT), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(matches(c, DATE_TEXT), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def digits_int(c: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators.ranking import first_per_key, latest_per_key
 from ..sources import decode
+from ..functions.parsing import MONEY
 from ..sources.tables import read_table
 
 
@@ -30,8 +31,13 @@ def valid_orders(orders: DataFrame) -> DataFrame:
     return decode.good(decode.decode_order_info(orders))
 
 
-def _as_facts(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("total_amount", F.col("amount")).select(*ORDER_FACT_COLUMNS)
+def _as_facts(rows: DataFrame, with_money: bool = False) -> DataFrame:
+    cols = list(ORDER_FACT_COLUMNS)
+    if with_money:
+        # The exact decimal of the winning row's text, for sums of money.
+        rows = rows.withColumn("money", F.col("total_amount").try_cast(MONEY))
+        cols.append("money")
+    return rows.withColumn("total_amount", F.col("amount")).select(*cols)
 
 
 ORDER_FACT_COLUMNS = [
@@ -42,10 +48,13 @@ ORDER_FACT_COLUMNS = [
 ]
 
 
-def order_facts(orders: DataFrame) -> DataFrame:
-    """One row per valid order id: the latest-arriving valid row (ties: greatest remaining columns)."""
+def order_facts(orders: DataFrame, with_money: bool = False) -> DataFrame:
+    """One row per valid order id: the latest-arriving valid row (ties: greatest remaining columns).
+
+    ``with_money`` adds ``money``, the amount as an exact decimal.
+    """
     # Ties compare the received columns (amount as text), in schema order.
-    return _as_facts(latest_per_key(valid_orders(orders), ["id"], ["ingest_time"]))
+    return _as_facts(latest_per_key(valid_orders(orders), ["id"], ["ingest_time"]), with_money)
 
 
 def first_orders(orders: DataFrame) -> DataFrame:
