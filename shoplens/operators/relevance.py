@@ -47,17 +47,21 @@ def score_bm25(
         .scalar()
     )
     length = F.size("__tokens").cast("double")
+    # Subqueries cannot sit inside the lambda: bind their values to columns first.
+    stats = with_tokens.withColumns({"__n_docs": n_docs, "__avg_len": avg_len, "__df": doc_freq})
 
     def term(t: Column) -> Column:
-        n = F.coalesce(F.try_element_at(doc_freq, t), F.lit(0.0))
+        n = F.coalesce(F.try_element_at(F.col("__df"), t), F.lit(0.0))
         tf = F.size(F.filter(F.col("__tokens"), lambda x: x == t)).cast("double")
-        idf = F.log(F.lit(1.0) + (n_docs - n + F.lit(0.5)) / (n + F.lit(0.5)))
-        return idf * tf * F.lit(k1 + 1.0) / (tf + F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * length / avg_len))
+        idf = F.log(F.lit(1.0) + (F.col("__n_docs") - n + F.lit(0.5)) / (n + F.lit(0.5)))
+        return idf * tf * F.lit(k1 + 1.0) / (
+            tf + F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * length / F.col("__avg_len"))
+        )
 
     score = F.aggregate(qt, F.lit(0.0), lambda acc, t: acc + term(t))
-    return with_tokens.withColumns(
+    return stats.withColumns(
         {"matched": F.arrays_overlap(F.col("__tokens"), qt), "score": score}
-    ).drop("__tokens")
+    ).drop("__tokens", "__n_docs", "__avg_len", "__df")
 
 
 def top_page(df: DataFrame, order: list[Column], offset: int, size: int) -> DataFrame:
