@@ -46,24 +46,33 @@ def upsert(
     order_by: Sequence[str],
     partition_by: Sequence[str],
     keep: str = "latest",
-) -> int:
-    """Merge ``batch`` into the table at ``path`` by ``keys``; returns the number of partitions rewritten.
+) -> list[tuple]:
+    """Merge ``batch`` into the table at ``path`` by ``keys``; returns the partition values rewritten.
 
     keep="latest": the greatest (order_by, rest of row) wins; keep="first": the smallest wins.
     An empty batch does nothing.
     """
     pick = latest_per_key if keep == "latest" else first_per_key
-    incoming = pick(batch, keys, order_by)
+    incoming = pick(batch, keys, order_by).persist()
+    try:
+        return _merge(spark, incoming, batch, path, keys, order_by, partition_by, pick)
+    finally:
+        incoming.unpersist()
+
+
+def _merge(spark, incoming, batch, path, keys, order_by, partition_by, pick) -> list[tuple]:
+    new_parts = incoming.select(*partition_by)
     if not path_exists(spark, path):
-        write_partitioned(incoming, path, partition_by)
-        return -1
+        touched = [tuple(r) for r in new_parts.distinct().collect()]
+        if touched:
+            write_partitioned(incoming, path, partition_by)
+        return touched
     stored = read_stored(spark, path, batch)
     # Partitions to rewrite: those the batch writes to, plus those where its keys live now.
-    new_parts = incoming.select(*partition_by)
     old_parts = stored.join(incoming.select(*keys).distinct(), list(keys), "left_semi").select(*partition_by)
     touched = [tuple(r) for r in new_parts.union(old_parts).distinct().collect()]
     if not touched:
-        return 0
+        return []
     touched_df = spark.createDataFrame(touched, incoming.select(*partition_by).schema)
     current = stored.join(F.broadcast(touched_df), list(partition_by), "left_semi").select(*batch.columns)
     merged = pick(current.unionByName(incoming), keys, order_by)
@@ -77,4 +86,14 @@ def upsert(
         .parquet(path)
     )
     remove_own_folder(spark, staging)
-    return len(touched)
+    return touched
+
+
+def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace only the partitions present in ``df`` (derived tables recomputed for touched keys)."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
