@@ -39,7 +39,8 @@ def split_arrivals(spark, folder, table, target, parts, replay_first=False):
     paths = []
     for i in range(parts):
         chunk = rows[i * size:(i + 1) * size]
-        paths.append((os.path.join(out, f"part={i:03d}"), spark.createDataFrame(chunk, df.schema)))
+        # One file per arrival, so the file source replays them in ingest order.
+        paths.append((os.path.join(out, f"part={i:03d}"), spark.createDataFrame(chunk, df.schema).coalesce(1)))
     if replay_first:
         paths.append((os.path.join(out, f"part={parts:03d}"), paths[0][1]))
     return paths
@@ -65,3 +66,39 @@ def test_restart_and_redelivery_change_nothing(spark, scratch_dir, kind):
         assert_same_rows(devices.read_devices(spark, tables), devices.ACTIVE_DEVICES_STREAM_SQL, folder)
     else:
         assert_same_rows(orders.read_facts(spark, tables), orders.ORDER_FACTS_STREAM_SQL, folder)
+
+
+def test_alert_stream_matches_reference_sql(spark):
+    from shoplens.streaming import alerts as live_alerts
+
+    folder = scale_dir("0.01")
+    assert_same_rows(live_alerts.coupon_alert_stream(spark, folder), live_alerts.COUPON_ALERT_STREAM_SQL, folder)
+
+
+def test_alert_stream_across_batches_and_restart(spark, scratch_dir):
+    from shoplens.streaming import alerts as live_alerts
+
+    folder = scale_dir("0.01")
+    src = os.path.join(scratch_dir, "src")
+    files = split_arrivals(spark, folder, "event_log", src, parts=5, replay_first=True)
+    run = os.path.join(scratch_dir, "run")
+    for path, df in files[:3]:
+        df.write.parquet(path)
+    live_alerts.run_alert_job(spark, src, run, max_files_per_trigger=1, end_of_input=False)
+    for path, df in files[3:]:
+        df.write.parquet(path)
+    tables = live_alerts.run_alert_job(spark, src, run, max_files_per_trigger=2)
+    assert_same_rows(live_alerts.read_alerts(spark, tables), live_alerts.COUPON_ALERT_STREAM_SQL, folder)
+
+
+def test_sale_stream_pairs_like_the_load(spark):
+    from shoplens.plans import sales
+    from shoplens.streaming import sales as live_sales
+
+    folder = scale_dir("0.01")
+    cols = ["order_detail_id", "order_id", "order_status", "create_time", "user_id", "sku_id", "sku_price",
+            "sku_name", "dt", "doc_id"]
+    live = live_sales.sale_detail_stream(spark, folder).select(*cols)
+    load = sales.sale_detail_load(spark, folder).select(*cols)
+    assert live.count() == load.count()
+    assert live.exceptAll(load).count() == 0 and load.exceptAll(live).count() == 0
