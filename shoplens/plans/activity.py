@@ -268,6 +268,49 @@ def approx_dau_by_day(spark: SparkSession, root: str) -> DataFrame:
     return approx_daily_devices(usable_starts(spark, root))
 
 
+LIVE_LATENESS_MS = 86_400_000
+
+
+def late_backfill_rows(starts: DataFrame, lateness_ms: int = LIVE_LATENESS_MS) -> DataFrame:
+    """Device-day rows the live table lacks, or holds with a later first start, because starts came too late.
+
+    The live table keeps only starts whose ts lies within ``lateness_ms`` of
+    ingest_time. Compared with the full table (all usable starts), a key is
+    an insert when the live table lacks it and an update when its lowest ts
+    there is larger; the values are those of the full table.
+    """
+    full = earliest_start_per_device_day(starts)
+    ingest_ms = F.unix_millis(F.col("ingest_time"))
+    used = starts.where(F.col("ts").between(ingest_ms - F.lit(lateness_ms), ingest_ms + F.lit(lateness_ms)))
+    live = device_day_first_ts(used).withColumnRenamed("first_ts", "live_ts")
+    both = full.join(live, ["mid", "logDate"], "left")
+    return both.where(F.col("live_ts").isNull() | (F.col("live_ts") > F.col("ts"))).select(
+        "mid", "logDate", "logHour", "ts", "ingest_time",
+        F.when(F.col("live_ts").isNull(), F.lit("insert")).otherwise(F.lit("update")).alias("change"),
+    )
+
+
+def dau_late_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill for starts the live job dropped as late: returns the rows and upserts them into the device table.
+
+    The live table is the one the streaming job builds (used starts only); it
+    is materialised here from the same rule, the backfill rows are upserted
+    into it by (mid, logDate) keeping the lowest ts, which makes it equal to
+    the full load.
+    """
+    starts = usable_starts(spark, root)
+    ingest_ms = F.unix_millis(F.col("ingest_time"))
+    used = starts.where(
+        F.col("ts").between(ingest_ms - F.lit(LIVE_LATENESS_MS), ingest_ms + F.lit(LIVE_LATENESS_MS))
+    )
+    path = f"{new_run_dir(spark, 'dau_backfill')}/active_devices"
+    upsert(spark, earliest_start_per_device_day(used), path, ["mid", "logDate"], ["ts", "ingest_time"], ["logDate"], keep="first")
+    rows = late_backfill_rows(starts)
+    full_rows = earliest_start_per_device_day(starts).join(rows.select("mid", "logDate"), ["mid", "logDate"], "left_semi")
+    upsert(spark, full_rows, path, ["mid", "logDate"], ["ts", "ingest_time"], ["logDate"], keep="first")
+    return rows
+
+
 # ---------------------------------------------------------------- reference SQL
 # The same results stated in plain SQL (DuckDB dialect) over the raw tables;
 # tests run both and compare.
@@ -346,3 +389,15 @@ SELECT strftime(a.d, '%Y-%m-%d') AS logDate, count(*) AS active, count(b.mid) AS
        count(b.mid) / count(*) AS rate
 FROM device_days a LEFT JOIN device_days b ON b.mid = a.mid AND b.d = a.d + INTERVAL 1 DAY
 GROUP BY a.d"""
+
+DAU_LATE_BACKFILL_SQL = f"""WITH {_STARTS},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY mid, logDate ORDER BY ts, ingest_time, uid NULLS FIRST,
+      appid NULLS FIRST, area NULLS FIRST, os NULLS FIRST, ch NULLS FIRST, type NULLS FIRST, vs NULLS FIRST) AS rn
+  FROM starts),
+live AS (SELECT mid, logDate, min(ts) AS live_ts FROM starts
+         WHERE ts BETWEEN epoch_ms(ingest_time) - 86400000 AND epoch_ms(ingest_time) + 86400000 GROUP BY mid, logDate)
+SELECT r.mid, r.logDate, r.logHour, r.ts, r.ingest_time,
+       CASE WHEN l.live_ts IS NULL THEN 'insert' ELSE 'update' END AS change
+FROM ranked r LEFT JOIN live l USING (mid, logDate)
+WHERE r.rn = 1 AND (l.live_ts IS NULL OR l.live_ts > r.ts)"""

@@ -22,6 +22,7 @@ CASES = [
     ("hourly_dau_comparison", activity.hourly_dau_comparison, activity.HOURLY_DAU_COMPARISON_SQL),
     ("activity_trends", activity.activity_trends, activity.ACTIVITY_TRENDS_SQL),
     ("next_day_retention", activity.next_day_retention, activity.NEXT_DAY_RETENTION_SQL),
+    ("dau_late_backfill", activity.dau_late_backfill, activity.DAU_LATE_BACKFILL_SQL),
 ]
 
 
@@ -47,3 +48,20 @@ def test_approx_dau_within_bound(spark):
     assert joined.count() == exact.count()
     bad = joined.where((F.abs(F.col("approx_dau") - F.col("dau")) > 0.05 * F.col("dau")) | (F.col("approx_dau") < 1))
     assert bad.count() == 0
+
+
+def test_backfill_makes_live_table_equal_the_load(spark, scratch_dir):
+    from shoplens.sources.sinks import read_stored, upsert
+
+    folder = scale_dir("0.01")
+    starts = activity.usable_starts(spark, folder)
+    used = starts.where("ts BETWEEN unix_millis(ingest_time) - 86400000 AND unix_millis(ingest_time) + 86400000")
+    live = activity.earliest_start_per_device_day(used)
+    path = os.path.join(scratch_dir, "live")
+    keys, order = ["mid", "logDate"], ["ts", "ingest_time"]
+    upsert(spark, live, path, keys, order, ["logDate"], keep="first")
+    rows = activity.late_backfill_rows(starts).select("mid", "logDate")
+    full = activity.earliest_start_per_device_day(starts)
+    upsert(spark, full.join(rows, keys, "left_semi"), path, keys, order, ["logDate"], keep="first")
+    merged = read_stored(spark, path, live)
+    assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
