@@ -17,10 +17,6 @@ K1 = 1.2
 B = 0.75
 
 
-def query_tokens(query: str, extra_terms: tuple[str, ...] = ()) -> Column:
-    return F.array_distinct(tokens(F.lit(query), extra_terms))
-
-
 def score_bm25(
     docs: DataFrame,
     text_col: str,
@@ -32,36 +28,41 @@ def score_bm25(
     """Add ``matched`` (shares a token with the query) and ``score`` (BM25) to every document.
 
     Statistics are taken over all of ``docs``, before any filter the caller
-    applies afterwards.
+    applies afterwards: the document count, the mean length and the document
+    frequency of each query token come from one aggregation pass (a scalar
+    subquery), and a second pass scores the rows.
     """
-    qt = query_tokens(query, extra_terms)
+    spark = docs.sparkSession
+    # The query's tokens, by the same tokenizer as the documents (a one-row job).
+    terms = spark.range(1).select(F.array_distinct(tokens(F.lit(query), extra_terms))).first()[0]
     with_tokens = docs.withColumn("__tokens", tokens(F.col(text_col), extra_terms))
-    n_docs = with_tokens.agg(F.count(F.lit(1)).cast("double")).scalar()
-    avg_len = with_tokens.agg(F.avg(F.size("__tokens")).cast("double")).scalar()
-    # Document frequency of each query token: at most one row per query token.
-    doc_freq = (
-        with_tokens.select(F.explode(F.array_intersect(F.array_distinct("__tokens"), qt)).alias("t"))
-        .groupBy("t")
-        .agg(F.count(F.lit(1)).cast("double").alias("n"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("t", "n"))))
-        .scalar()
-    )
+    stats = with_tokens.agg(
+        F.struct(
+            F.count(F.lit(1)).cast("double").alias("n_docs"),
+            F.avg(F.size("__tokens")).cast("double").alias("avg_len"),
+            F.array(
+                *[F.count(F.when(F.array_contains("__tokens", F.lit(t)), 1)).cast("double") for t in terms]
+            ).alias("doc_freq"),
+        )
+    ).scalar()
     length = F.size("__tokens").cast("double")
-    # Subqueries cannot sit inside the lambda: bind their values to columns first.
-    stats = with_tokens.withColumns({"__n_docs": n_docs, "__avg_len": avg_len, "__df": doc_freq})
+    # Subqueries cannot sit inside a lambda: bind the statistics to a column first.
+    bound = with_tokens.withColumn("__stats", stats)
 
-    def term(t: Column) -> Column:
-        n = F.coalesce(F.try_element_at(F.col("__df"), t), F.lit(0.0))
-        tf = F.size(F.filter(F.col("__tokens"), lambda x: x == t)).cast("double")
-        idf = F.log(F.lit(1.0) + (F.col("__n_docs") - n + F.lit(0.5)) / (n + F.lit(0.5)))
+    def term(i: int, t: str) -> Column:
+        n = F.col("__stats.doc_freq")[i]
+        tf = F.size(F.filter(F.col("__tokens"), lambda x: x == F.lit(t))).cast("double")
+        idf = F.log(F.lit(1.0) + (F.col("__stats.n_docs") - n + F.lit(0.5)) / (n + F.lit(0.5)))
         return idf * tf * F.lit(k1 + 1.0) / (
-            tf + F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * length / F.col("__avg_len"))
+            tf + F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * length / F.col("__stats.avg_len"))
         )
 
-    score = F.aggregate(qt, F.lit(0.0), lambda acc, t: acc + term(t))
-    return stats.withColumns(
-        {"matched": F.arrays_overlap(F.col("__tokens"), qt), "score": score}
-    ).drop("__tokens", "__n_docs", "__avg_len", "__df")
+    score = F.lit(0.0)
+    for i, t in enumerate(terms):
+        score = score + term(i, t)
+    query_terms = F.array(*[F.lit(t) for t in terms]).cast("array<string>")
+    matched = F.arrays_overlap(F.col("__tokens"), query_terms) if terms else F.lit(False)
+    return bound.withColumns({"matched": matched, "score": score}).drop("__tokens", "__stats")
 
 
 def top_page(df: DataFrame, order: list[Column], offset: int, size: int) -> DataFrame:

@@ -18,7 +18,7 @@ from ..functions.profile import age_band
 from ..operators.ranking import latest_per_key
 from ..operators.relevance import facet_counts, score_bm25, top_page
 from ..sources.sinks import read_stored, upsert
-from ..sources.storage import new_run_dir
+from ..sources.storage import materialize, new_run_dir
 from ..sources.tables import read_table
 from . import sales
 
@@ -127,7 +127,9 @@ def sale_hits(details: DataFrame, day: str, keyword: str) -> DataFrame:
 
 def _sale_hits(spark: SparkSession, root: str, day: str = SALE_DAY, keyword: str = SALE_KEYWORD) -> DataFrame:
     orders, lines, users = (read_table(spark, root, t) for t in ("order_info", "order_detail", "user_info"))
-    return sale_hits(sales.sale_details(orders, lines, users), day, keyword)
+    # Built once: the scoring statistics and the hits both read the sale details.
+    details = materialize(sales.sale_details(orders, lines, users))
+    return sale_hits(details, day, keyword)
 
 
 def sale_search_hits(spark: SparkSession, root: str, offset: int = 0, size: int = SALE_PAGE_SIZE) -> DataFrame:

@@ -58,3 +58,36 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     folder = f"{shared_root(spark)}/shoplens/lineage"
     sc.setCheckpointDir(folder)
     return folder
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    For intermediate results that later steps read several times: they are
+    computed once, survive the loss of an executor, and later stages start
+    from the stored rows instead of recomputing the plan behind them.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+class Pins:
+    """Persist intermediate DataFrames for the span of one unit of work, then release them.
+
+    ``pins(df)`` returns ``df`` persisted; ``release()`` unpersists all of
+    them. Used where every read of the pinned data happens before release
+    (for example inside one micro-batch), so nothing stays cached after it.
+    """
+
+    def __init__(self):
+        self._held = []
+
+    def __call__(self, df):
+        df = df.persist()
+        self._held.append(df)
+        return df
+
+    def release(self):
+        for df in self._held:
+            df.unpersist()
+        self._held.clear()
