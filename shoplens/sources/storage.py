@@ -61,14 +61,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df):
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+    """Compute ``df`` once into a table in the shared folder and read it back, cutting its lineage.
 
     For intermediate results that later steps read several times: they are
-    computed once, survive the loss of an executor, and later stages start
-    from the stored rows instead of recomputing the plan behind them.
+    computed once (one job, unlike an RDD checkpoint, which computes its
+    input a second time unless cached), survive the loss of an executor, and
+    later stages start from the stored rows.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_run_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 class Pins:
