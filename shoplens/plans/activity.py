@@ -113,39 +113,46 @@ def device_days_by_arrival_minute(starts: DataFrame) -> DataFrame:
 
 def hourly_activity(starts: DataFrame) -> DataFrame:
     """Per day and hour (all 24 hours of every active day): launches, active and cumulative devices,
-    and the same hour of the previous day."""
-    distinct_rows = starts.dropDuplicates()
-    per_hour = distinct_rows.groupBy("logDate", "logHour").agg(
+    and the same hour of the previous day.
+
+    The two scans reduce the log to at most 24 rows per day (launches and
+    active devices per hour from distinct rows; first starts per hour from
+    device-days); everything after works on that small table. The previous
+    day comes from a lag over each hour's days, not from a self-join.
+    """
+    per_hour = starts.dropDuplicates().groupBy("logDate", "logHour").agg(
         F.count(F.lit(1)).alias("launches"), F.count_distinct("mid").alias("active_devices")
     )
     first_hours = count_dau_by_hour(starts).withColumnRenamed("dau", "first_starts")
-    grid = (
-        starts.select("logDate").distinct()
-        .select("logDate", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("h"))
-        .select("logDate", F.lpad(F.col("h").cast("string"), 2, "0").alias("logHour"))
+    sparse = per_hour.join(first_hours, ["logDate", "logHour"], "full")
+    # One row per day holding its (at most 24) hours.
+    per_day = sparse.groupBy("logDate").agg(
+        F.map_from_entries(
+            F.collect_list(F.struct("logHour", F.struct("launches", "active_devices", "first_starts")))
+        ).alias("hours")
     )
-    running = Window.partitionBy("logDate").orderBy("logHour").rowsBetween(Window.unboundedPreceding, 0)
-    tiles = (
-        grid.join(per_hour, ["logDate", "logHour"], "left")
-        .join(first_hours, ["logDate", "logHour"], "left")
-        .select(
-            "logDate",
-            "logHour",
-            F.coalesce("launches", F.lit(0)).alias("launches"),
-            F.coalesce("active_devices", F.lit(0)).alias("active_devices"),
-            F.sum(F.coalesce("first_starts", F.lit(0))).over(running).alias("cumulative_dau"),
-        )
+    hour = F.lpad(F.col("h").cast("string"), 2, "0")
+    dense = per_day.select("logDate", "hours", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("h")).select(
+        "logDate",
+        hour.alias("logHour"),
+        F.coalesce(F.col("hours")[hour]["launches"], F.lit(0)).alias("launches"),
+        F.coalesce(F.col("hours")[hour]["active_devices"], F.lit(0)).alias("active_devices"),
+        F.coalesce(F.col("hours")[hour]["first_starts"], F.lit(0)).alias("first_starts"),
     )
-    prev = tiles.select(
-        F.date_add(F.col("logDate").cast("date"), 1).cast("string").alias("logDate"),
+    running = Window.partitionBy("logDate").orderBy("logHour").rowsBetween(Window.unboundedPreceding, 0)
+    tiles = dense.withColumn("cumulative_dau", F.sum("first_starts").over(running).cast("long"))
+    same_hour = Window.partitionBy("logHour").orderBy("logDate")
+    day = F.col("logDate").cast("date")
+    is_previous_day = F.lag(day).over(same_hour) == F.date_sub(day, 1)
+    return tiles.select(
+        "logDate",
         "logHour",
-        F.col("launches").alias("prev_launches"),
-        F.col("cumulative_dau").alias("prev_cumulative_dau"),
-    )
-    return tiles.join(prev, ["logDate", "logHour"], "left").select(
-        "logDate", "logHour", "launches", "active_devices", F.col("cumulative_dau").cast("long").alias("cumulative_dau"),
-        F.coalesce("prev_launches", F.lit(0)).alias("prev_launches"),
-        F.coalesce("prev_cumulative_dau", F.lit(0)).cast("long").alias("prev_cumulative_dau"),
+        "launches",
+        "active_devices",
+        "cumulative_dau",
+        F.when(is_previous_day, F.lag("launches").over(same_hour)).otherwise(F.lit(0)).alias("prev_launches"),
+        F.when(is_previous_day, F.lag("cumulative_dau").over(same_hour)).otherwise(F.lit(0)).cast("long")
+        .alias("prev_cumulative_dau"),
     )
 
 
@@ -203,7 +210,10 @@ def active_devices_load(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "active_devices")
     append_quarantine(decode.rejected(decoded), f"{run}/quarantine")
     table = earliest_start_per_device_day(decode.good(decoded))
-    upsert(spark, table, f"{run}/table", ["mid", "logDate"], ["ts", "ingest_time"], ["logDate"], keep="first")
+    upsert(
+        spark, table, f"{run}/table", ["mid", "logDate"],
+        ["ts", "ingest_time"], ["logDate"], keep="first", key_fixes_partition=True,
+    )
     return read_stored(spark, f"{run}/table", table)
 
 
@@ -304,10 +314,16 @@ def dau_late_backfill(spark: SparkSession, root: str) -> DataFrame:
         F.col("ts").between(ingest_ms - F.lit(LIVE_LATENESS_MS), ingest_ms + F.lit(LIVE_LATENESS_MS))
     )
     path = f"{new_run_dir(spark, 'dau_backfill')}/active_devices"
-    upsert(spark, earliest_start_per_device_day(used), path, ["mid", "logDate"], ["ts", "ingest_time"], ["logDate"], keep="first")
+    upsert(
+        spark, earliest_start_per_device_day(used), path, ["mid", "logDate"],
+        ["ts", "ingest_time"], ["logDate"], keep="first", key_fixes_partition=True,
+    )
     rows = late_backfill_rows(starts)
     full_rows = earliest_start_per_device_day(starts).join(rows.select("mid", "logDate"), ["mid", "logDate"], "left_semi")
-    upsert(spark, full_rows, path, ["mid", "logDate"], ["ts", "ingest_time"], ["logDate"], keep="first")
+    upsert(
+        spark, full_rows, path, ["mid", "logDate"],
+        ["ts", "ingest_time"], ["logDate"], keep="first", key_fixes_partition=True,
+    )
     return rows
 
 

@@ -152,7 +152,10 @@ def user_dimension_load(spark: SparkSession, root: str) -> DataFrame:
     users = read_table(spark, root, "user_info").where(F.col("id").isNotNull())
     bucketed = users.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(USER_BUCKETS)))
     path = f"{new_run_dir(spark, 'user_dimension')}/table"
-    upsert(spark, bucketed, path, ["id"], ["ingest_time"], ["bucket"], keep="latest")
+    upsert(
+        spark, bucketed, path, ["id"],
+        ["ingest_time"], ["bucket"], keep="latest", key_fixes_partition=True,
+    )
     return read_stored(spark, path, bucketed).select(*USER_COLUMNS)
 
 
@@ -161,7 +164,10 @@ def sale_detail_load(spark: SparkSession, root: str) -> DataFrame:
     orders, lines, users = _read3(spark, root)
     rows = sale_details(orders, lines, users)
     path = f"{new_run_dir(spark, 'sale_detail')}/table"
-    upsert(spark, rows, path, ["doc_id"], ["order_detail_id"], ["dt"], keep="latest")
+    upsert(
+        spark, rows, path, ["doc_id"],
+        ["order_detail_id"], ["dt"], keep="latest", key_fixes_partition=True,
+    )
     return read_stored(spark, path, rows)
 
 
@@ -206,7 +212,10 @@ def recover_unjoined_lines(spark: SparkSession, root: str) -> DataFrame:
     late = pairs.where(gap > F.lit(PAIR_SECONDS * 1_000_000))
     rows = sale_detail_rows(users_latest(late, users))
     path = f"{new_run_dir(spark, 'sale_detail_recovered')}/table"
-    upsert(spark, rows, path, ["doc_id"], ["order_detail_id"], ["dt"], keep="latest")
+    upsert(
+        spark, rows, path, ["doc_id"],
+        ["order_detail_id"], ["dt"], keep="latest", key_fixes_partition=True,
+    )
     return read_stored(spark, path, rows)
 
 
@@ -217,7 +226,10 @@ def repair_unmatched_users(spark: SparkSession, root: str) -> DataFrame:
     found = users_latest(unmatched.drop("user_gender", "user_age", "user_level", "user_matched"), users)
     fixed = found.withColumns(user_fields(F.col("u"), F.col("dt"))).select(*SALE_DETAIL_COLUMNS)
     path = f"{new_run_dir(spark, 'sale_detail_repaired')}/table"
-    upsert(spark, fixed, path, ["doc_id"], ["order_detail_id"], ["dt"], keep="latest")
+    upsert(
+        spark, fixed, path, ["doc_id"],
+        ["order_detail_id"], ["dt"], keep="latest", key_fixes_partition=True,
+    )
     return read_stored(spark, path, fixed).select(
         "order_detail_id", "user_id", "user_gender", "user_level", "user_age", "user_matched"
     )

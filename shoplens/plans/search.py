@@ -68,7 +68,10 @@ def load_student_index(spark: SparkSession, root: str) -> DataFrame:
         }
     )
     path = f"{new_run_dir(spark, 'student_index')}/table"
-    upsert(spark, docs, path, ["doc_id", "auto_seq"], ["write_seq"], ["bucket"], keep="latest")
+    upsert(
+        spark, docs, path, ["doc_id", "auto_seq"],
+        ["write_seq"], ["bucket"], keep="latest", key_fixes_partition=True,
+    )
     return read_stored(spark, path, docs).select(*STUDENT_COLUMNS)
 
 

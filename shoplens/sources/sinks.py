@@ -46,21 +46,24 @@ def upsert(
     order_by: Sequence[str],
     partition_by: Sequence[str],
     keep: str = "latest",
+    key_fixes_partition: bool = False,
 ) -> list[tuple]:
     """Merge ``batch`` into the table at ``path`` by ``keys``; returns the partition values rewritten.
 
     keep="latest": the greatest (order_by, rest of row) wins; keep="first": the smallest wins.
-    An empty batch does nothing.
+    An empty batch does nothing. ``key_fixes_partition`` declares that a key
+    always lands in the same partition (the partition is part of the key or a
+    function of it), which spares the key-only scan for moved keys.
     """
     pick = latest_per_key if keep == "latest" else first_per_key
     incoming = pick(batch, keys, order_by).persist()
     try:
-        return _merge(spark, incoming, batch, path, keys, order_by, partition_by, pick)
+        return _merge(spark, incoming, batch, path, keys, order_by, partition_by, pick, key_fixes_partition)
     finally:
         incoming.unpersist()
 
 
-def _merge(spark, incoming, batch, path, keys, order_by, partition_by, pick) -> list[tuple]:
+def _merge(spark, incoming, batch, path, keys, order_by, partition_by, pick, key_fixes_partition) -> list[tuple]:
     new_parts = incoming.select(*partition_by)
     if not path_exists(spark, path):
         touched = [tuple(r) for r in new_parts.distinct().collect()]
@@ -69,8 +72,13 @@ def _merge(spark, incoming, batch, path, keys, order_by, partition_by, pick) ->
         return touched
     stored = read_stored(spark, path, batch)
     # Partitions to rewrite: those the batch writes to, plus those where its keys live now.
-    old_parts = stored.join(incoming.select(*keys).distinct(), list(keys), "left_semi").select(*partition_by)
-    touched = [tuple(r) for r in new_parts.union(old_parts).distinct().collect()]
+    if key_fixes_partition:
+        parts = new_parts
+    else:
+        parts = new_parts.union(
+            stored.join(incoming.select(*keys).distinct(), list(keys), "left_semi").select(*partition_by)
+        )
+    touched = [tuple(r) for r in parts.distinct().collect()]
     if not touched:
         return []
     touched_df = spark.createDataFrame(touched, incoming.select(*partition_by).schema)

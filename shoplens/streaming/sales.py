@@ -54,7 +54,10 @@ class SaleTables:
 
 def apply_users(spark: SparkSession, tables: SaleTables, batch: DataFrame) -> None:
     users = latest_users(batch).withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(USER_BUCKETS)))
-    upsert(spark, users, tables.users, ["id"], ["ingest_time"], ["bucket"], keep="latest")
+    upsert(
+        spark, users, tables.users, ["id"],
+        ["ingest_time"], ["bucket"], keep="latest", key_fixes_partition=True,
+    )
 
 
 def run_user_dimension(spark: SparkSession, root: str, tables: SaleTables, trigger=None, max_files_per_trigger=None):
@@ -104,7 +107,10 @@ def apply_pairs(spark: SparkSession, tables: SaleTables, pairs: DataFrame) -> No
     )
     enriched = pairs.join(dim, F.col("user_id") == F.col("u_id"), "left").drop("u_id")
     rows = sale_detail_rows(enriched)
-    upsert(spark, rows, tables.sales, ["doc_id"], ["order_detail_id"], ["dt"], keep="latest")
+    upsert(
+        spark, rows, tables.sales, ["doc_id"],
+        ["order_detail_id"], ["dt"], keep="latest", key_fixes_partition=True,
+    )
 
 
 def run_sale_job(
