@@ -8,6 +8,8 @@ expressions; no row leaves the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,6 +67,28 @@ def score_bm25(
     return bound.withColumns({"matched": matched, "score": score}).drop("__tokens", "__stats")
 
 
+def bool_query(docs: DataFrame, filters: Mapping[str, str], musts: Mapping[str, str]) -> DataFrame:
+    """Documents passing every exact ``filters`` (field equals value, unscored) and matching every
+    ``musts`` (field shares a token with the text), with ``score`` the sum of the musts' BM25 scores.
+
+    Scores use statistics over all of ``docs``, before the filters.
+    """
+    scored = docs
+    names = []
+    for i, (field, text) in enumerate(musts.items()):
+        scored = score_bm25(scored, field, text).withColumnsRenamed({"matched": f"__m{i}", "score": f"__s{i}"})
+        names.append(i)
+    keep = F.lit(True)
+    for field, value in filters.items():
+        keep = keep & (F.col(field) == F.lit(value))
+    total = F.lit(0.0)
+    for i in names:
+        keep = keep & F.col(f"__m{i}")
+        total = total + F.col(f"__s{i}")
+    helper = [f"__m{i}" for i in names] + [f"__s{i}" for i in names]
+    return scored.where(keep).withColumn("score", total).drop(*helper)
+
+
 def top_page(df: DataFrame, order: list[Column], offset: int, size: int) -> DataFrame:
     """Rows offset+1 .. offset+size in ``order`` (a top-k: Spark keeps only k rows per task)."""
     return df.orderBy(*order).offset(offset).limit(size) if offset else df.orderBy(*order).limit(size)

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from ..functions.parsing import matches
 from ..functions.profile import age_band
 from ..operators.ranking import latest_per_key
-from ..operators.relevance import facet_counts, score_bm25, top_page
-from ..sources.sinks import read_stored, upsert
+from ..operators.relevance import bool_query, facet_counts, score_bm25, top_page
+from ..sources.sinks import load_documents
 from ..sources.storage import materialize, new_run_dir
 from ..sources.tables import read_table
 from . import sales
@@ -54,31 +54,15 @@ def student_documents(writes: DataFrame) -> DataFrame:
 
 
 def load_student_index(spark: SparkSession, root: str) -> DataFrame:
-    """Write the student index keyed by doc_id (added documents keyed by their write) and return it.
+    """Write the student index keyed by doc_id (a write without an id adds a document) and return it.
 
-    The load report (items written, documents, failed items) is printed by
-    ``load_report``; a write can only fail here for lack of a write_seq.
+    The load reports the number of items applied and each failed item (a
+    write without a write order), written next to the index.
     """
-    writes = read_table(spark, root, "student")
-    ok = writes.where(F.col("write_seq").isNotNull())
-    docs = student_documents(ok).withColumns(
-        {
-            "auto_seq": F.when(F.col("doc_id").isNull(), F.col("write_seq")),
-            "bucket": F.pmod(F.xxhash64(F.coalesce("doc_id", F.col("write_seq").cast("string"))), F.lit(INDEX_BUCKETS)),
-        }
-    )
-    path = f"{new_run_dir(spark, 'student_index')}/table"
-    upsert(
-        spark, docs, path, ["doc_id", "auto_seq"],
-        ["write_seq"], ["bucket"], keep="latest", key_fixes_partition=True,
-    )
-    return read_stored(spark, path, docs).select(*STUDENT_COLUMNS)
-
-
-def load_report(writes: DataFrame, index: DataFrame) -> dict:
-    """Items offered, documents in the index, and the failed items (writes without write_seq)."""
-    failed = writes.where(F.col("write_seq").isNull())
-    return {"items": writes.count(), "documents": index.count(), "failed": failed}
+    path = new_run_dir(spark, "student_index")
+    report = load_documents(spark, read_table(spark, root, "student"), f"{path}/table", "doc_id", "write_seq")
+    report["failed"].write.mode("overwrite").parquet(f"{path}/failed")
+    return spark.read.schema(report["schema"]).parquet(f"{path}/table").select(*STUDENT_COLUMNS)
 
 
 def _student_docs(spark: SparkSession, root: str) -> DataFrame:
@@ -90,8 +74,8 @@ def scored_students(spark: SparkSession, root: str, query: str = STUDENT_QUERY)
 
 
 def student_hits(spark: SparkSession, root: str, sex: str = STUDENT_SEX, query: str = STUDENT_QUERY) -> DataFrame:
-    scored = scored_students(spark, root, query)
-    return scored.where(F.col("matched") & (F.col("sex") == sex))
+    """Documents with sex equal to ``sex`` whose hobbies match ``query``, with their scores."""
+    return bool_query(_student_docs(spark, root), filters={"sex": sex}, musts={"favo": query})
 
 
 def student_match_scores(spark: SparkSession, root: str) -> DataFrame:

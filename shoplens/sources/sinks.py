@@ -105,3 +105,35 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
         .partitionBy(*partition_by)
         .parquet(path)
     )
+
+
+MISSING_ORDER = "missing_write_order"
+
+
+def load_documents(
+    spark: SparkSession,
+    writes: DataFrame,
+    path: str,
+    id_col: str,
+    seq_col: str,
+    buckets: int = 16,
+) -> dict:
+    """Bulk-load documents into a keyed index table; returns the item count and the failed items.
+
+    A write with an id replaces the document with that id when it is the
+    later write (by ``seq_col``); a write without an id adds a document of
+    its own, keyed by its write order. Writes without a write order cannot be
+    placed and come back in ``failed`` with a reason. The table is bucketed
+    by a hash of the key, so loading the same writes again changes nothing.
+    """
+    failed = writes.where(F.col(seq_col).isNull()).withColumn("reason", F.lit(MISSING_ORDER))
+    ok = writes.where(F.col(seq_col).isNotNull())
+    key = F.coalesce(F.col(id_col), F.col(seq_col).cast("string"))
+    docs = ok.withColumns(
+        {
+            "auto_seq": F.when(F.col(id_col).isNull(), F.col(seq_col)),
+            "bucket": F.pmod(F.xxhash64(key), F.lit(buckets)),
+        }
+    )
+    upsert(spark, docs, path, [id_col, "auto_seq"], [seq_col], ["bucket"], keep="latest", key_fixes_partition=True)
+    return {"items": ok.count(), "failed": failed, "schema": docs.schema}
