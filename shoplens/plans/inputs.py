@@ -16,19 +16,33 @@ from ..functions.parsing import MONEY
 from ..sources.tables import read_table
 
 
+def _present(*cols: str):
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
 def usable_starts(spark: SparkSession, root: str) -> DataFrame:
-    """App starts with non-null mid and ts, plus UTC logDate and logHour."""
-    return decode.good(decode.decode_startup_log(read_table(spark, root, "startup_log")))
+    """App starts with non-null mid and ts, plus UTC logDate and logHour.
+
+    The rule is stated as plain null checks before decoding so that the
+    Parquet scan receives them as pushed filters.
+    """
+    starts = read_table(spark, root, "startup_log").where(_present("mid", "ts"))
+    return decode.good(decode.decode_startup_log(starts))
 
 
 def usable_events(spark: SparkSession, root: str) -> DataFrame:
     """Behaviour events with non-null mid and ts, plus UTC logDate and logHour."""
-    return decode.good(decode.decode_event_log(read_table(spark, root, "event_log")))
+    events = read_table(spark, root, "event_log").where(_present("mid", "ts"))
+    return decode.good(decode.decode_event_log(events))
 
 
 def valid_orders(orders: DataFrame) -> DataFrame:
     """Decoded orders that pass every rule; total_amount is still text, ``amount`` its double."""
-    return decode.good(decode.decode_order_info(orders))
+    present = _present("id", "create_time", "total_amount")
+    return decode.good(decode.decode_order_info(orders.where(present)))
 
 
 def _as_facts(rows: DataFrame, with_money: bool = False) -> DataFrame:
