@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 # Decimal text: optional minus, ASCII digits, optional point with one or two digits.
 DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-# Wall-clock text yyyy-MM-dd HH:mm:ss.
-DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# Wall-clock text yyyy-MM-dd HH:mm:ss with the time of day in range (00:00:00 to 23:59:59).
+DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 # Calendar date text yyyy-MM-dd.
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # Quantity text: ASCII digits only.
@@ -41,8 +41,12 @@ def decimal_text_double(c: Column) -> Column:
 
 
 def is_datetime_text(c: Column) -> Column:
-    """True for yyyy-MM-dd HH:mm:ss text naming a real date and time (the parser is strict)."""
-    return matches(c, DATETIME_TEXT) & F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
+    """True for yyyy-MM-dd HH:mm:ss text naming a real date and time.
+
+    The time of day is checked by the pattern and the date by the strict date
+    parser, so no session time zone (and no daylight-saving gap) plays a part.
+    """
+    return matches(c, DATETIME_TEXT) & F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd").isNotNull()
 
 
 def utc_wallclock_ms(c: Column) -> Column:

@@ -65,3 +65,16 @@ def test_backfill_makes_live_table_equal_the_load(spark, scratch_dir):
     upsert(spark, full.join(rows, keys, "left_semi"), path, keys, order, ["logDate"], keep="first")
     merged = read_stored(spark, path, live)
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
+
+
+@pytest.mark.parametrize("zone", ["Asia/Shanghai", "America/Los_Angeles"])
+def test_days_do_not_depend_on_the_session_zone(spark, zone):
+    from shoplens.plans import revenue
+
+    folder = scale_dir("0.01")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        assert_same_rows(activity.dau_by_hour(spark, folder), activity.DAU_BY_HOUR_SQL, folder)
+        assert_same_rows(revenue.revenue_by_hour(spark, folder), revenue.REVENUE_BY_HOUR_SQL, folder)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
