@@ -102,8 +102,21 @@ def paired_stream(spark: SparkSession, root: str, horizon: str = REPLAY_HORIZON,
 
 
 def apply_pairs(spark: SparkSession, tables: SaleTables, pairs: DataFrame) -> None:
-    dim = read_users(spark, tables).select(
-        F.col("id").alias("u_id"), F.struct("ingest_time", "login_name", "user_level", "birthday", "gender").alias("u")
+    pairs = pairs.persist()
+    try:
+        _enrich_and_store(spark, tables, pairs)
+    finally:
+        pairs.unpersist()
+
+
+def _enrich_and_store(spark: SparkSession, tables: SaleTables, pairs: DataFrame) -> None:
+    # Look up only the batch's users: the semi join (with the batch's few ids as its
+    # broadcastable side) cuts the dimension down before the lookup join shuffles it.
+    wanted = pairs.select(F.col("user_id").alias("id")).where(F.col("id").isNotNull()).distinct()
+    dim = (
+        read_users(spark, tables)
+        .join(wanted, "id", "left_semi")
+        .select(F.col("id").alias("u_id"), F.struct("ingest_time", "login_name", "user_level", "birthday", "gender").alias("u"))
     )
     enriched = pairs.join(dim, F.col("user_id") == F.col("u_id"), "left").drop("u_id")
     rows = sale_detail_rows(enriched)
