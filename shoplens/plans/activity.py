@@ -327,7 +327,7 @@ def dau_late_backfill(spark: SparkSession, root: str) -> DataFrame:
     return rows
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 # The same results stated in plain SQL (DuckDB dialect) over the raw tables;
 # tests run both and compare.
 

@@ -130,7 +130,7 @@ def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
     return delay_profile(delays)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 _DEVICE_DECODE = """
 SELECT {cols}, ingest_time,

@@ -137,7 +137,7 @@ def daily_summary(spark: SparkSession, root: str, day: str = REPORT_DAY) -> Data
     return tile(dau, "dau").unionByName(tile(new, "new_mid")).unionByName(tile(revenue, "order_amount"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 _VALID = r"""
 valid AS (

@@ -285,7 +285,7 @@ def approx_top_skus(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
     return counts.orderBy(F.desc("approx_lines"), F.asc("sku_id")).limit(top)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 _ASC = ", ".join(
     f"{c} NULLS FIRST"

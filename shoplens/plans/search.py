@@ -147,7 +147,7 @@ def sale_search_age_bands(spark: SparkSession, root: str) -> DataFrame:
     return _split(_sale_hits(spark, root), age_band(age)).select(F.col("k").alias("band"), "lines", "share")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 # Tokens in RE2 syntax: one Han character, or a run of non-Han letters or digits.
 _PAT = r"\p{Han}|(?:[^\P{L}\p{Han}]|[^\P{N}\p{Han}])+"

@@ -82,7 +82,7 @@ def revenue_by_hour_stream(spark: SparkSession, root: str) -> DataFrame:
     ).select("create_date", "create_hour", "revenue", "orders")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 # The live tables equal the batch load and report: every valid order applies, latest arrival wins.
 
 ORDER_FACTS_STREAM_SQL = revenue.ORDER_FACTS_LOAD_SQL

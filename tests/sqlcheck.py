@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL run by DuckDB over the same Parquet tables."""
+"""Compare a Spark result with an SQL statement of the same result, run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Daily active devices and activity reports against their reference SQL."""
+"""Daily active devices and activity reports against SQL statements of the same results."""
 
 import os
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoplens.plans import activity
 
 from .conftest import data_dir, scale_dir
-from .oracle import assert_same_rows
+from .sqlcheck import assert_same_rows
 
 CASES = [
     ("dau_by_day", activity.dau_by_day, activity.DAU_BY_DAY_SQL),
@@ -28,7 +28,7 @@ CASES = [
 
 @pytest.mark.parametrize("sf", ["0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf, name, job, sql):
+def test_matches_sql(spark, sf, name, job, sql):
     folder = scale_dir(sf) if sf != "odd" else os.path.join(data_dir(), "odd")
     assert_same_rows(job(spark, folder), sql, folder)
 

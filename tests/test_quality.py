@@ -1,4 +1,4 @@
-"""Decoders, rejection summary and arrival-delay profile against their reference SQL."""
+"""Decoders, rejection summary and arrival-delay profile against SQL statements of the same results."""
 
 import os
 
@@ -7,7 +7,7 @@ import pytest
 from shoplens.plans import quality
 
 from .conftest import data_dir, scale_dir
-from .oracle import assert_same_rows
+from .sqlcheck import assert_same_rows
 
 CASES = [
     ("decode_startup_log", quality.decode_startup_log, quality.DECODE_STARTUP_LOG_SQL),
@@ -22,7 +22,7 @@ CASES = [
 
 @pytest.mark.parametrize("sf", ["0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf, name, job, sql):
+def test_matches_sql(spark, sf, name, job, sql):
     folder = scale_dir(sf) if sf != "odd" else os.path.join(data_dir(), "odd")
     assert_same_rows(job(spark, folder), sql, folder)
 

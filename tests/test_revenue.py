@@ -1,4 +1,4 @@
-"""Order facts and revenue reports against their reference SQL, plus quantile bounds."""
+"""Order facts and revenue reports against SQL statements of the same results, plus quantile bounds."""
 
 import math
 import os
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoplens.plans import revenue
 
 from .conftest import data_dir, scale_dir
-from .oracle import assert_same_rows, duckdb_rows
+from .sqlcheck import assert_same_rows, duckdb_rows
 
 CASES = [
     ("order_facts_load", revenue.order_facts_load, revenue.ORDER_FACTS_LOAD_SQL),
@@ -28,7 +28,7 @@ def _folder(sf):
 
 @pytest.mark.parametrize("sf", ["0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf, name, job, sql):
+def test_matches_sql(spark, sf, name, job, sql):
     folder = _folder(sf)
     assert_same_rows(job(spark, folder), sql, folder)
 

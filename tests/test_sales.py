@@ -1,4 +1,4 @@
-"""Sale details, their repairs and the province reports against reference SQL."""
+"""Sale details, their repairs and the province reports against SQL statements of the same results."""
 
 import os
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoplens.plans import sales
 
 from .conftest import data_dir, scale_dir
-from .oracle import assert_same_rows
+from .sqlcheck import assert_same_rows
 
 CASES = [
     ("sale_detail_load", sales.sale_detail_load, sales.SALE_DETAIL_LOAD_SQL),
@@ -28,7 +28,7 @@ def _folder(sf):
 
 @pytest.mark.parametrize("sf", ["0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf, name, job, sql):
+def test_matches_sql(spark, sf, name, job, sql):
     folder = _folder(sf)
     assert_same_rows(job(spark, folder), sql, folder)
 

@@ -1,4 +1,4 @@
-"""Student index, student search and sale search against reference SQL, plus a hand-made case."""
+"""Student index, student search and sale search against SQL statements of the same results, plus a hand-made case."""
 
 import math
 import os
@@ -9,7 +9,7 @@ from shoplens.operators.relevance import score_bm25
 from shoplens.plans import search
 
 from .conftest import data_dir, scale_dir
-from .oracle import assert_same_rows
+from .sqlcheck import assert_same_rows
 
 CASES = [
     ("load_student_index", search.load_student_index, search.LOAD_STUDENT_INDEX_SQL),
@@ -30,7 +30,7 @@ def _folder(sf):
 
 @pytest.mark.parametrize("sf", ["0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf, name, job, sql):
+def test_matches_sql(spark, sf, name, job, sql):
     folder = _folder(sf)
     assert_same_rows(job(spark, folder), sql, folder)
 

@@ -7,7 +7,7 @@ import pytest
 from shoplens.streaming import devices, orders
 
 from .conftest import data_dir, scale_dir
-from .oracle import assert_same_rows
+from .sqlcheck import assert_same_rows
 
 CASES = [
     ("active_devices_stream", devices.active_devices_stream, devices.ACTIVE_DEVICES_STREAM_SQL),
@@ -24,7 +24,7 @@ def _folder(sf):
 
 @pytest.mark.parametrize("sf", ["0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf, name, job, sql):
+def test_matches_sql(spark, sf, name, job, sql):
     folder = _folder(sf)
     assert_same_rows(job(spark, folder), sql, folder)
 
@@ -73,7 +73,7 @@ def test_restart_and_redelivery_change_nothing(spark, scratch_dir, kind):
         assert_same_rows(orders.read_facts(spark, tables), orders.ORDER_FACTS_STREAM_SQL, folder)
 
 
-def test_alert_stream_matches_reference_sql(spark):
+def test_alert_stream_matches_sql(spark):
     from shoplens.streaming import alerts as live_alerts
 
     folder = scale_dir("0.01")
