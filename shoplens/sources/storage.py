@@ -9,6 +9,7 @@ the same run.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,12 +18,20 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (required)."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required. A local-mode session without it
+    (one machine, so a local folder is shared by construction) gets a fresh
+    temporary folder, set on the session so every job of the session uses it.
+    """
     root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_CONF} is not set; point it at a folder every executor and the driver can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_DIR_CONF} is not set; point it at a folder every executor and the driver can reach"
+            )
+        root = tempfile.mkdtemp(prefix="shoplens-")
+        spark.conf.set(CHECKPOINT_DIR_CONF, root)
     return root.rstrip("/")
 
 

@@ -73,10 +73,11 @@ def test_restart_and_redelivery_change_nothing(spark, scratch_dir, kind):
         assert_same_rows(orders.read_facts(spark, tables), orders.ORDER_FACTS_STREAM_SQL, folder)
 
 
-def test_alert_stream_matches_sql(spark):
+@pytest.mark.parametrize("sf", ["0.01", "odd"])
+def test_alert_stream_matches_sql(spark, sf):
     from shoplens.streaming import alerts as live_alerts
 
-    folder = scale_dir("0.01")
+    folder = _folder(sf)
     assert_same_rows(live_alerts.coupon_alert_stream(spark, folder), live_alerts.COUPON_ALERT_STREAM_SQL, folder)
 
 
