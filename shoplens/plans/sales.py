@@ -50,36 +50,64 @@ def pair_lines(orders: DataFrame, lines: DataFrame, seconds: int | None = PAIR_S
     return interval_join(line, o, "order_id", "o_id", "line_ingest_time", "order_ingest_time", seconds, how)
 
 
-def users_as_of(pairs: DataFrame, users: DataFrame, at: Column) -> DataFrame:
+# Copies of the user side in the salted lookup joins: a buyer with a large share of all
+# orders is spread over this many tasks.
+USER_SALTS = 16
+
+
+def _salted_users(users: DataFrame, salts: int) -> DataFrame:
+    """Each user row once per salt value (the user side is small next to the pairs)."""
+    return users.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+
+
+def _salt_of(key: Column, salts: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(salts)).cast("int")
+
+
+def users_as_of(pairs: DataFrame, users: DataFrame, at: Column, salts: int = USER_SALTS) -> DataFrame:
     """Add the user row (``u`` struct) with the pair's user_id and the latest ingest_time not after ``at``.
 
     The join emits each pair once per earlier version of its user (users have
-    few versions), then one aggregation by line id keeps the latest. AQE
-    splits the partition of a buyer holding a large share of orders.
+    few versions), then one aggregation by line id keeps the latest. The join
+    is salted: pairs take a salt from their line id and user rows are copied
+    once per salt, so a buyer holding a large share of the orders is split
+    over ``salts`` tasks instead of one.
     """
-    u = users.where(F.col("id").isNotNull()).select(
-        F.col("id").alias("u_id"),
-        F.struct(
-            F.col("ingest_time"), F.col("login_name"), F.col("user_level"), F.col("birthday"), F.col("gender")
-        ).alias("u"),
+    u = _salted_users(
+        users.where(F.col("id").isNotNull()).select(
+            F.col("id").alias("u_id"),
+            F.struct(
+                F.col("ingest_time"), F.col("login_name"), F.col("user_level"), F.col("birthday"), F.col("gender")
+            ).alias("u"),
+        ),
+        salts,
     )
-    keyed = pairs.withColumn("__at", at)
-    joined = keyed.join(u, (F.col("user_id") == F.col("u_id")) & (F.col("u.ingest_time") <= F.col("__at")), "left")
-    rest = [c for c in keyed.columns if c != "order_detail_id"]
-    return (
-        joined.groupBy("order_detail_id")
-        .agg(*[F.first(c).alias(c) for c in rest], F.max("u").alias("u"))
-        .drop("__at")
+    keyed = pairs.withColumns({"__at": at, "__pair_salt": _salt_of(F.col("order_detail_id"), salts)})
+    cond = (
+        (F.col("user_id") == F.col("u_id"))
+        & (F.col("__pair_salt") == F.col("__salt"))
+        & (F.col("u.ingest_time") <= F.col("__at"))
     )
+    joined = keyed.join(u, cond, "left")
+    rest = [c for c in pairs.columns if c != "order_detail_id"]
+    return joined.groupBy("order_detail_id").agg(*[F.first(c).alias(c) for c in rest], F.max("u").alias("u"))
+
 
+def users_latest(pairs: DataFrame, users: DataFrame, salts: int = USER_SALTS) -> DataFrame:
+    """Add the user dimension row (``u`` struct): the latest received profile of the pair's user_id.
 
-def users_latest(pairs: DataFrame, users: DataFrame) -> DataFrame:
-    """Add the user dimension row (``u`` struct): the latest received profile of the pair's user_id."""
-    dim = latest_users(users).select(
-        F.col("id").alias("u_id"),
-        F.struct("ingest_time", "login_name", "user_level", "birthday", "gender").alias("u"),
+    Salted like ``users_as_of``, so a hot buyer does not land in one task.
+    """
+    dim = _salted_users(
+        latest_users(users).select(
+            F.col("id").alias("u_id"),
+            F.struct("ingest_time", "login_name", "user_level", "birthday", "gender").alias("u"),
+        ),
+        salts,
     )
-    return pairs.join(dim, F.col("user_id") == F.col("u_id"), "left").drop("u_id")
+    keyed = pairs.withColumn("__pair_salt", _salt_of(F.col("order_detail_id"), salts))
+    cond = (F.col("user_id") == F.col("u_id")) & (F.col("__pair_salt") == F.col("__salt"))
+    return keyed.join(dim, cond, "left").drop("u_id", "__salt", "__pair_salt")
 
 
 def user_fields(u: Column, day: Column) -> dict[str, Column]:
