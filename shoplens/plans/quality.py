@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..functions.clock import timestamp_epoch_ms
 from ..functions.parsing import utc_wallclock_ms
 from ..sources import decode
 from ..sources.sinks import append_quarantine

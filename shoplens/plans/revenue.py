@@ -9,7 +9,6 @@ because the facts are keyed by id.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

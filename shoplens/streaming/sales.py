@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ..plans.inputs import latest_users
 from ..plans.sales import PAIR_SECONDS, SALE_DETAIL_COLUMNS, USER_BUCKETS, USER_COLUMNS, sale_detail_rows
 from ..sources import decode
-from ..sources.sinks import read_stored, upsert
+from ..sources.sinks import upsert
 from ..sources.storage import new_run_dir, path_exists
 from ..sources.tables import read_stream
 from .runner import run_batches
