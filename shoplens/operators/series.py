@@ -45,3 +45,16 @@ def compare_days(
         F.sum(F.when(F.col(day_col) == previous, F.col(value_col))).alias("yesterday"),
     )
     return fill_hours(spark, per_hour, "hour", ["today", "yesterday"], zero)
+
+
+def comparison_as_json(comparison: DataFrame) -> DataFrame:
+    """One row, one column ``json``: {"today": {"00": v, ...}, "yesterday": {...}} for the dashboard.
+
+    The 24 rows of a day-over-day comparison become two hour-to-value maps in
+    a single JSON document, the shape the dashboard's chart reads.
+    """
+    series = comparison.agg(
+        F.map_from_entries(F.sort_array(F.collect_list(F.struct("hour", "today")))).alias("today"),
+        F.map_from_entries(F.sort_array(F.collect_list(F.struct("hour", "yesterday")))).alias("yesterday"),
+    )
+    return series.select(F.to_json(F.struct("today", "yesterday")).alias("json"))

@@ -78,3 +78,15 @@ def test_days_do_not_depend_on_the_session_zone(spark, zone):
         assert_same_rows(revenue.revenue_by_hour(spark, folder), revenue.REVENUE_BY_HOUR_SQL, folder)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_comparison_exports_as_dashboard_json(spark):
+    import json
+
+    from shoplens.operators.series import comparison_as_json
+
+    folder = scale_dir("0.01")
+    chart = activity.hourly_dau_comparison(spark, folder)
+    doc = json.loads(comparison_as_json(chart).first()["json"])
+    assert sorted(doc["today"]) == [f"{h:02d}" for h in range(24)]
+    assert sum(doc["today"].values()) == sum(r["today"] for r in chart.collect())
