@@ -1,21 +1,19 @@
-"""Live sale details: a stream-stream interval join of orders and lines, enriched from the user dimension.
+"""Live sale details: first arrivals, a stream-stream interval join, and enrichment from the user dimension.
 
-Two streaming queries run side by side:
+Three kinds of streaming query run side by side:
 
 * the user dimension keeps the latest received profile per user id
   (micro-batch upserts ordered by ingest_time; restart-safe);
-* the sale job joins the order stream (valid orders, first arrival per id)
-  with the line stream (first arrival per line id) on the order id, with the
+* first arrivals: per micro-batch, the earliest valid order per id and the
+  earliest line per line id (whatever the order of rows inside the batch),
+  minus ids already seen within the replay horizon, appended per batch;
+* the sale job joins the two first-arrival streams on the order id with the
   arrival times at most 300 s apart in either order. Spark keeps both join
   sides in its state store and drops them once the watermark passes their
   bound, so a side waits for its partner at most 300 s of ingest time and
-  each line is emitted once. Each micro-batch of pairs reads the user
-  dimension as it stands, shapes the wide rows and upserts them by doc_id,
+  each line is emitted once. Each micro-batch of pairs reads the batch's
+  users from the dimension, shapes the wide rows and upserts them by doc_id,
   partitioned by dt.
-
-Ingest times only grow along a stream, so the watermark delay only needs to
-cover how long replays of an id may trail its first arrival: that is the
-horizon over which the first-arrival rule is enforced.
 """
 
 from __future__ import annotations
@@ -23,11 +21,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.clock import epoch_ms_day
+from ..operators.ranking import first_per_key
 from ..plans.inputs import latest_users
 from ..plans.sales import PAIR_SECONDS, SALE_DETAIL_COLUMNS, USER_BUCKETS, USER_COLUMNS, sale_detail_rows
 from ..sources import decode
-from ..sources.sinks import upsert
-from ..sources.storage import new_run_dir, path_exists
+from ..sources.sinks import overwrite_partitions, upsert
+from ..sources.storage import new_run_dir, partition_values, path_exists
 from ..sources.tables import read_stream
 from .runner import run_batches
 
@@ -48,7 +48,11 @@ class SaleTables:
     def __init__(self, run_dir: str):
         self.users = f"{run_dir}/user_dimension"
         self.sales = f"{run_dir}/sale_detail"
+        self.orders = f"{run_dir}/first_orders"
+        self.lines = f"{run_dir}/first_lines"
         self.user_checkpoint = f"{run_dir}/_checkpoints/users"
+        self.order_checkpoint = f"{run_dir}/_checkpoints/first_orders"
+        self.line_checkpoint = f"{run_dir}/_checkpoints/first_lines"
         self.sale_checkpoint = f"{run_dir}/_checkpoints/sales"
 
 
@@ -71,27 +75,103 @@ def read_users(spark: SparkSession, tables: SaleTables) -> DataFrame:
     return spark.read.schema(USER_TABLE_SCHEMA).parquet(tables.users).select(*USER_COLUMNS)
 
 
-def paired_stream(spark: SparkSession, root: str, horizon: str = REPLAY_HORIZON, max_files_per_trigger=None) -> DataFrame:
-    """Pairs of order and line streams, first arrival per id each, arrivals at most 300 s apart."""
-    orders = (
-        decode.good(decode.decode_order_info(read_stream(spark, root, "order_info", max_files_per_trigger)))
-        .select(
-            F.col("id").alias("o_id"), "order_status", "create_time", "user_id",
-            F.col("create_date").alias("dt"), F.col("ingest_time").alias("order_ingest_time"),
-        )
-        .withWatermark("order_ingest_time", horizon)
-        .dropDuplicatesWithinWatermark(["o_id"])
+ORDER_ARRIVAL_SCHEMA = (
+    "o_id string, order_status string, create_time string, user_id string, dt string, order_ingest_time timestamp"
+)
+LINE_ARRIVAL_SCHEMA = (
+    "order_detail_id string, order_id string, sku_id string, sku_name string, order_price string, "
+    "line_ingest_time timestamp"
+)
+HORIZON_DAYS = 1
+
+
+def order_arrivals(batch: DataFrame) -> DataFrame:
+    """Valid orders of a batch, shaped for pairing (key o_id, time order_ingest_time)."""
+    return decode.good(decode.decode_order_info(batch)).select(
+        F.col("id").alias("o_id"), "order_status", "create_time", "user_id",
+        F.col("create_date").alias("dt"), F.col("ingest_time").alias("order_ingest_time"),
     )
-    lines = (
-        read_stream(spark, root, "order_detail", max_files_per_trigger)
-        .where(F.col("id").isNotNull() & F.col("order_id").isNotNull())
-        .select(
-            F.col("id").alias("order_detail_id"), "order_id", "sku_id", "sku_name", "order_price",
-            F.col("ingest_time").alias("line_ingest_time"),
+
+
+def line_arrivals(batch: DataFrame) -> DataFrame:
+    """Usable lines of a batch (id and order_id present), shaped for pairing."""
+    return batch.where(F.col("id").isNotNull() & F.col("order_id").isNotNull()).select(
+        F.col("id").alias("order_detail_id"), "order_id", "sku_id", "sku_name", "order_price",
+        F.col("ingest_time").alias("line_ingest_time"),
+    )
+
+
+def keep_first_arrivals(
+    spark: SparkSession, rows: DataFrame, key: str, time_col: str, out: str, batch_id: int, horizon_days: int
+) -> None:
+    """Append to ``out`` the rows of ids never seen before, each id's earliest row of the batch.
+
+    Within a batch the earliest arrival wins whatever the row order (ties by
+    the remaining columns). Ids seen in earlier batches are looked up only in
+    the day folders of the replay horizon, so the lookup does not grow with
+    history. Folders are (day, batch_id): a rerun of the batch rewrites its own.
+    """
+    firsts = first_per_key(rows, [key], [time_col]).persist()
+    try:
+        ms = F.unix_millis(F.col(time_col))
+        lo, hi = firsts.agg(
+            epoch_ms_day(F.min(ms) - F.lit(horizon_days * 86_400_000)), epoch_ms_day(F.max(ms))
+        ).first()
+        if lo is None:
+            return
+        days = [d for d in partition_values(spark, out, "day") if lo <= d <= hi]
+        fresh = firsts
+        if days:
+            seen = (
+                spark.read.schema(f"{key} string, batch_id bigint, day string")
+                .option("basePath", out)
+                .parquet(*[f"{out}/day={d}" for d in days])
+                .where(F.col("batch_id") < batch_id)
+                .select(key)
+            )
+            fresh = firsts.join(seen, key, "left_anti")
+        day = epoch_ms_day(F.unix_millis(F.col(time_col)))
+        overwrite_partitions(
+            fresh.withColumns({"day": day, "batch_id": F.lit(batch_id).cast("long")}), out, ["day", "batch_id"]
         )
-        .withWatermark("line_ingest_time", horizon)
-        .dropDuplicatesWithinWatermark(["order_detail_id"])
+    finally:
+        firsts.unpersist()
+
+
+def run_first_arrivals(spark, root, tables, trigger=None, max_files_per_trigger=None, horizon_days=HORIZON_DAYS):
+    """Stage one: the first arrival of every valid order and every line, appended per batch."""
+    run_batches(
+        read_stream(spark, root, "order_info", max_files_per_trigger),
+        lambda df, batch_id: keep_first_arrivals(
+            spark, order_arrivals(df), "o_id", "order_ingest_time", tables.orders, batch_id, horizon_days
+        ),
+        tables.order_checkpoint,
+        trigger,
     )
+    run_batches(
+        read_stream(spark, root, "order_detail", max_files_per_trigger),
+        lambda df, batch_id: keep_first_arrivals(
+            spark, line_arrivals(df), "order_detail_id", "line_ingest_time", tables.lines, batch_id, horizon_days
+        ),
+        tables.line_checkpoint,
+        trigger,
+    )
+
+
+def _arrival_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    if not path_exists(spark, path):
+        spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+
+
+def paired_stream(spark: SparkSession, tables: SaleTables, horizon: str = REPLAY_HORIZON) -> DataFrame:
+    """Stage two: first-arrival orders and lines paired on order id with arrivals at most 300 s apart.
+
+    Spark's stream-stream join keeps both sides in its state store until the
+    watermark passes their time bound, so either side may come first.
+    """
+    orders = _arrival_stream(spark, tables.orders, ORDER_ARRIVAL_SCHEMA).withWatermark("order_ingest_time", horizon)
+    lines = _arrival_stream(spark, tables.lines, LINE_ARRIVAL_SCHEMA).withWatermark("line_ingest_time", horizon)
     bound = F.expr(f"INTERVAL {PAIR_SECONDS} SECONDS")
     cond = (
         (F.col("order_id") == F.col("o_id"))
@@ -133,11 +213,12 @@ def run_sale_job(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ) -> SaleTables:
-    """Maintain the user dimension, then the sale-detail table, under ``run_dir``."""
+    """Maintain the user dimension, the first arrivals, then the sale-detail table, under ``run_dir``."""
     tables = SaleTables(run_dir)
     run_user_dimension(spark, root, tables, trigger, max_files_per_trigger)
+    run_first_arrivals(spark, root, tables, trigger, max_files_per_trigger)
     run_batches(
-        paired_stream(spark, root, max_files_per_trigger=max_files_per_trigger),
+        paired_stream(spark, tables),
         lambda df, _: apply_pairs(spark, tables, df),
         tables.sale_checkpoint,
         trigger,

@@ -97,11 +97,12 @@ def test_alert_stream_across_batches_and_restart(spark, scratch_dir):
     assert_same_rows(live_alerts.read_alerts(spark, tables), live_alerts.COUPON_ALERT_STREAM_SQL, folder)
 
 
-def test_sale_stream_pairs_like_the_load(spark):
+@pytest.mark.parametrize("sf", ["0.01", "odd"])
+def test_sale_stream_pairs_like_the_load(spark, sf):
     from shoplens.plans import sales
     from shoplens.streaming import sales as live_sales
 
-    folder = scale_dir("0.01")
+    folder = _folder(sf)
     cols = ["order_detail_id", "order_id", "order_status", "create_time", "user_id", "sku_id", "sku_price",
             "sku_name", "dt", "doc_id"]
     live = live_sales.sale_detail_stream(spark, folder).select(*cols)
