@@ -438,3 +438,11 @@ per AS (SELECT province_id, sku_id, CAST(sum(units) AS BIGINT) AS units FROM pro
 ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY province_id ORDER BY units DESC, sku_id) AS INTEGER) AS rank
            FROM per)
 SELECT province_id, rank, sku_id, units FROM ranked WHERE rank <= 3"""
+
+# Counts are exact, so the top 20 can be stated exactly (ties by sku_id).
+APPROX_TOP_SKUS_SQL = f"""
+WITH first_lines AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY ingest_time, {_LINE_ASC}) AS rn
+  FROM order_detail WHERE id IS NOT NULL AND order_id IS NOT NULL) WHERE rn = 1)
+SELECT sku_id, CAST(count(*) AS DOUBLE) AS approx_lines FROM first_lines WHERE sku_id IS NOT NULL
+GROUP BY sku_id ORDER BY approx_lines DESC, sku_id LIMIT 20"""

@@ -19,6 +19,7 @@ CASES = [
     ("user_age_on_day", sales.user_age_on_day, sales.USER_AGE_ON_DAY_SQL),
     ("units_by_province", sales.units_by_province, sales.UNITS_BY_PROVINCE_SQL),
     ("top_skus_by_province", sales.top_skus_by_province, sales.TOP_SKUS_BY_PROVINCE_SQL),
+    ("approx_top_skus", sales.approx_top_skus, sales.APPROX_TOP_SKUS_SQL),
 ]
 
 
