@@ -1,0 +1 @@
+"""Live jobs: checkpointed Structured Streaming queries that keep the batch tables current."""
