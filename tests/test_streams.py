@@ -109,3 +109,27 @@ def test_sale_stream_pairs_like_the_load(spark, sf):
     load = sales.sale_detail_load(spark, folder).select(*cols)
     assert live.count() == load.count()
     assert live.exceptAll(load).count() == 0 and load.exceptAll(live).count() == 0
+
+
+def test_sale_stream_across_batches_and_restart(spark, scratch_dir):
+    from shoplens.plans import sales
+    from shoplens.streaming import sales as live_sales
+
+    folder = scale_dir("0.01")
+    src = os.path.join(scratch_dir, "src")
+    orders = split_arrivals(spark, folder, "order_info", src, parts=4)
+    lines = split_arrivals(spark, folder, "order_detail", src, parts=4)
+    users = split_arrivals(spark, folder, "user_info", src, parts=1)
+    for path, df in users + orders[:2] + lines[:2]:
+        df.write.parquet(path)
+    run = os.path.join(scratch_dir, "run")
+    live_sales.run_sale_job(spark, src, run, max_files_per_trigger=1)
+    for path, df in orders[2:] + lines[2:]:
+        df.write.parquet(path)
+    tables = live_sales.run_sale_job(spark, src, run, max_files_per_trigger=1)
+    cols = ["order_detail_id", "order_id", "order_status", "create_time", "user_id", "sku_id", "sku_price",
+            "sku_name", "dt", "doc_id"]
+    live = live_sales.read_sales(spark, tables).select(*cols)
+    load = sales.sale_detail_load(spark, folder).select(*cols)
+    assert live.count() == load.count()
+    assert live.exceptAll(load).count() == 0 and load.exceptAll(live).count() == 0
