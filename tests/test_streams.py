@@ -133,3 +133,23 @@ def test_sale_stream_across_batches_and_restart(spark, scratch_dir):
     load = sales.sale_detail_load(spark, folder).select(*cols)
     assert live.count() == load.count()
     assert live.exceptAll(load).count() == 0 and load.exceptAll(live).count() == 0
+
+
+def test_user_dimension_stream_survives_restart(spark, scratch_dir):
+    from shoplens.plans.inputs import latest_users
+    from shoplens.plans.sales import USER_COLUMNS
+    from shoplens.streaming import sales as live_sales
+
+    folder = scale_dir("0.01")
+    src = os.path.join(scratch_dir, "src")
+    parts = split_arrivals(spark, folder, "user_info", src, parts=3, replay_first=True)
+    tables = live_sales.SaleTables(os.path.join(scratch_dir, "run"))
+    parts[0][1].write.parquet(parts[0][0])
+    live_sales.run_user_dimension(spark, src, tables, max_files_per_trigger=1)
+    for path, df in parts[1:]:
+        df.write.parquet(path)
+    live_sales.run_user_dimension(spark, src, tables, max_files_per_trigger=1)
+    live = live_sales.read_users(spark, tables)
+    batch = latest_users(spark.read.parquet(os.path.join(folder, "user_info.parquet"))).select(*USER_COLUMNS)
+    assert live.count() == batch.count()
+    assert live.exceptAll(batch).count() == 0 and batch.exceptAll(live).count() == 0
