@@ -90,7 +90,11 @@ def test_alert_stream_across_batches_and_restart(spark, scratch_dir):
     run = os.path.join(scratch_dir, "run")
     for path, df in files[:3]:
         df.write.parquet(path)
-    live_alerts.run_alert_job(spark, src, run, max_files_per_trigger=1, end_of_input=False)
+    first = live_alerts.run_alert_job(spark, src, run, max_files_per_trigger=1, end_of_input=False)
+    # Before the input ends, only windows that ingest progress has closed may have alerts.
+    seen = spark.read.parquet(first.progress).agg({"max_ms": "max"}).first()[0]
+    published = live_alerts.read_alerts(spark, first).agg({"ts": "max"}).first()[0]
+    assert published is None or published <= seen - live_alerts.LATENESS_MS
     for path, df in files[3:]:
         df.write.parquet(path)
     tables = live_alerts.run_alert_job(spark, src, run, max_files_per_trigger=2)
