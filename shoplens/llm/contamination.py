@@ -75,15 +75,17 @@ def prepare(items: list[tuple[str | None, str | None]], window: int = WINDOW) ->
 
 
 def _repeats(shard: Words, benchmark: Benchmark) -> tuple[np.ndarray, np.ndarray]:
-    """Which words of the shard lie in a repeated window, and the (text, item group) pairs found."""
+    """Which words of the shard lie in a repeated window, and the distinct (text, item group) pairs found, by text."""
     n = len(shard.ids)
+    if not benchmark.suffixes:
+        return np.zeros(n, bool), np.zeros((2, 0), np.int64)
     near = np.minimum(np.searchsorted(benchmark.vocabulary, shard.ids), len(benchmark.vocabulary) - 1)
     known = benchmark.vocabulary[near] == shard.ids
     ids = np.where(known, near + 1, 0)
     gaps = np.concatenate([[0], np.cumsum(~known)])
     owner = np.repeat(np.arange(len(shard.bounds) - 1), np.diff(shard.bounds))
     opened = np.zeros(n + 1, np.int64)
-    pairs = []
+    pairs = [np.zeros((2, 0), np.int64)]
     for length, keys, groups in benchmark.suffixes:
         if n < length:
             continue
@@ -97,8 +99,8 @@ def _repeats(shard: Words, benchmark: Benchmark) -> tuple[np.ndarray, np.ndarray
         places = array[np.repeat(low, hits) + inside]
         np.add.at(opened, places, 1)
         np.add.at(opened, places + length, -1)
-        pairs.append(np.unique(np.stack([owner[places], np.repeat(groups, hits)]), axis=1))
-    return np.cumsum(opened[:-1]) > 0, np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), np.int64)
+        pairs.append(np.stack([owner[places], np.repeat(groups, hits)]))
+    return np.cumsum(opened[:-1]) > 0, np.unique(np.concatenate(pairs, axis=1), axis=1)
 
 
 def _matcher(shared):
