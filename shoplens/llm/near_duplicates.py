@@ -133,7 +133,8 @@ def near_duplicate_classes(
     roots = similar_classes(distinct, texts_of, threshold, shingle)
     found = signed.select("id", "key").join(roots.withColumnRenamed("node", "key"), "key", "left")
     found = materialize(found.withColumn("root", F.coalesce("root", "key")))
-    classes = found.groupBy("root").agg(F.min("id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
+    # Stored first, so that Spark can split the rows of a very large class when it joins them.
+    classes = materialize(found.groupBy("root").agg(F.min("id").alias("class_id"), F.count(F.lit(1)).alias("class_size")))
     return found.join(classes, "root").select("id", F.col("key").alias("text_key"), "class_id", "class_size")
 
 

@@ -81,9 +81,10 @@ def repeated_paragraphs(
     found = signed.drop("bands").join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
     found = materialize(found)
     clusters = found.groupBy("root").agg(
-        F.count(F.lit(1)).alias("cluster_size"), F.min(F.struct(F.col("id").isNull(), "id", "place", "key")).alias("first")
+        F.count(F.lit(1)).alias("cluster_size"), F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "place", "key")).alias("first")
     )
-    repeated = found.join(clusters.where("cluster_size > 1"), "root")
+    # Stored first, so that Spark can split the rows of a very large cluster when it joins them.
+    repeated = found.join(materialize(clusters.where("cluster_size > 1")), "root")
     is_first = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("place") == F.col("first.place")) & (F.col("key") == F.col("first.key"))
     return repeated.select(
         "id", "place", "n_words", F.col("first.id").alias("first_id"), F.col("first.place").alias("first_place"),
