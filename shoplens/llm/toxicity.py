@@ -40,7 +40,7 @@ IDENTITY_TERMS = (
 )
 MAX_ROWS = 20_000
 MAX_FEATURES = 4_000
-STEM_BYTES = (4, 6)
+STEM_BYTES = (4, 5, 6, 7)
 PENALTY = 1.0
 RIDGE = 1e-3
 
@@ -99,28 +99,43 @@ def fit_weights(
     """Weights and intercept that minimise log loss + ``penalty`` * mean squared score change + ridge.
 
     ``rows`` and ``swapped`` hold each text's present features (indices below
-    ``n``) before and after the swap. Accelerated gradient descent; the loss
-    is convex.
+    ``n``) before and after the swap. Accelerated gradient descent over
+    features scaled by how rare they are; the step size comes from the
+    largest curvature, found by power iteration. The loss is convex.
     """
-    def flat(lists):
-        return np.repeat(np.arange(len(lists)), [len(x) for x in lists]), np.concatenate([*lists, np.zeros(0, np.int64)]).astype(int)
-
-    (r, c), (rs, cs) = flat(rows), flat(swapped)
-    m, w, b = len(rows), np.zeros(n), 0.0
-    norm = np.sqrt(np.maximum(1, np.bincount(r, minlength=m).max(initial=1)))
-    rate, ahead, ahead_b = 4.0 / norm, w.copy(), b
-    for k in range(steps):
-        score = np.bincount(r, ahead[c], m) + ahead_b
-        change = np.bincount(rs, ahead[cs], m) + ahead_b - score
-        error = 1 / (1 + np.exp(-np.clip(score, -30, 30))) - labels
+    m = len(rows)
+
+    def pairs(lists):  # (text, feature) of every present feature; feature n is the intercept
+        texts = np.repeat(np.arange(m), [len(x) + 1 for x in lists])
+        return texts, np.concatenate([np.append(x, n) for x in lists]).astype(int)
+
+    (r, c), (rs, cs) = pairs(rows), pairs(swapped)
+    scale = 1 / np.sqrt((np.bincount(c, minlength=n + 1) + np.bincount(cs, minlength=n + 1)) / m + 1 / m)
+    held = np.append(np.full(n, ridge), 0.0) * scale**2
+
+    def scores(v):
+        before = np.bincount(r, (scale * v)[c], m)
+        return before, np.bincount(rs, (scale * v)[cs], m) - before
+
+    def slope(error, change):  # of the loss, given each text's error and score change
         pull = 2 * penalty * change
-        gradient = (np.bincount(c, (error - pull)[r], n) + np.bincount(cs, pull[rs], n)) / m + ridge * ahead
-        step, step_b = ahead - rate * gradient, ahead_b - rate * error.mean()
-        ahead, ahead_b = step + k / (k + 3) * (step - w), step_b + k / (k + 3) * (step_b - b)
-        if np.vdot(gradient, step - w) > 0:  # went uphill: drop the momentum
-            ahead, ahead_b = step, step_b
-        w, b = step, step_b
-    return w, float(b)
+        return scale * (np.bincount(c, (error - pull)[r], n + 1) + np.bincount(cs, pull[rs], n + 1)) / m
+
+    v, most = np.ones(n + 1), 1.0
+    for _ in range(50):
+        before, change = scores(v / np.linalg.norm(v))
+        v = slope(before / 4, change) + held * v / np.linalg.norm(v)
+        most = np.linalg.norm(v)
+    now = ahead = np.zeros(n + 1)
+    turn = 0
+    for _ in range(steps):
+        before, change = scores(ahead)
+        gradient = slope(1 / (1 + np.exp(-np.clip(before, -30, 30))) - labels, change) + held * ahead
+        after = ahead - gradient / (1.1 * most)
+        turn = 0 if gradient @ (after - now) > 0 else turn + 1  # going uphill drops the momentum
+        now, ahead = after, after + turn / (turn + 3) * (after - now)
+    weights = scale * now
+    return weights[:n], float(weights[n])
 
 
 def train(
