@@ -28,7 +28,7 @@ from .similar_texts import SHINGLE, THRESHOLD, similar_classes
 from .words import mix, shingles, words_of
 
 BANDS, ROWS = 45, 7
-CELLS = 1_000_000
+CELLS = 300_000
 HAS_WORDS = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
 
 

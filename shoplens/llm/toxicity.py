@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.storage import materialize
 from ..sources.tables import table_path
 from .words import ByteSums, slices, word_limits
 
@@ -67,18 +68,17 @@ def _feature_runs(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nd
         yield start, len(offsets) - 1, np.concatenate(values), np.concatenate(owners)
 
 
-def _features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """The distinct features of each text."""
-    for texts in batches:
-        found = []
-        for _, n, values, owners in _feature_runs(texts):
-            order = np.lexsort((values, owners))
-            values, owners = values[order], owners[order]
-            new = np.ones(len(values), bool)
-            new[1:] = (values[1:] != values[:-1]) | (owners[1:] != owners[:-1])
-            values, owners = values[new].view(np.int64), owners[new]
-            found += np.split(values, np.searchsorted(owners, np.arange(1, n)))
-        yield pa.array(found, pa.list_(pa.int64()))
+def _distinct(texts: pa.Array) -> list[np.ndarray]:
+    """The distinct features of each text, in ascending order."""
+    found = []
+    for _, n, values, owners in _feature_runs(texts):
+        order = np.lexsort((values, owners))
+        values, owners = values[order], owners[order]
+        new = np.ones(len(values), bool)
+        new[1:] = (values[1:] != values[:-1]) | (owners[1:] != owners[:-1])
+        values, owners = values[new], owners[new]
+        found += np.split(values, np.searchsorted(owners, np.arange(1, n)))
+    return found
 
 
 def swap_terms(text: str, terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS) -> str:
@@ -92,6 +92,24 @@ def swap_terms(text: str, terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS) -
     return swapped if n else f"{text} {names[len(text) % len(names)]}"
 
 
+def _features(terms: tuple[tuple[str, ...], ...]):
+    """Each text's features, and which of them a swap of its identity terms removes and adds."""
+
+    def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for whole in batches:
+            columns: list[list[np.ndarray]] = [[], [], []]
+            for first in range(0, len(whole), 500):
+                texts = whole.slice(first, 500)
+                swapped = pa.array([swap_terms(t.as_py() or "", terms) for t in texts], pa.string())
+                for before, after in zip(_distinct(texts), _distinct(swapped)):
+                    columns[0].append(before.view(np.int64))
+                    columns[1].append(np.setdiff1d(before, after, assume_unique=True).view(np.int64))
+                    columns[2].append(np.setdiff1d(after, before, assume_unique=True).view(np.int64))
+            yield pa.StructArray.from_arrays([pa.array(c, pa.list_(pa.int64())) for c in columns], ["has", "loses", "gains"])
+
+    return F.arrow_udf(features, "struct<has:array<bigint>,loses:array<bigint>,gains:array<bigint>>").asNondeterministic()
+
+
 def fit_weights(
     rows: list[np.ndarray], swapped: list[np.ndarray], labels: np.ndarray, n: int,
     penalty: float = PENALTY, ridge: float = RIDGE, steps: int = 400,
@@ -156,36 +174,33 @@ def train(
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
     rows = rows.where("text is not null and label in (0, 1)").limit(max_rows)
-    swap = F.udf(lambda t: swap_terms(t, terms), "string")
-    features = F.arrow_udf(_features, "array<bigint>")
-    rows = rows.select("label", features("text").alias("features"), features(swap("text")).alias("swapped")).persist()
-    try:
-        n, toxic = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
-        if not 0 < toxic < n:
-            return Model(np.zeros(0, np.uint64), np.zeros(0), 10.0 if n and toxic == n else -10.0)
-        counts = rows.select("label", F.explode("features").alias("feature")).groupBy("feature").agg(
-            F.sum("label").alias("in_toxic"), F.count(F.lit(1)).alias("in_all")
-        )
-        expected = F.col("in_all") * F.lit(toxic / n)
-        strength = F.pow(F.abs(F.col("in_toxic") - expected) - 0.5, F.lit(2.0)) / (expected * F.lit(1 - toxic / n))
-        best = counts.where("in_all >= 3").orderBy(strength.desc(), "feature").limit(max_features)
-        known = np.sort(np.array([r.feature for r in best.select("feature").collect()], np.int64).view(np.uint64))
-
-        def present(batches):
-            for table in batches:
-                columns = []
-                for name in ("features", "swapped"):
-                    lists = [np.asarray(x, np.int64).view(np.uint64) for x in table[name].to_numpy(zero_copy_only=False)]
-                    columns.append([np.flatnonzero(np.isin(known, x)) for x in lists])
-                yield pa.RecordBatch.from_arrays(
-                    [table["label"], *(pa.array(x, pa.list_(pa.int64())) for x in columns)], ["label", "has", "had"]
-                )
-
-        told = rows.mapInArrow(present, "label int, has array<bigint>, had array<bigint>").toArrow()
-    finally:
-        rows.unpersist()
-    before, after = (told[x].combine_chunks().to_numpy(zero_copy_only=False) for x in ("has", "had"))
-    weights, intercept = fit_weights(list(before), list(after), told["label"].to_numpy().astype(float), len(known), penalty)
+    rows = materialize(rows.select("label", _features(terms)("text").alias("of")).select("label", "of.*"))
+    n, toxic = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
+    if not 0 < toxic < n:
+        return Model(np.zeros(0, np.uint64), np.zeros(0), 10.0 if n and toxic == n else -10.0)
+    counts = rows.select("label", F.explode("has").alias("feature")).groupBy("feature").agg(
+        F.sum("label").alias("in_toxic"), F.count(F.lit(1)).alias("in_all")
+    )
+    expected = F.col("in_all") * F.lit(toxic / n)
+    strength = F.pow(F.abs(F.col("in_toxic") - expected) - 0.5, F.lit(2.0)) / (expected * F.lit(1 - toxic / n))
+    best = counts.where("in_all >= 3").orderBy(strength.desc(), "feature").limit(max_features)
+    known = np.sort(np.array([r.feature for r in best.select("feature").collect()], np.int64).view(np.uint64))
+
+    def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            has, loses, gains = (
+                [np.isin(known, x.astype(np.int64).view(np.uint64)) for x in batch[c].to_numpy(zero_copy_only=False)]
+                for c in ("has", "loses", "gains")
+            )
+            before = [np.flatnonzero(x) for x in has]
+            after = [np.flatnonzero(x & ~y | z) for x, y, z in zip(has, loses, gains)]
+            lists = (pa.array(x, pa.list_(pa.int64())) for x in (before, after))
+            yield pa.RecordBatch.from_arrays([batch["label"], *lists], ["label", "before", "after"])
+
+    told = rows.mapInArrow(present, "label int, before array<bigint>, after array<bigint>").toArrow()
+    before, after = (told[x].combine_chunks().to_numpy(zero_copy_only=False) for x in ("before", "after"))
+    labels = told["label"].to_numpy().astype(float)
+    weights, intercept = fit_weights(list(before), list(after), labels, len(known), penalty)
     return Model(known, weights, intercept)
 
 
