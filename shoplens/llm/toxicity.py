@@ -8,7 +8,7 @@ The loss adds the squared change of the score between the two, so a group's
 name cannot carry weight of its own, and neutral mentions do not read as
 toxic.
 
-The model is fitted on at most ``max_rows`` labelled texts; everything else,
+The model is fitted on a bounded sample of labelled texts; everything else,
 scoring above all, covers every text from its first to its last word.
 """
 
@@ -160,12 +160,11 @@ def train(
     labelled: DataFrame,
     text: str = "text",
     label: str = "toxic",
-    max_rows: int = MAX_ROWS,
     max_features: int = MAX_FEATURES,
     terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS,
     penalty: float = PENALTY,
 ) -> Model:
-    """Fit the model on ``labelled`` rows (``text`` and a 0/1 ``label``), at most ``max_rows`` of them.
+    """Fit the model on all ``labelled`` rows (``text`` and a 0/1 ``label``), a bounded sample that the caller picks.
 
     Rows without a label or text are left out. Feature counts are summed on
     the executors; the driver sees only the ``max_features`` features that
@@ -173,7 +172,7 @@ def train(
     Without rows of both labels the model gives every text the same score.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-    rows = rows.where("text is not null and label in (0, 1)").limit(max_rows)
+    rows = rows.where("text is not null and label in (0, 1)")
     rows = materialize(rows.select("label", _features(terms)("text").alias("of")).select("label", "of.*"))
     n, toxic = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
     if not 0 < toxic < n:
@@ -241,7 +240,7 @@ def train_on_labels(spark: SparkSession, root: str, max_rows: int = MAX_ROWS) ->
     labels = spark.read.parquet(table_path(root, "labels")).where(~held_out() & F.col("toxic").isNotNull())
     picked = labels.select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     docs = spark.read.parquet(table_path(root, "documents")).select("doc_id", "text")
-    return train(docs.join(F.broadcast(picked), "doc_id"), max_rows=max_rows)
+    return train(docs.join(F.broadcast(picked), "doc_id"))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
