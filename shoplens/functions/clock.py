@@ -13,21 +13,31 @@ from pyspark.sql import functions as F
 MS_PER_MINUTE = 60_000
 MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
+DAYS_PER_CYCLE = 146_097
 
 
 def _floor_div(c: Column, unit: int) -> Column:
     # Exact floor division for negative epochs too (clocks before 1970).
-    return ((c - F.pmod(c, F.lit(unit))) / F.lit(unit)).cast("long")
+    return F.round((c - F.pmod(c, F.lit(unit))) / F.lit(unit)).cast("long")
 
 
 def epoch_ms_day(ts: Column) -> Column:
-    """UTC day of an epoch-millisecond value as yyyy-MM-dd text."""
-    return F.date_from_unix_date(_floor_div(ts, MS_PER_DAY).cast("int")).cast("string")
+    """UTC day of an epoch-millisecond value as yyyy-MM-dd text.
+
+    A clock in other units can name a day that no DATE holds; its text is
+    worked out from the day of its 400-year cycle, which repeats exactly.
+    """
+    days = _floor_div(ts, MS_PER_DAY)
+    near = F.date_from_unix_date(days.try_cast("int")).cast("string")
+    cycle = F.date_from_unix_date(F.pmod(days, F.lit(DAYS_PER_CYCLE)).cast("int"))
+    year = F.year(cycle) + _floor_div(days, DAYS_PER_CYCLE) * 400
+    far = F.concat(F.when(year > 9999, F.lit("+")).otherwise(F.lit("")), year.cast("string"), F.date_format(cycle, "-MM-dd"))
+    return F.coalesce(near, far)
 
 
 def epoch_ms_date(ts: Column) -> Column:
-    """UTC day of an epoch-millisecond value as a DATE."""
-    return F.date_from_unix_date(_floor_div(ts, MS_PER_DAY).cast("int"))
+    """UTC day of an epoch-millisecond value as a DATE; null for days that no DATE holds."""
+    return F.date_from_unix_date(_floor_div(ts, MS_PER_DAY).try_cast("int"))
 
 
 def epoch_ms_hour(ts: Column) -> Column:

@@ -2,20 +2,20 @@
 
 Each returns null for text that is not of the exact form, so callers can
 turn "null" into a rejection reason. No trimming or case folding happens: a
-value with a blank is a different value.
+value with a blank or a final newline is a different value.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Decimal text: optional minus, ASCII digits, optional point with one or two digits.
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 # Wall-clock text yyyy-MM-dd HH:mm:ss with the time of day in range (00:00:00 to 23:59:59).
-DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 # Calendar date text yyyy-MM-dd.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Quantity text: ASCII digits only.
-DIGITS_TEXT = r"^[0-9]+$"
+DIGITS_TEXT = r"^[0-9]+\z"
 
 # Exact sums of money: wide enough for any amount with two decimals.
 MONEY = "decimal(38,2)"
@@ -70,5 +70,10 @@ def date_text(c: Column) -> Column:
 
 
 def digits_int(c: Column) -> Column:
-    """An integer from text of plain ASCII digits, else null."""
+    """A 32-bit integer from text of plain ASCII digits, else null."""
     return F.when(matches(c, DIGITS_TEXT), c.try_cast("int"))
+
+
+def digits_long(c: Column) -> Column:
+    """A 64-bit integer from text of plain ASCII digits, else null."""
+    return F.when(matches(c, DIGITS_TEXT), c.try_cast("bigint"))

@@ -47,8 +47,7 @@ def revenue_per_province_day(facts: DataFrame, provinces: DataFrame) -> DataFram
     per = facts.groupBy("create_date", "province_id").agg(
         _money_sum().alias("revenue"), F.count(F.lit(1)).alias("orders")
     )
-    # The province table is a fixed dimension of a few dozen rows: broadcast it.
-    names = F.broadcast(provinces.select(F.col("id").alias("province_id"), F.col("name").alias("province_name")))
+    names = provinces.select(F.col("id").alias("province_id"), F.col("name").alias("province_name"))
     return per.join(names, "province_id", "left").select(
         "create_date", "province_id", "province_name", "revenue", "orders"
     )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..functions.parsing import decimal_text_double, digits_int
+from ..functions.parsing import decimal_text_double, digits_long
 from ..functions.profile import age_band, age_on
 from ..operators.intervals import interval_join
 from ..operators.ranking import first_per_key
@@ -167,7 +167,7 @@ def line_units(facts: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines of order facts (no time bound) with province_id and units (plain-digit sku_num, else 0)."""
     o = facts.select(F.col("id").alias("o_id"), "province_id")
     line = lines.select(
-        F.col("order_id"), F.col("sku_id"), F.coalesce(digits_int(F.col("sku_num")), F.lit(0)).cast("long").alias("units")
+        F.col("order_id"), F.col("sku_id"), F.coalesce(digits_long(F.col("sku_num")), F.lit(0).cast("long")).alias("units")
     )
     return line.join(o, F.col("order_id") == F.col("o_id"), "inner")
 
@@ -217,7 +217,9 @@ def order_line_match_report(spark: SparkSession, root: str) -> DataFrame:
     lines = first_per_key(
         read_table(spark, root, "order_detail").where(F.col("id").isNotNull()), ["id"], ["ingest_time"]
     ).select(F.col("id").alias("order_detail_id"), "order_id")
-    both = lines.join(orders, F.col("order_id") == F.col("o_id"), "full_outer")
+    # Lines without an order id match nothing; joined, they would all meet in one task.
+    named = lines.where(F.col("order_id").isNotNull()).join(orders, F.col("order_id") == F.col("o_id"), "full_outer")
+    both = named.unionByName(lines.where(F.col("order_id").isNull()), allowMissingColumns=True)
     return both.select(
         F.coalesce("order_id", "o_id").alias("order_id"),
         "order_detail_id",
@@ -282,9 +284,7 @@ def units_by_province(spark: SparkSession, root: str) -> DataFrame:
     per = _province_lines(spark, root).groupBy("province_id").agg(
         F.sum("units").alias("units"), F.count(F.lit(1)).alias("lines")
     )
-    provinces = F.broadcast(
-        read_table(spark, root, "base_province").select(F.col("id").alias("p_id"), F.col("name").alias("province_name"))
-    )
+    provinces = read_table(spark, root, "base_province").select(F.col("id").alias("p_id"), F.col("name").alias("province_name"))
     return per.join(provinces, F.col("province_id") == F.col("p_id"), "left").select(
         "province_id", "province_name", "units", "lines"
     )

@@ -36,7 +36,7 @@ SALE_DAY = "2024-03-07"
 SALE_KEYWORD = "手机"
 SALE_PAGE_SIZE = 20
 
-NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 # ---------------------------------------------------------------- student index

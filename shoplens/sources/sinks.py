@@ -29,7 +29,12 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) ->
 
 
 def read_stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """Read a stored table with the writer's schema (partition columns keep their type)."""
+    """Read a stored table with the writer's schema (partition columns keep their type).
+
+    A job that found no rows wrote no folder; its table is empty.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], like.schema)
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
