@@ -22,7 +22,7 @@ from ..operators.ranking import first_per_key
 from ..sources.sinks import read_stored, upsert
 from ..sources.storage import new_run_dir
 from ..sources.tables import read_table
-from .inputs import first_lines, first_orders, latest_users, order_facts
+from .inputs import first_lines, first_orders, latest_users, order_facts, usable_events
 
 PAIR_SECONDS = 300
 USER_BUCKETS = 16
@@ -164,8 +164,8 @@ def _read3(spark: SparkSession, root: str):
 
 
 def line_units(facts: DataFrame, lines: DataFrame) -> DataFrame:
-    """Lines of order facts (no time bound) with province_id and units (plain-digit sku_num, else 0)."""
-    o = facts.select(F.col("id").alias("o_id"), "province_id")
+    """Lines of order facts (no time bound) with province_id, create_date and units (plain-digit sku_num, else 0)."""
+    o = facts.select(F.col("id").alias("o_id"), "province_id", "create_date")
     line = lines.select(
         F.col("order_id"), F.col("sku_id"), F.coalesce(digits_long(F.col("sku_num")), F.lit(0).cast("long")).alias("units")
     )
@@ -290,6 +290,26 @@ def units_by_province(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def sku_funnel_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and product: clicks, clicking devices and carts, next to order lines and units sold.
+
+    Behaviour and sales are each reduced to one row per day and product
+    before they are joined; what is missing on one side is 0.
+    """
+    events = usable_events(spark, root).where(F.col("itemid").isNotNull() & F.col("evid").isin("clickItem", "addCart"))
+    clicked = F.col("evid") == "clickItem"
+    seen = events.distinct().groupBy(F.col("logDate").alias("day"), F.col("itemid").alias("sku_id")).agg(
+        F.count_if(clicked).alias("clicks"),
+        F.count_distinct(F.when(clicked, F.col("mid"))).alias("click_devices"),
+        F.count_if(~clicked).alias("carts"),
+    )
+    lines = _province_lines(spark, root).where(F.col("sku_id").isNotNull())
+    sold = lines.groupBy(F.col("create_date").alias("day"), "sku_id").agg(
+        F.count(F.lit(1)).alias("order_lines"), F.sum("units").alias("units")
+    )
+    return seen.join(sold, ["day", "sku_id"], "full_outer").na.fill(0)
+
+
 def top_skus_by_province(spark: SparkSession, root: str, top: int = 3) -> DataFrame:
     per = (
         _province_lines(spark, root)
@@ -423,7 +443,7 @@ first_lines AS (SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY ingest_time, {_LINE_ASC}) AS rn
   FROM order_detail WHERE id IS NOT NULL AND order_id IS NOT NULL) WHERE rn = 1),
 province_lines AS (
-  SELECT f.province_id, l.sku_id,
+  SELECT f.province_id, l.sku_id, substr(f.create_time, 1, 10) AS day,
          CASE WHEN regexp_full_match(l.sku_num, '[0-9]+') THEN TRY_CAST(l.sku_num AS BIGINT) ELSE 0 END AS units
   FROM first_lines l JOIN facts f ON f.id = l.order_id)"""
 
@@ -446,3 +466,17 @@ WITH first_lines AS (SELECT * EXCLUDE (rn) FROM (
   FROM order_detail WHERE id IS NOT NULL AND order_id IS NOT NULL) WHERE rn = 1)
 SELECT sku_id, CAST(count(*) AS DOUBLE) AS approx_lines FROM first_lines WHERE sku_id IS NOT NULL
 GROUP BY sku_id ORDER BY approx_lines DESC, sku_id LIMIT 20"""
+
+SKU_FUNNEL_BY_DAY_SQL = f"""WITH {_PROVINCE_LINES},
+ev AS (SELECT DISTINCT * FROM event_log WHERE mid IS NOT NULL AND ts IS NOT NULL AND itemid IS NOT NULL),
+seen AS (
+  SELECT strftime(make_timestamp(ts * 1000), '%Y-%m-%d') AS day, itemid AS sku_id,
+    count(*) FILTER (evid = 'clickItem') AS clicks, count(DISTINCT mid) FILTER (evid = 'clickItem') AS click_devices,
+    count(*) FILTER (evid = 'addCart') AS carts
+  FROM ev WHERE evid IN ('clickItem', 'addCart') GROUP BY ALL),
+sold AS (
+  SELECT day, sku_id, count(*) AS order_lines, CAST(sum(units) AS BIGINT) AS units
+  FROM province_lines WHERE sku_id IS NOT NULL GROUP BY ALL)
+SELECT day, sku_id, coalesce(clicks, 0) AS clicks, coalesce(click_devices, 0) AS click_devices, coalesce(carts, 0) AS carts,
+  coalesce(order_lines, 0) AS order_lines, coalesce(units, 0) AS units
+FROM seen FULL JOIN sold USING (day, sku_id)"""

@@ -77,6 +77,7 @@ SCHEMAS = {
     "order_detail": ORDER_DETAIL,
     "user_info": USER_INFO,
     "change_entries": CHANGE_ENTRIES,
+    "shop_changes": CHANGE_ENTRIES,
     "student": STUDENT,
     "base_province": BASE_PROVINCE,
 }

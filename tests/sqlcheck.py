@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "startup_log", "event_log", "order_info", "order_detail", "user_info",
-    "change_entries", "student", "base_province",
+    "change_entries", "shop_changes", "student", "base_province",
 ]
 
 

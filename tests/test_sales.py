@@ -18,6 +18,7 @@ CASES = [
     ("order_line_match_report", sales.order_line_match_report, sales.ORDER_LINE_MATCH_REPORT_SQL),
     ("user_age_on_day", sales.user_age_on_day, sales.USER_AGE_ON_DAY_SQL),
     ("units_by_province", sales.units_by_province, sales.UNITS_BY_PROVINCE_SQL),
+    ("sku_funnel_by_day", sales.sku_funnel_by_day, sales.SKU_FUNNEL_BY_DAY_SQL),
     ("top_skus_by_province", sales.top_skus_by_province, sales.TOP_SKUS_BY_PROVINCE_SQL),
     ("approx_top_skus", sales.approx_top_skus, sales.APPROX_TOP_SKUS_SQL),
 ]
