@@ -16,13 +16,14 @@ from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from ..functions.clock import epoch_ms_day, epoch_ms_hour, truncate_to_minute
 from ..operators.ranking import first_per_key
 from ..operators.series import compare_days
 from ..sources import decode
-from ..sources.sinks import append_quarantine, read_stored, upsert
+from ..sources.sinks import KeyedTable, append_quarantine
 from ..sources.storage import new_run_dir
 from ..sources.tables import read_table
 from .inputs import usable_starts
@@ -199,6 +200,11 @@ def day_ts_range(day_from: str, day_to_inclusive: str):
 # ---------------------------------------------------------------- jobs over tables
 
 
+def device_table(path: str, schema: StructType) -> KeyedTable:
+    """The active device table: the earliest start per device and day, partitioned by day."""
+    return KeyedTable(path, schema, ["mid", "logDate"], ["ts", "ingest_time"], ["logDate"], keep="first")
+
+
 def active_devices_load(spark: SparkSession, root: str) -> DataFrame:
     """Build the active device table from ``<root>/startup_log``.
 
@@ -209,12 +215,10 @@ def active_devices_load(spark: SparkSession, root: str) -> DataFrame:
     decoded = decode.decode_startup_log(read_table(spark, root, "startup_log"))
     run = new_run_dir(spark, "active_devices")
     append_quarantine(decode.rejected(decoded), f"{run}/quarantine")
-    table = earliest_start_per_device_day(decode.good(decoded))
-    upsert(
-        spark, table, f"{run}/table", ["mid", "logDate"],
-        ["ts", "ingest_time"], ["logDate"], keep="first", key_fixes_partition=True,
-    )
-    return read_stored(spark, f"{run}/table", table)
+    starts = decode.good(decoded).select(*ACTIVE_DEVICE_COLUMNS)
+    stored = device_table(f"{run}/table", starts.schema)
+    stored.write(starts)
+    return stored.read(spark)
 
 
 def dau_by_day(spark: SparkSession, root: str) -> DataFrame:
@@ -313,17 +317,12 @@ def dau_late_backfill(spark: SparkSession, root: str) -> DataFrame:
     used = starts.where(
         F.col("ts").between(ingest_ms - F.lit(LIVE_LATENESS_MS), ingest_ms + F.lit(LIVE_LATENESS_MS))
     )
-    path = f"{new_run_dir(spark, 'dau_backfill')}/active_devices"
-    upsert(
-        spark, earliest_start_per_device_day(used), path, ["mid", "logDate"],
-        ["ts", "ingest_time"], ["logDate"], keep="first", key_fixes_partition=True,
-    )
+    live = earliest_start_per_device_day(used)
+    table = device_table(f"{new_run_dir(spark, 'dau_backfill')}/active_devices", live.schema)
+    table.write(live)
     rows = late_backfill_rows(starts)
     full_rows = earliest_start_per_device_day(starts).join(rows.select("mid", "logDate"), ["mid", "logDate"], "left_semi")
-    upsert(
-        spark, full_rows, path, ["mid", "logDate"],
-        ["ts", "ingest_time"], ["logDate"], keep="first", key_fixes_partition=True,
-    )
+    table.write(full_rows)
     return rows
 
 

@@ -45,7 +45,8 @@ def valid_orders(orders: DataFrame) -> DataFrame:
     return decode.good(decode.decode_order_info(orders.where(present)))
 
 
-def _as_facts(rows: DataFrame, with_money: bool = False) -> DataFrame:
+def as_facts(rows: DataFrame, with_money: bool = False) -> DataFrame:
+    """Order facts from one decoded row per order."""
     cols = list(ORDER_FACT_COLUMNS)
     if with_money:
         # The exact decimal of the winning row's text, for sums of money.
@@ -68,18 +69,22 @@ def order_facts(orders: DataFrame, with_money: bool = False) -> DataFrame:
     ``with_money`` adds ``money``, the amount as an exact decimal.
     """
     # Ties compare the received columns (amount as text), in schema order.
-    return _as_facts(latest_per_key(valid_orders(orders), ["id"], ["ingest_time"]), with_money)
+    return as_facts(latest_per_key(valid_orders(orders), ["id"], ["ingest_time"]), with_money)
 
 
 def first_orders(orders: DataFrame) -> DataFrame:
     """One row per valid order id: the earliest-arriving valid row (ties: smallest remaining columns)."""
-    return _as_facts(first_per_key(valid_orders(orders), ["id"], ["ingest_time"]))
+    return as_facts(first_per_key(valid_orders(orders), ["id"], ["ingest_time"]))
+
+
+def usable_lines(lines: DataFrame) -> DataFrame:
+    """Order lines with non-null id and order_id."""
+    return lines.where(_present("id", "order_id"))
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
-    """One row per line id with non-null id and order_id: the earliest-arriving row."""
-    usable = lines.where(F.col("id").isNotNull() & F.col("order_id").isNotNull())
-    return first_per_key(usable, ["id"], ["ingest_time"])
+    """One row per usable line id: the earliest-arriving row."""
+    return first_per_key(usable_lines(lines), ["id"], ["ingest_time"])
 
 
 def latest_users(users: DataFrame) -> DataFrame:

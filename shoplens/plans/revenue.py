@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from ..functions.parsing import MONEY
 from ..operators.series import compare_days
 from ..sources import decode
-from ..sources.sinks import append_quarantine, read_stored, upsert
+from ..sources.sinks import KeyedTable, append_quarantine
+from ..sources.schemas import SCHEMAS
 from ..sources.storage import new_run_dir
 from ..sources.tables import read_table
 from .activity import day_ts_range
-from .inputs import order_facts, usable_starts
+from .inputs import as_facts, order_facts, usable_starts, valid_orders
 
 # Names of the dashboard's three daily totals, as the dashboard shows them.
 SUMMARY_NAMES = {"dau": "新增日活", "new_mid": "新增设备", "order_amount": "新增交易额"}
@@ -84,14 +85,23 @@ def _facts(spark: SparkSession, root: str) -> DataFrame:
     return order_facts(read_table(spark, root, "order_info"), with_money=True)
 
 
+def order_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The order fact table: valid orders as received, by id (latest arrival wins), partitioned by create_date.
+
+    Amounts are kept as received, since that text settles ties; ``as_facts`` gives them their types.
+    """
+    received = valid_orders(spark.createDataFrame([], SCHEMAS["order_info"]))
+    return KeyedTable(path, received.schema, ["id"], ["ingest_time"], ["create_date"])
+
+
 def order_facts_load(spark: SparkSession, root: str) -> DataFrame:
-    """Build the order fact table: quarantine rejects, upsert by id (latest arrival wins), partition by create_date."""
-    decoded = decode.decode_order_info(read_table(spark, root, "order_info"))
+    """Build the order fact table and quarantine what it rejects."""
+    orders = read_table(spark, root, "order_info")
     run = new_run_dir(spark, "order_facts")
-    append_quarantine(decode.rejected(decoded), f"{run}/quarantine")
-    facts = order_facts(read_table(spark, root, "order_info"))
-    upsert(spark, facts, f"{run}/table", ["id"], ["ingest_time"], ["create_date"], keep="latest")
-    return read_stored(spark, f"{run}/table", facts)
+    append_quarantine(decode.rejected(decode.decode_order_info(orders)), f"{run}/quarantine")
+    table = order_table(spark, f"{run}/table")
+    table.write(valid_orders(orders))
+    return as_facts(table.read(spark))
 
 
 def revenue_by_day(spark: SparkSession, root: str) -> DataFrame:

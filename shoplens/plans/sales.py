@@ -13,14 +13,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.window import Window
 
 from ..functions.parsing import decimal_text_double, digits_long
 from ..functions.profile import age_band, age_on
 from ..operators.intervals import interval_join
 from ..operators.ranking import first_per_key
-from ..sources.sinks import read_stored, upsert
-from ..sources.storage import new_run_dir
+from ..sources.schemas import SCHEMAS
+from ..sources.sinks import KeyedTable
+from ..sources.storage import materialize, new_run_dir
 from ..sources.tables import read_table
 from .inputs import first_lines, first_orders, latest_users, order_facts, usable_events
 
@@ -32,6 +34,12 @@ SALE_DETAIL_COLUMNS = [
     "user_age", "user_level", "sku_price", "sku_name", "dt", "user_matched", "doc_id",
 ]
 USER_COLUMNS = ["id", "login_name", "user_level", "birthday", "gender", "ingest_time"]
+# The profile that a sale detail was written with; a greater one is newer, and null is the least.
+PROFILE = ["ingest_time", "login_name", "user_level", "birthday", "gender"]
+SALE_TABLE_SCHEMA = """order_detail_id string, order_id string, order_status string, create_time string, user_id string,
+    sku_id string, user_gender string, user_age int, user_level string, sku_price double, sku_name string, dt string,
+    user_matched boolean, doc_id string, profile struct<ingest_time: timestamp, login_name: string,
+    user_level: string, birthday: string, gender: string>"""
 
 
 # ---------------------------------------------------------------- transforms
@@ -76,9 +84,7 @@ def users_as_of(pairs: DataFrame, users: DataFrame, at: Column, salts: int = USE
     u = _salted_users(
         users.where(F.col("id").isNotNull()).select(
             F.col("id").alias("u_id"),
-            F.struct(
-                F.col("ingest_time"), F.col("login_name"), F.col("user_level"), F.col("birthday"), F.col("gender")
-            ).alias("u"),
+            F.struct(*PROFILE).alias("u"),
         ),
         salts,
     )
@@ -101,7 +107,7 @@ def users_latest(pairs: DataFrame, users: DataFrame, salts: int = USER_SALTS) ->
     dim = _salted_users(
         latest_users(users).select(
             F.col("id").alias("u_id"),
-            F.struct("ingest_time", "login_name", "user_level", "birthday", "gender").alias("u"),
+            F.struct(*PROFILE).alias("u"),
         ),
         salts,
     )
@@ -126,7 +132,7 @@ def user_fields(u: Column, day: Column) -> dict[str, Column]:
 
 
 def sale_detail_rows(enriched: DataFrame) -> DataFrame:
-    """Shape enriched pairs into the sale-detail table's columns."""
+    """Shape enriched pairs into the sale-detail table's columns and the ``profile`` they were enriched with."""
     user = user_fields(F.col("u"), F.col("dt"))
     return enriched.select(
         "order_detail_id",
@@ -146,6 +152,7 @@ def sale_detail_rows(enriched: DataFrame) -> DataFrame:
             ":", F.coalesce("user_id", F.lit("")), F.coalesce("order_id", F.lit("")),
             F.coalesce("order_detail_id", F.lit("")),
         ).alias("doc_id"),
+        F.col("u").alias("profile"),
     )
 
 
@@ -175,28 +182,38 @@ def line_units(facts: DataFrame, lines: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs over tables
 
 
+def bucketed_users(users: DataFrame) -> DataFrame:
+    """Users with an id and the ``bucket`` of the user dimension that holds them."""
+    bucket = F.pmod(F.xxhash64("id"), F.lit(USER_BUCKETS))
+    return users.where(F.col("id").isNotNull()).withColumn("bucket", bucket)
+
+
+def user_table(path: str) -> KeyedTable:
+    """The user dimension: the latest received profile per id."""
+    schema = StructType([*SCHEMAS["user_info"].fields, StructField("bucket", LongType())])
+    return KeyedTable(path, schema, ["id", "bucket"], ["ingest_time"], ["bucket"])
+
+
+def sale_table(path: str) -> KeyedTable:
+    """The sale-detail table by doc_id, partitioned by dt: of two rows, the one with the newer user profile wins."""
+    return KeyedTable(path, StructType.fromDDL(SALE_TABLE_SCHEMA), ["doc_id", "dt"], ["profile"], ["dt"])
+
+
 def user_dimension_load(spark: SparkSession, root: str) -> DataFrame:
     """Keep the latest received profile per user id in a table bucketed by a hash of the id."""
-    users = read_table(spark, root, "user_info").where(F.col("id").isNotNull())
-    bucketed = users.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(USER_BUCKETS)))
-    path = f"{new_run_dir(spark, 'user_dimension')}/table"
-    upsert(
-        spark, bucketed, path, ["id"],
-        ["ingest_time"], ["bucket"], keep="latest", key_fixes_partition=True,
-    )
-    return read_stored(spark, path, bucketed).select(*USER_COLUMNS)
+    table = user_table(f"{new_run_dir(spark, 'user_dimension')}/table")
+    table.write(bucketed_users(read_table(spark, root, "user_info")))
+    return table.read(spark).select(*USER_COLUMNS)
 
 
 def sale_detail_load(spark: SparkSession, root: str) -> DataFrame:
     """Build the sale-detail table (partitioned by dt, upserted by doc_id) next to the user dimension."""
     orders, lines, users = _read3(spark, root)
-    rows = sale_details(orders, lines, users)
-    path = f"{new_run_dir(spark, 'sale_detail')}/table"
-    upsert(
-        spark, rows, path, ["doc_id"],
-        ["order_detail_id"], ["dt"], keep="latest", key_fixes_partition=True,
-    )
-    return read_stored(spark, path, rows)
+    run = new_run_dir(spark, "sale_detail")
+    user_table(f"{run}/users").write(bucketed_users(users))
+    table = sale_table(f"{run}/table")
+    table.write(sale_details(orders, lines, users))
+    return table.read(spark).select(*SALE_DETAIL_COLUMNS)
 
 
 def order_line_interval_join(spark: SparkSession, root: str) -> DataFrame:
@@ -230,39 +247,76 @@ def order_line_match_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def recover_unjoined_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Sale details for lines of valid orders that arrived more than 300 s apart from their order.
-
-    They take the latest user profile now known, and are upserted into the
-    sale-detail table by doc_id, partitioned by dt.
-    """
-    orders, lines, users = _read3(spark, root)
+def late_lines(orders: DataFrame, lines: DataFrame, users: DataFrame) -> DataFrame:
+    """Sale details, with the latest profiles, of lines that arrived more than 300 s apart from their order."""
     pairs = pair_lines(first_orders(orders), first_lines(lines), seconds=None)
     gap = F.abs(F.unix_micros("line_ingest_time") - F.unix_micros("order_ingest_time"))
-    late = pairs.where(gap > F.lit(PAIR_SECONDS * 1_000_000))
-    rows = sale_detail_rows(users_latest(late, users))
-    path = f"{new_run_dir(spark, 'sale_detail_recovered')}/table"
-    upsert(
-        spark, rows, path, ["doc_id"],
-        ["order_detail_id"], ["dt"], keep="latest", key_fixes_partition=True,
-    )
-    return read_stored(spark, path, rows)
+    return sale_detail_rows(users_latest(pairs.where(gap > F.lit(PAIR_SECONDS * 1_000_000)), users))
 
 
-def repair_unmatched_users(spark: SparkSession, root: str) -> DataFrame:
-    """Re-enrich sale details that found no user with the latest profiles now known, and upsert them by doc_id."""
-    orders, lines, users = _read3(spark, root)
-    unmatched = sale_details(orders, lines, users).where(~F.col("user_matched"))
-    found = users_latest(unmatched.drop("user_gender", "user_age", "user_level", "user_matched"), users)
-    fixed = found.withColumns(user_fields(F.col("u"), F.col("dt"))).select(*SALE_DETAIL_COLUMNS)
-    path = f"{new_run_dir(spark, 'sale_detail_repaired')}/table"
-    upsert(
-        spark, fixed, path, ["doc_id"],
-        ["order_detail_id"], ["dt"], keep="latest", key_fixes_partition=True,
-    )
-    return read_stored(spark, path, fixed).select(
-        "order_detail_id", "user_id", "user_gender", "user_level", "user_age", "user_matched"
-    )
+def with_latest_profile(details: DataFrame, users: DataFrame) -> DataFrame:
+    """Stored sale details enriched again from the latest user profiles."""
+    stale = ["user_gender", "user_age", "user_level", "user_matched", "profile"]
+    found = users_latest(details.drop(*stale), users)
+    return found.withColumns(user_fields(F.col("u"), F.col("dt"))).withColumnRenamed("u", "profile").select(*details.columns)
+
+
+def recover_unjoined_lines(spark: SparkSession, root: str, table: KeyedTable | None = None) -> DataFrame:
+    """Write the sale details that the live join loses into the sale-detail ``table`` (a new one if not given).
+
+    Returns the recovered rows.
+    """
+    table = table or sale_table(f"{new_run_dir(spark, 'sale_detail_recovered')}/table")
+    rows = materialize(late_lines(*_read3(spark, root)))
+    table.write(rows)
+    return rows.select(*SALE_DETAIL_COLUMNS)
+
+
+def _stored_details(spark: SparkSession, root: str, job: str) -> KeyedTable:
+    table = sale_table(f"{new_run_dir(spark, job)}/table")
+    table.write(sale_details(*_read3(spark, root)))
+    return table
+
+
+def repair_unmatched_users(spark: SparkSession, root: str, table: KeyedTable | None = None) -> DataFrame:
+    """Enrich again the rows of the sale-detail ``table`` that found no user, and write them back.
+
+    Without a ``table``, one is built from the inputs first. Returns the rows
+    looked at, those that still have no user included.
+    """
+    table = table or _stored_details(spark, root, "sale_detail_repaired")
+    unmatched = table.read(spark).where(~F.col("user_matched"))
+    rows = materialize(with_latest_profile(unmatched, read_table(spark, root, "user_info")))
+    table.write(rows.where("user_matched"))
+    return rows.select("order_detail_id", "user_id", "user_gender", "user_level", "user_age", "user_matched")
+
+
+def sale_detail_user_refresh(spark: SparkSession, root: str, table: KeyedTable | None = None) -> DataFrame:
+    """Write newer user profiles into the matched rows of the sale-detail ``table``.
+
+    Without a ``table``, one is built from the inputs first. Returns the rows
+    whose gender, level or age changed.
+    """
+    table = table or _stored_details(spark, root, "sale_detail_refreshed")
+    shown = ["user_gender", "user_level", "user_age"]
+    matched = table.read(spark).where("user_matched").withColumn("was", F.struct(*shown))
+    rows = with_latest_profile(matched, read_table(spark, root, "user_info"))
+    changed = materialize(rows.where(~F.col("was").eqNullSafe(F.struct(*shown))))
+    table.write(changed)
+    return changed.select("order_detail_id", "user_id", *shown, "doc_id", "dt")
+
+
+def sale_detail_reconciled(spark: SparkSession, root: str, table: KeyedTable | None = None) -> DataFrame:
+    """Bring the stored sale-detail ``table`` up to date in place and return it.
+
+    Lines that the live join lost are added, and every row gets its user's
+    latest profile. Running it again changes nothing.
+    """
+    table = table or _stored_details(spark, root, "sale_detail_reconciled")
+    recover_unjoined_lines(spark, root, table)
+    repair_unmatched_users(spark, root, table)
+    sale_detail_user_refresh(spark, root, table)
+    return table.read(spark).select(*SALE_DETAIL_COLUMNS)
 
 
 AGE_DAY = "2024-03-07"
@@ -405,6 +459,26 @@ now AS (SELECT p.*, u.id AS found, u.gender, u.user_level, u.birthday
 shaped AS ({_SALE_COLUMNS} FROM now)
 SELECT order_detail_id, user_id, user_gender, user_level, user_age, user_matched FROM shaped"""
 
+SALE_DETAIL_USER_REFRESH_SQL = f"""WITH {_PAIRS}, {_LATEST_USERS},
+as_of_user AS (
+  SELECT p.*, u.id AS found, u.gender, u.user_level, u.birthday,
+         row_number() OVER (PARTITION BY p.order_detail_id ORDER BY {_USER_DESC}) AS rn
+  FROM pairs p JOIN user_info u ON u.id = p.user_id AND u.ingest_time <= greatest(p.oi, p.li)),
+written AS ({_SALE_COLUMNS} FROM as_of_user WHERE rn = 1),
+now AS (SELECT p.*, u.id AS found, u.gender, u.user_level, u.birthday
+        FROM pairs p JOIN latest_users u ON u.id = p.user_id),
+fresh AS ({_SALE_COLUMNS} FROM now)
+SELECT f.order_detail_id, f.user_id, f.user_gender, f.user_level, f.user_age, f.doc_id, f.dt
+FROM fresh f JOIN written w ON w.order_detail_id = f.order_detail_id
+WHERE f.user_gender IS DISTINCT FROM w.user_gender OR f.user_level IS DISTINCT FROM w.user_level
+   OR f.user_age IS DISTINCT FROM w.user_age"""
+
+SALE_DETAIL_RECONCILED_SQL = f"""WITH {_PAIRS}, {_LATEST_USERS},
+now AS (SELECT p.*, u.id AS found, u.gender, u.user_level, u.birthday
+        FROM all_pairs p LEFT JOIN latest_users u ON u.id = p.user_id)
+{_SALE_COLUMNS}
+FROM now"""
+
 ORDER_LINE_INTERVAL_JOIN_SQL = f"""WITH {_PAIRS}
 SELECT order_detail_id, order_id, oi AS order_ingest_time, li AS line_ingest_time,
        (epoch_us(li) - epoch_us(oi)) / 1e6 AS gap_seconds

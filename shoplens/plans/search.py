@@ -62,7 +62,8 @@ def load_student_index(spark: SparkSession, root: str) -> DataFrame:
     path = new_run_dir(spark, "student_index")
     report = load_documents(spark, read_table(spark, root, "student"), f"{path}/table", "doc_id", "write_seq")
     report["failed"].write.mode("overwrite").parquet(f"{path}/failed")
-    return spark.read.schema(report["schema"]).parquet(f"{path}/table").select(*STUDENT_COLUMNS)
+    spark.createDataFrame([(report["items"],)], "items long").write.parquet(f"{path}/loaded")
+    return report["table"].read(spark).select(*STUDENT_COLUMNS)
 
 
 def _student_docs(spark: SparkSession, root: str) -> DataFrame:

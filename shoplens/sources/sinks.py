@@ -1,41 +1,87 @@
-"""Table writes: partitioned loads, keyed upserts and quarantines.
-
-``upsert`` is the keyed write every job uses: a row with a known key replaces
-the stored row only when it wins by the job's ordering, so writing a batch
-twice, or an older version after a newer one, changes nothing. Parquet has no
-MERGE, so the write touches only the partitions that hold the batch's keys:
-it reads them (partition pruning), merges with the batch by key, stages the
-result, and overwrites exactly those partitions (dynamic partition overwrite).
-Keys that moved partition are found with a key-only scan and removed from
-their old partition in the same write, as long as that partition keeps at
-least one row (dynamic overwrite cannot write an empty partition). Single
-writer per table.
+"""Table writes: keyed tables kept as a log of writes, derived tables and quarantines.
+
+A ``KeyedTable`` shows one row per key, the winner by the job's ordering.
+Writes only add files, whatever the table's size: nothing stored is read or
+rewritten, so a write that stops halfway loses nothing, a key may move to
+another partition, and writing a batch twice, or an older version after a
+newer one, changes nothing. The winner is picked when the table is read.
+``compact`` merges the writes so far, to keep reads cheap.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..operators.ranking import first_per_key, latest_per_key
-from .storage import path_exists, remove_own_folder
+from .storage import partition_values, path_exists
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace the table at ``path`` with ``df``, one folder per partition value."""
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+@dataclass(frozen=True)
+class KeyedTable:
+    """Rows of ``schema`` at ``path``, one per ``keys``, in folders by ``partition_by``.
 
+    keep="latest": the greatest (order_by, rest of row) wins; keep="first": the smallest.
+    Name the partition columns among the keys when the key decides them:
+    filters on them then skip the other folders.
+    """
 
-def read_stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """Read a stored table with the writer's schema (partition columns keep their type).
+    path: str
+    schema: StructType
+    keys: Sequence[str]
+    order_by: Sequence[str]
+    partition_by: Sequence[str]
+    keep: str = "latest"
+
+    def write(self, rows: DataFrame, name: str | None = None) -> None:
+        """Add ``rows``. A micro-batch gives its own ``name``, so that a rerun replaces what it wrote before."""
+        parts = [F.col(c) for c in self.partition_by]
+        (
+            rows.select(*self.schema.names)
+            .hint("rebalance", *parts)  # few files per folder; a large folder still uses many tasks
+            .write.mode("overwrite")
+            .partitionBy(*self.partition_by)
+            .parquet(f"{self.path}/write={name or uuid.uuid4().hex}")
+        )
 
-    A job that found no rows wrote no folder; its table is empty.
-    """
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], like.schema)
-    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+    def read(self, spark: SparkSession, wanted: DataFrame | None = None) -> DataFrame:
+        """The table; with ``wanted``, only the keys whose columns are found there."""
+        rows = self._stored(spark, [self.path] if path_exists(spark, self.path) else [])
+        if wanted is not None:
+            rows = rows.join(wanted, wanted.columns, "left_semi")
+        return self._winners(rows)
+
+    def compact(self, spark: SparkSession) -> list[str]:
+        """Merge the finished writes into one; returns the folders it replaces.
+
+        The table is the same with or without them, so their owner may delete
+        them once no reader is left that listed them before.
+        """
+        folders = [f"{self.path}/write={name}" for name in partition_values(spark, self.path, "write")]
+        finished = [f for f in folders if path_exists(spark, f"{f}/_SUCCESS")]
+        if finished:
+            self.write(self._winners(self._stored(spark, finished)))
+        return finished
+
+    def _stored(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        if not folders:
+            return spark.createDataFrame([], self.schema)
+        stored = spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        return stored.select(*self.schema.names)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        pick = latest_per_key if self.keep == "latest" else first_per_key
+        return pick(rows, self.keys, self.order_by)
+
+
+def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace the table at ``path`` with ``df``, one folder per partition value."""
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
 def append_quarantine(rejects: DataFrame, path: str) -> None:
@@ -43,65 +89,6 @@ def append_quarantine(rejects: DataFrame, path: str) -> None:
     rejects.write.mode("append").parquet(path)
 
 
-def upsert(
-    spark: SparkSession,
-    batch: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    order_by: Sequence[str],
-    partition_by: Sequence[str],
-    keep: str = "latest",
-    key_fixes_partition: bool = False,
-) -> list[tuple]:
-    """Merge ``batch`` into the table at ``path`` by ``keys``; returns the partition values rewritten.
-
-    keep="latest": the greatest (order_by, rest of row) wins; keep="first": the smallest wins.
-    An empty batch does nothing. ``key_fixes_partition`` declares that a key
-    always lands in the same partition (the partition is part of the key or a
-    function of it), which spares the key-only scan for moved keys.
-    """
-    pick = latest_per_key if keep == "latest" else first_per_key
-    incoming = pick(batch, keys, order_by).persist()
-    try:
-        return _merge(spark, incoming, batch, path, keys, order_by, partition_by, pick, key_fixes_partition)
-    finally:
-        incoming.unpersist()
-
-
-def _merge(spark, incoming, batch, path, keys, order_by, partition_by, pick, key_fixes_partition) -> list[tuple]:
-    new_parts = incoming.select(*partition_by)
-    if not path_exists(spark, path):
-        touched = [tuple(r) for r in new_parts.distinct().collect()]
-        if touched:
-            write_partitioned(incoming, path, partition_by)
-        return touched
-    stored = read_stored(spark, path, batch)
-    # Partitions to rewrite: those the batch writes to, plus those where its keys live now.
-    if key_fixes_partition:
-        parts = new_parts
-    else:
-        parts = new_parts.union(
-            stored.join(incoming.select(*keys).distinct(), list(keys), "left_semi").select(*partition_by)
-        )
-    touched = [tuple(r) for r in parts.distinct().collect()]
-    if not touched:
-        return []
-    touched_df = spark.createDataFrame(touched, incoming.select(*partition_by).schema)
-    current = stored.join(F.broadcast(touched_df), list(partition_by), "left_semi").select(*batch.columns)
-    merged = pick(current.unionByName(incoming), keys, order_by)
-    staging = f"{path}/_staging"
-    merged.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging).select(*batch.columns)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-    remove_own_folder(spark, staging)
-    return touched
-
-
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions present in ``df`` (derived tables recomputed for touched keys)."""
     (
@@ -123,7 +110,7 @@ def load_documents(
     seq_col: str,
     buckets: int = 16,
 ) -> dict:
-    """Bulk-load documents into a keyed index table; returns the item count and the failed items.
+    """Bulk-load documents into a keyed index table; returns the table, the item count and the failed items.
 
     A write with an id replaces the document with that id when it is the
     later write (by ``seq_col``); a write without an id adds a document of
@@ -140,5 +127,6 @@ def load_documents(
             "bucket": F.pmod(F.xxhash64(key), F.lit(buckets)),
         }
     )
-    upsert(spark, docs, path, [id_col, "auto_seq"], [seq_col], ["bucket"], keep="latest", key_fixes_partition=True)
-    return {"items": ok.count(), "failed": failed, "schema": docs.schema}
+    table = KeyedTable(path, docs.schema, [id_col, "auto_seq", "bucket"], [seq_col], ["bucket"])
+    table.write(docs)
+    return {"table": table, "items": ok.count(), "failed": failed}

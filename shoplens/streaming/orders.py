@@ -1,85 +1,77 @@
 """Live order facts and hourly revenue.
 
 Orders are read as a stream with no lateness cut-off: every valid order is
-applied whenever it arrives. Each micro-batch quarantines rejected rows
-(per batch id, so a rerun rewrites the same folder), upserts valid rows by id
-with the latest arrival winning (the same rule as the batch load, so replays
-and re-deliveries change nothing), then recomputes revenue for just the days
-whose orders changed, including days an order moved away from, and replaces
-those partitions of the hourly revenue table.
+applied whenever it arrives. Each micro-batch quarantines rejected rows and
+adds its valid rows to the order fact table, both under its batch id, so a
+batch that runs again replaces its own rows. A batch costs what it holds,
+however long the history. The latest arrival per id wins when the table is
+read, as in the batch load, so an order that moves to another day leaves its
+old one. Hourly revenue is computed from the facts when the input is
+exhausted, or at the dashboard's own pace with ``refresh_hourly``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..plans import revenue
-from ..plans.inputs import ORDER_FACT_COLUMNS, order_facts
-from ..plans.revenue import revenue_per_hour
+from ..plans.inputs import as_facts, valid_orders
+from ..plans.revenue import order_table, revenue_per_hour
 from ..sources import decode
-from ..sources.sinks import overwrite_partitions, read_stored, upsert
+from ..sources.sinks import write_partitioned
 from ..sources.storage import new_run_dir
 from ..sources.tables import read_stream
-from .runner import run_batches
+from .runner import catches_up, run_batches
 
-FACT_SCHEMA = ", ".join(
-    f"{c} {'double' if c == 'total_amount' else 'timestamp' if c == 'ingest_time' else 'string'}"
-    for c in ORDER_FACT_COLUMNS
-)
+HOURLY_SCHEMA = "create_hour string, revenue double, orders bigint, create_date string"
 
 
 class OrderTables:
-    def __init__(self, run_dir: str):
-        self.facts = f"{run_dir}/order_facts"
+    def __init__(self, spark: SparkSession, run_dir: str):
+        self.facts = order_table(spark, f"{run_dir}/order_facts")
         self.hourly = f"{run_dir}/revenue_by_hour"
         self.quarantine = f"{run_dir}/quarantine"
         self.checkpoint = f"{run_dir}/_checkpoint"
 
 
-def apply_orders(spark: SparkSession, tables: OrderTables, batch: DataFrame, batch_id: int) -> None:
+def apply_orders(tables: OrderTables, batch: DataFrame, batch_id: int) -> None:
     batch = batch.persist()
     try:
-        decoded = decode.decode_order_info(batch)
-        decode.rejected(decoded).write.mode("overwrite").parquet(f"{tables.quarantine}/batch_id={batch_id}")
-        facts = order_facts(batch, with_money=True)
-        touched = upsert(spark, facts, tables.facts, ["id"], ["ingest_time"], ["create_date"], keep="latest")
-        if touched:
-            days = [t[0] for t in touched]
-            stored = read_stored(spark, tables.facts, facts).where(F.col("create_date").isin(days))
-            overwrite_partitions(revenue_per_hour(stored), tables.hourly, ["create_date"])
+        rejects = decode.rejected(decode.decode_order_info(batch))
+        rejects.write.mode("overwrite").parquet(f"{tables.quarantine}/batch_id={batch_id}")
+        tables.facts.write(valid_orders(batch), f"batch-{batch_id}")
     finally:
         batch.unpersist()
 
 
-def run_order_job(
-    spark: SparkSession,
-    root: str,
-    run_dir: str,
-    trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
-) -> OrderTables:
-    """Maintain the order fact and hourly revenue tables under ``run_dir`` from ``<root>/order_info``."""
-    tables = OrderTables(run_dir)
-    stream = read_stream(spark, root, "order_info", max_files_per_trigger)
-    run_batches(stream, lambda df, batch_id: apply_orders(spark, tables, df, batch_id), tables.checkpoint, trigger)
+def refresh_hourly(spark: SparkSession, tables: OrderTables) -> None:
+    """Replace the hourly revenue table with the revenue of the facts as they stand."""
+    write_partitioned(revenue_per_hour(read_facts(spark, tables, with_money=True)), tables.hourly, ["create_date"])
+
+
+def run_order_job(orders: DataFrame, run_dir: str, trigger: dict | None = None) -> OrderTables:
+    """Maintain the order fact table under ``run_dir`` from a stream of ``orders`` (files or decoded messages)."""
+    tables = OrderTables(orders.sparkSession, run_dir)
+    run_batches(orders, lambda df, batch_id: apply_orders(tables, df, batch_id), tables.checkpoint, trigger)
+    if catches_up(trigger):
+        refresh_hourly(orders.sparkSession, tables)
     return tables
 
 
-def read_facts(spark: SparkSession, tables: OrderTables) -> DataFrame:
-    return spark.read.schema(FACT_SCHEMA + ", money decimal(38,2)").parquet(tables.facts).select(*ORDER_FACT_COLUMNS)
+def read_facts(spark: SparkSession, tables: OrderTables, with_money: bool = False) -> DataFrame:
+    return as_facts(tables.facts.read(spark), with_money)
 
 
 def order_facts_stream(spark: SparkSession, root: str) -> DataFrame:
-    tables = run_order_job(spark, root, new_run_dir(spark, "order_facts_stream"))
+    tables = run_order_job(read_stream(spark, root, "order_info"), new_run_dir(spark, "order_facts_stream"))
     return read_facts(spark, tables)
 
 
 def revenue_by_hour_stream(spark: SparkSession, root: str) -> DataFrame:
-    tables = run_order_job(spark, root, new_run_dir(spark, "revenue_by_hour_stream"))
-    return spark.read.schema("create_hour string, revenue double, orders bigint, create_date string").parquet(
-        tables.hourly
-    ).select("create_date", "create_hour", "revenue", "orders")
+    tables = run_order_job(read_stream(spark, root, "order_info"), new_run_dir(spark, "revenue_by_hour_stream"))
+    return spark.read.schema(HOURLY_SCHEMA).parquet(tables.hourly).select(
+        "create_date", "create_hour", "revenue", "orders"
+    )
 
 
 # ---------------------------------------------------------------- the same results in SQL

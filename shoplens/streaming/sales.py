@@ -2,18 +2,23 @@
 
 Three kinds of streaming query run side by side:
 
-* the user dimension keeps the latest received profile per user id
-  (micro-batch upserts ordered by ingest_time; restart-safe);
-* first arrivals: per micro-batch, the earliest valid order per id and the
-  earliest line per line id (whatever the order of rows inside the batch),
-  minus ids already seen within the replay horizon, appended per batch;
+* the user dimension adds received profiles to a table that shows the latest
+  one per user id;
+* first arrivals: a streaming aggregation keeps the earliest valid order per
+  id and the earliest line per line id in Spark's state store, for good. A
+  copy delivered any time later finds the first arrival there, and only makes
+  it come out again unchanged;
 * the sale job joins the two first-arrival streams on the order id with the
   arrival times at most 300 s apart in either order. Spark keeps both join
   sides in its state store and drops them once the watermark passes their
-  bound, so a side waits for its partner at most 300 s of ingest time and
-  each line is emitted once. Each micro-batch of pairs reads the batch's
-  users from the dimension, shapes the wide rows and upserts them by doc_id,
-  partitioned by dt.
+  bound. Each micro-batch of pairs looks up the batch's users in the
+  dimension and adds the wide rows to the sale-detail table, which shows one
+  row per doc_id.
+
+A micro-batch only adds rows, so its work does not grow with the tables it
+writes. Orders and lines are expected in order of arrival, as brokers deliver
+them. With many ids, keep the state in RocksDB
+(``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
@@ -21,33 +26,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.clock import epoch_ms_day
 from ..operators.ranking import first_per_key
-from ..plans.inputs import latest_users
-from ..plans.sales import PAIR_SECONDS, SALE_DETAIL_COLUMNS, USER_BUCKETS, USER_COLUMNS, sale_detail_rows
-from ..sources import decode
-from ..sources.sinks import overwrite_partitions, upsert
-from ..sources.storage import new_run_dir, partition_values, path_exists
+from ..plans.inputs import usable_lines, valid_orders
+from ..plans.sales import (
+    PAIR_SECONDS,
+    PROFILE,
+    SALE_DETAIL_COLUMNS,
+    USER_COLUMNS,
+    bucketed_users,
+    sale_detail_rows,
+    sale_table,
+    user_table,
+)
+from ..sources.storage import new_run_dir, path_exists
 from ..sources.tables import read_stream
 from .runner import run_batches
 
-REPLAY_HORIZON = "1 day"
+# How far the two first-arrival streams may run apart.
+JOIN_DELAY = "1 day"
 
-USER_TABLE_SCHEMA = (
-    "id string, login_name string, user_level string, birthday string, gender string, ingest_time timestamp, "
-    "bucket bigint"
+ORDER_ARRIVAL_SCHEMA = (
+    "o_id string, order_status string, create_time string, user_id string, dt string, order_ingest_time timestamp"
 )
-SALE_TABLE_SCHEMA = (
-    "order_detail_id string, order_id string, order_status string, create_time string, user_id string, "
-    "sku_id string, user_gender string, user_age int, user_level string, sku_price double, sku_name string, "
-    "user_matched boolean, doc_id string, dt string"
+LINE_ARRIVAL_SCHEMA = (
+    "order_detail_id string, order_id string, sku_id string, sku_name string, order_price string, "
+    "line_ingest_time timestamp"
 )
 
 
 class SaleTables:
     def __init__(self, run_dir: str):
-        self.users = f"{run_dir}/user_dimension"
-        self.sales = f"{run_dir}/sale_detail"
+        self.users = user_table(f"{run_dir}/user_dimension")
+        self.sales = sale_table(f"{run_dir}/sale_detail")
         self.orders = f"{run_dir}/first_orders"
         self.lines = f"{run_dir}/first_lines"
         self.user_checkpoint = f"{run_dir}/_checkpoints/users"
@@ -56,122 +66,66 @@ class SaleTables:
         self.sale_checkpoint = f"{run_dir}/_checkpoints/sales"
 
 
-def apply_users(spark: SparkSession, tables: SaleTables, batch: DataFrame) -> None:
-    users = latest_users(batch).withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(USER_BUCKETS)))
-    upsert(
-        spark, users, tables.users, ["id"],
-        ["ingest_time"], ["bucket"], keep="latest", key_fixes_partition=True,
+def run_user_dimension(users: DataFrame, tables: SaleTables, trigger: dict | None = None):
+    return run_batches(
+        users,
+        lambda df, batch_id: tables.users.write(bucketed_users(df), f"batch-{batch_id}"),
+        tables.user_checkpoint,
+        trigger,
     )
 
 
-def run_user_dimension(spark: SparkSession, root: str, tables: SaleTables, trigger=None, max_files_per_trigger=None):
-    stream = read_stream(spark, root, "user_info", max_files_per_trigger)
-    return run_batches(stream, lambda df, _: apply_users(spark, tables, df), tables.user_checkpoint, trigger)
-
-
-def read_users(spark: SparkSession, tables: SaleTables) -> DataFrame:
-    if not path_exists(spark, tables.users):
-        return spark.createDataFrame([], USER_TABLE_SCHEMA).select(*USER_COLUMNS)
-    return spark.read.schema(USER_TABLE_SCHEMA).parquet(tables.users).select(*USER_COLUMNS)
-
-
-ORDER_ARRIVAL_SCHEMA = (
-    "o_id string, order_status string, create_time string, user_id string, dt string, order_ingest_time timestamp"
-)
-LINE_ARRIVAL_SCHEMA = (
-    "order_detail_id string, order_id string, sku_id string, sku_name string, order_price string, "
-    "line_ingest_time timestamp"
-)
-HORIZON_DAYS = 1
+def read_users(spark: SparkSession, tables: SaleTables, wanted: DataFrame | None = None) -> DataFrame:
+    return tables.users.read(spark, wanted).select(*USER_COLUMNS)
 
 
-def order_arrivals(batch: DataFrame) -> DataFrame:
-    """Valid orders of a batch, shaped for pairing (key o_id, time order_ingest_time)."""
-    return decode.good(decode.decode_order_info(batch)).select(
+def order_arrivals(orders: DataFrame, order_by: list[str]) -> DataFrame:
+    """First arrivals of valid orders, shaped for pairing (key o_id, time order_ingest_time)."""
+    return first_per_key(valid_orders(orders), ["id"], order_by).select(
         F.col("id").alias("o_id"), "order_status", "create_time", "user_id",
         F.col("create_date").alias("dt"), F.col("ingest_time").alias("order_ingest_time"),
     )
 
 
-def line_arrivals(batch: DataFrame) -> DataFrame:
-    """Usable lines of a batch (id and order_id present), shaped for pairing."""
-    return batch.where(F.col("id").isNotNull() & F.col("order_id").isNotNull()).select(
+def line_arrivals(lines: DataFrame, order_by: list[str]) -> DataFrame:
+    """First arrivals of usable lines, shaped for pairing (key order_detail_id, time line_ingest_time)."""
+    return first_per_key(usable_lines(lines), ["id"], order_by).select(
         F.col("id").alias("order_detail_id"), "order_id", "sku_id", "sku_name", "order_price",
         F.col("ingest_time").alias("line_ingest_time"),
     )
 
 
-def keep_first_arrivals(
-    spark: SparkSession, rows: DataFrame, key: str, time_col: str, out: str, batch_id: int, horizon_days: int
+def run_first_arrivals(
+    orders: DataFrame, lines: DataFrame, tables: SaleTables, trigger: dict | None = None, order_by=("ingest_time",)
 ) -> None:
-    """Append to ``out`` the rows of ids never seen before, each id's earliest row of the batch.
+    """Stage one: emit the first arrival of every order and line that a batch touches.
 
-    Within a batch the earliest arrival wins whatever the row order (ties by
-    the remaining columns). Ids seen in earlier batches are looked up only in
-    the day folders of the replay horizon, so the lookup does not grow with
-    history. Folders are (day, batch_id): a rerun of the batch rewrites its own.
+    A batch that runs again emits its rows again, like a repeated delivery.
     """
-    firsts = first_per_key(rows, [key], [time_col]).persist()
-    try:
-        ms = F.unix_millis(F.col(time_col))
-        lo, hi = firsts.agg(
-            epoch_ms_day(F.min(ms) - F.lit(horizon_days * 86_400_000)), epoch_ms_day(F.max(ms))
-        ).first()
-        if lo is None:
-            return
-        days = [d for d in partition_values(spark, out, "day") if lo <= d <= hi]
-        fresh = firsts
-        if days:
-            seen = (
-                spark.read.schema(f"{key} string, batch_id bigint, day string")
-                .option("basePath", out)
-                .parquet(*[f"{out}/day={d}" for d in days])
-                .where(F.col("batch_id") < batch_id)
-                .select(key)
-            )
-            fresh = firsts.join(seen, key, "left_anti")
-        day = epoch_ms_day(F.unix_millis(F.col(time_col)))
-        overwrite_partitions(
-            fresh.withColumns({"day": day, "batch_id": F.lit(batch_id).cast("long")}), out, ["day", "batch_id"]
+    stages = [
+        (order_arrivals(orders, list(order_by)), tables.orders, tables.order_checkpoint),
+        (line_arrivals(lines, list(order_by)), tables.lines, tables.line_checkpoint),
+    ]
+    for firsts, out, checkpoint in stages:
+        run_batches(
+            firsts, lambda df, _, out=out: df.write.mode("append").parquet(out), checkpoint, trigger, output_mode="update"
         )
-    finally:
-        firsts.unpersist()
-
-
-def run_first_arrivals(spark, root, tables, trigger=None, max_files_per_trigger=None, horizon_days=HORIZON_DAYS):
-    """Stage one: the first arrival of every valid order and every line, appended per batch."""
-    run_batches(
-        read_stream(spark, root, "order_info", max_files_per_trigger),
-        lambda df, batch_id: keep_first_arrivals(
-            spark, order_arrivals(df), "o_id", "order_ingest_time", tables.orders, batch_id, horizon_days
-        ),
-        tables.order_checkpoint,
-        trigger,
-    )
-    run_batches(
-        read_stream(spark, root, "order_detail", max_files_per_trigger),
-        lambda df, batch_id: keep_first_arrivals(
-            spark, line_arrivals(df), "order_detail_id", "line_ingest_time", tables.lines, batch_id, horizon_days
-        ),
-        tables.line_checkpoint,
-        trigger,
-    )
 
 
 def _arrival_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not path_exists(spark, path):
         spark.createDataFrame([], schema).write.mode("append").parquet(path)
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    return spark.readStream.schema(schema).parquet(path)
 
 
-def paired_stream(spark: SparkSession, tables: SaleTables, horizon: str = REPLAY_HORIZON) -> DataFrame:
+def paired_stream(spark: SparkSession, tables: SaleTables, delay: str = JOIN_DELAY) -> DataFrame:
     """Stage two: first-arrival orders and lines paired on order id with arrivals at most 300 s apart.
 
     Spark's stream-stream join keeps both sides in its state store until the
     watermark passes their time bound, so either side may come first.
     """
-    orders = _arrival_stream(spark, tables.orders, ORDER_ARRIVAL_SCHEMA).withWatermark("order_ingest_time", horizon)
-    lines = _arrival_stream(spark, tables.lines, LINE_ARRIVAL_SCHEMA).withWatermark("line_ingest_time", horizon)
+    orders = _arrival_stream(spark, tables.orders, ORDER_ARRIVAL_SCHEMA).withWatermark("order_ingest_time", delay)
+    lines = _arrival_stream(spark, tables.lines, LINE_ARRIVAL_SCHEMA).withWatermark("line_ingest_time", delay)
     bound = F.expr(f"INTERVAL {PAIR_SECONDS} SECONDS")
     cond = (
         (F.col("order_id") == F.col("o_id"))
@@ -181,45 +135,37 @@ def paired_stream(spark: SparkSession, tables: SaleTables, horizon: str = REPLAY
     return lines.join(orders, cond, "inner")
 
 
-def apply_pairs(spark: SparkSession, tables: SaleTables, pairs: DataFrame) -> None:
+def apply_pairs(spark: SparkSession, tables: SaleTables, pairs: DataFrame, batch_id: int) -> None:
     pairs = pairs.persist()
     try:
-        _enrich_and_store(spark, tables, pairs)
+        # Only the batch's users are looked up, before the latest profile of each is picked.
+        wanted = pairs.select(F.col("user_id").alias("id")).where(F.col("id").isNotNull()).distinct()
+        dim = read_users(spark, tables, wanted).select(F.col("id").alias("u_id"), F.struct(*PROFILE).alias("u"))
+        enriched = pairs.join(dim, F.col("user_id") == F.col("u_id"), "left").drop("u_id")
+        tables.sales.write(sale_detail_rows(enriched), f"batch-{batch_id}")
     finally:
         pairs.unpersist()
 
 
-def _enrich_and_store(spark: SparkSession, tables: SaleTables, pairs: DataFrame) -> None:
-    # Look up only the batch's users: the semi join (with the batch's few ids as its
-    # broadcastable side) cuts the dimension down before the lookup join shuffles it.
-    wanted = pairs.select(F.col("user_id").alias("id")).where(F.col("id").isNotNull()).distinct()
-    dim = (
-        read_users(spark, tables)
-        .join(wanted, "id", "left_semi")
-        .select(F.col("id").alias("u_id"), F.struct("ingest_time", "login_name", "user_level", "birthday", "gender").alias("u"))
-    )
-    enriched = pairs.join(dim, F.col("user_id") == F.col("u_id"), "left").drop("u_id")
-    rows = sale_detail_rows(enriched)
-    upsert(
-        spark, rows, tables.sales, ["doc_id"],
-        ["order_detail_id"], ["dt"], keep="latest", key_fixes_partition=True,
-    )
-
-
 def run_sale_job(
-    spark: SparkSession,
-    root: str,
+    orders: DataFrame,
+    lines: DataFrame,
+    users: DataFrame,
     run_dir: str,
     trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
+    order_by=("ingest_time",),
 ) -> SaleTables:
-    """Maintain the user dimension, the first arrivals, then the sale-detail table, under ``run_dir``."""
-    tables = SaleTables(run_dir)
-    run_user_dimension(spark, root, tables, trigger, max_files_per_trigger)
-    run_first_arrivals(spark, root, tables, trigger, max_files_per_trigger)
+    """Maintain the user dimension, the first arrivals, then the sale-detail table, under ``run_dir``.
+
+    The inputs are streams of rows, from files or decoded messages; the first
+    arrival is the least by ``order_by``, then by the other columns.
+    """
+    spark, tables = orders.sparkSession, SaleTables(run_dir)
+    run_user_dimension(users, tables, trigger)
+    run_first_arrivals(orders, lines, tables, trigger, order_by)
     run_batches(
         paired_stream(spark, tables),
-        lambda df, _: apply_pairs(spark, tables, df),
+        lambda df, batch_id: apply_pairs(spark, tables, df, batch_id),
         tables.sale_checkpoint,
         trigger,
     )
@@ -227,9 +173,9 @@ def run_sale_job(
 
 
 def read_sales(spark: SparkSession, tables: SaleTables) -> DataFrame:
-    return spark.read.schema(SALE_TABLE_SCHEMA).parquet(tables.sales).select(*SALE_DETAIL_COLUMNS)
+    return tables.sales.read(spark).select(*SALE_DETAIL_COLUMNS)
 
 
 def sale_detail_stream(spark: SparkSession, root: str) -> DataFrame:
-    tables = run_sale_job(spark, root, new_run_dir(spark, "sale_detail_stream"))
-    return read_sales(spark, tables)
+    streams = [read_stream(spark, root, t) for t in ("order_info", "order_detail", "user_info")]
+    return read_sales(spark, run_sale_job(*streams, new_run_dir(spark, "sale_detail_stream")))

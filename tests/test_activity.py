@@ -51,19 +51,16 @@ def test_approx_dau_within_bound(spark):
 
 
 def test_backfill_makes_live_table_equal_the_load(spark, scratch_dir):
-    from shoplens.sources.sinks import read_stored, upsert
-
     folder = scale_dir("0.01")
     starts = activity.usable_starts(spark, folder)
     used = starts.where("ts BETWEEN unix_millis(ingest_time) - 86400000 AND unix_millis(ingest_time) + 86400000")
     live = activity.earliest_start_per_device_day(used)
-    path = os.path.join(scratch_dir, "live")
-    keys, order = ["mid", "logDate"], ["ts", "ingest_time"]
-    upsert(spark, live, path, keys, order, ["logDate"], keep="first")
+    table = activity.device_table(os.path.join(scratch_dir, "live"), live.schema)
+    table.write(live)
     rows = activity.late_backfill_rows(starts).select("mid", "logDate")
     full = activity.earliest_start_per_device_day(starts)
-    upsert(spark, full.join(rows, keys, "left_semi"), path, keys, order, ["logDate"], keep="first")
-    merged = read_stored(spark, path, live)
+    table.write(full.join(rows, ["mid", "logDate"], "left_semi"))
+    merged = table.read(spark)
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
 
 

@@ -14,6 +14,8 @@ CASES = [
     ("sale_detail_load", sales.sale_detail_load, sales.SALE_DETAIL_LOAD_SQL),
     ("recover_unjoined_lines", sales.recover_unjoined_lines, sales.RECOVER_UNJOINED_LINES_SQL),
     ("repair_unmatched_users", sales.repair_unmatched_users, sales.REPAIR_UNMATCHED_USERS_SQL),
+    ("sale_detail_user_refresh", sales.sale_detail_user_refresh, sales.SALE_DETAIL_USER_REFRESH_SQL),
+    ("sale_detail_reconciled", sales.sale_detail_reconciled, sales.SALE_DETAIL_RECONCILED_SQL),
     ("order_line_interval_join", sales.order_line_interval_join, sales.ORDER_LINE_INTERVAL_JOIN_SQL),
     ("order_line_match_report", sales.order_line_match_report, sales.ORDER_LINE_MATCH_REPORT_SQL),
     ("user_age_on_day", sales.user_age_on_day, sales.USER_AGE_ON_DAY_SQL),
@@ -60,3 +62,14 @@ def test_approx_top_skus_bounds(spark):
     twentieth = sorted(exact.values(), reverse=True)[min(20, len(exact)) - 1]
     must = {k for k, v in exact.items() if v > twentieth + 0.002 * total}
     assert must <= {r["sku_id"] for r in got}
+
+
+def test_reconciling_a_stored_table_again_changes_nothing(spark, scratch_dir):
+    folder = scale_dir("0.001")
+    table = sales.sale_table(os.path.join(scratch_dir, "sales"))
+    table.write(sales.sale_details(*[spark.read.parquet(f"{folder}/{t}.parquet") for t in ("order_info", "order_detail", "user_info")]))
+    stored = table.read(spark).count()
+    once = sales.sale_detail_reconciled(spark, folder, table).collect()
+    again = sales.sale_detail_reconciled(spark, folder, table).collect()
+    assert len(once) > stored and sorted(map(repr, once)) == sorted(map(repr, again))
+    assert len({r["order_detail_id"] for r in once}) == len(once)

@@ -1,39 +1,54 @@
-"""Keyed upserts: replays, empty batches, older versions and moved keys leave the right table."""
+"""Keyed tables: replays, empty batches, older versions, moved keys and compaction leave the right rows."""
 
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shoplens.sources.sinks import read_stored, upsert
+from shoplens.sources.sinks import KeyedTable
 
 SCHEMA = "id string, name string, version long, part string"
 
 
-def table(spark, path, like):
-    return sorted(tuple(r) for r in read_stored(spark, path, like).collect())
-
-
-def test_upsert_is_idempotent_and_keeps_the_winner(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "movies")
-    # Made-up documents keyed by id, partitioned by a hash-free label.
-    first = spark.createDataFrame([("1005", "a", 1, "p1"), ("1006", "b", 1, "p1"), ("1007", "c", 1, "p2"),
-                                   ("1008", "d", 1, "p2")], SCHEMA)
-    upsert(spark, first, path, ["id"], ["version"], ["part"], keep="latest", key_fixes_partition=True)
-    newer = spark.createDataFrame([("1006", "b2", 2, "p1")], SCHEMA)
-    upsert(spark, newer, path, ["id"], ["version"], ["part"], keep="latest", key_fixes_partition=True)
-    after = table(spark, path, first)
-    assert len(after) == 4 and ("1006", "b2", 2, "p1") in after
-    upsert(spark, newer, path, ["id"], ["version"], ["part"], keep="latest", key_fixes_partition=True)
-    upsert(spark, first.where(F.lit(False)), path, ["id"], ["version"], ["part"], keep="latest")
-    older = spark.createDataFrame([("1006", "stale", 0, "p1")], SCHEMA)
-    upsert(spark, older, path, ["id"], ["version"], ["part"], keep="latest", key_fixes_partition=True)
-    assert table(spark, path, first) == after
-
-
-def test_moved_key_leaves_its_old_partition(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "orders")
-    rows = spark.createDataFrame([("1", "x", 1, "2024-03-06"), ("2", "y", 1, "2024-03-06")], SCHEMA)
-    upsert(spark, rows, path, ["id"], ["version"], ["part"])
-    moved = spark.createDataFrame([("1", "x2", 2, "2024-03-07")], SCHEMA)
-    upsert(spark, moved, path, ["id"], ["version"], ["part"])
-    assert table(spark, path, rows) == [("1", "x2", 2, "2024-03-07"), ("2", "y", 1, "2024-03-06")]
+def keyed(scratch_dir):
+    return KeyedTable(os.path.join(scratch_dir, "films"), StructType.fromDDL(SCHEMA), ["id"], ["version"], ["part"])
+
+
+def rows(spark, table):
+    return sorted(tuple(r) for r in table.read(spark).collect())
+
+
+def test_the_winner_stays_whatever_is_written_again(spark, scratch_dir):
+    table = keyed(scratch_dir)
+    assert rows(spark, table) == []
+    first = spark.createDataFrame([("k1", "a", 1, "p1"), ("k2", "b", 1, "p1"), ("k3", "c", 1, "p2")], SCHEMA)
+    newer = spark.createDataFrame([("k2", "b2", 2, "p1")], SCHEMA)
+    table.write(first, "batch-0")
+    table.write(newer, "batch-1")
+    after = [("k1", "a", 1, "p1"), ("k2", "b2", 2, "p1"), ("k3", "c", 1, "p2")]
+    assert rows(spark, table) == after
+    table.write(newer, "batch-1")
+    table.write(first.where(F.lit(False)), "batch-2")
+    table.write(spark.createDataFrame([("k2", "stale", 0, "p1")], SCHEMA))
+    assert rows(spark, table) == after
+    assert rows(spark, table) == sorted(after)
+    wanted = spark.createDataFrame([("k3",)], "id string")
+    assert [tuple(r) for r in table.read(spark, wanted).collect()] == [("k3", "c", 1, "p2")]
+
+
+def test_a_partition_can_become_empty(spark, scratch_dir):
+    table = keyed(scratch_dir)
+    table.write(spark.createDataFrame([("k1", "x", 1, "2024-03-06")], SCHEMA))
+    table.write(spark.createDataFrame([("k1", "x2", 2, "2024-03-07")], SCHEMA))
+    assert rows(spark, table) == [("k1", "x2", 2, "2024-03-07")]
+
+
+def test_compaction_replaces_the_writes_before_it(spark, scratch_dir):
+    table = keyed(scratch_dir)
+    table.write(spark.createDataFrame([("k1", "x", 1, "a"), ("k2", "y", 1, "a")], SCHEMA))
+    table.write(spark.createDataFrame([("k1", "x2", 2, "b")], SCHEMA))
+    before = rows(spark, table)
+    replaced = table.compact(spark)
+    assert len(replaced) == 2 and rows(spark, table) == before
+    (merged,) = {os.path.join(table.path, name) for name in os.listdir(table.path)} - set(replaced)
+    assert sorted(tuple(r) for r in spark.read.schema(SCHEMA).parquet(merged).collect()) == before

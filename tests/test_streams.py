@@ -4,10 +4,12 @@ import os
 
 import pytest
 
+from shoplens.sources.schemas import SCHEMAS
+from shoplens.sources.tables import read_stream
 from shoplens.streaming import devices, orders
 
 from .conftest import data_dir, scale_dir
-from .sqlcheck import assert_same_rows
+from .sqlcheck import assert_same_rows, duckdb_rows
 
 CASES = [
     ("active_devices_stream", devices.active_devices_stream, devices.ACTIVE_DEVICES_STREAM_SQL),
@@ -53,7 +55,12 @@ def test_restart_and_redelivery_change_nothing(spark, scratch_dir, kind):
     src = os.path.join(scratch_dir, "src")
     files = split_arrivals(spark, folder, table, src, parts=4, replay_first=True)
     run = os.path.join(scratch_dir, "run")
-    job = devices.run_device_job if kind == "devices" else orders.run_order_job
+
+    def job(spark, src, run, max_files_per_trigger):
+        if kind == "devices":
+            return devices.run_device_job(spark, src, run, max_files_per_trigger=max_files_per_trigger)
+        return orders.run_order_job(read_stream(spark, src, table, max_files_per_trigger), run)
+
     # First two arrivals, one file per micro-batch; stop; then the rest, then nothing new.
     for path, df in files[:2]:
         df.write.parquet(path)
@@ -64,9 +71,11 @@ def test_restart_and_redelivery_change_nothing(spark, scratch_dir, kind):
     tables = job(spark, src, run, max_files_per_trigger=1)
     if kind == "devices":
         assert_same_rows(devices.read_devices(spark, tables), devices.ACTIVE_DEVICES_STREAM_SQL, folder)
-        # Every device-day was emitted at least once; counts were recounted for the touched days.
+        # Every device-day was emitted once, and again only when an earlier start came in.
         per_batch = devices.changed_per_batch(spark, tables)
         assert per_batch.agg({"changed_device_days": "sum"}).first()[0] >= devices.read_devices(spark, tables).count()
+        log = devices.read_device_log(spark, tables)
+        assert log.select("mid", "logDate", "ts", "ingest_time", "uid").distinct().count() == log.count()
         stats = {(r["batch_id"], r["use"]): r["rows"] for r in devices.batch_statistics(spark, tables).collect()}
         assert sum(v for (b, u), v in stats.items() if u == "used") > 0
     else:
@@ -115,6 +124,13 @@ def test_sale_stream_pairs_like_the_load(spark, sf):
     assert live.exceptAll(load).count() == 0 and load.exceptAll(live).count() == 0
 
 
+def _sale_job(spark, src, run):
+    from shoplens.streaming import sales as live_sales
+
+    streams = [read_stream(spark, src, t, 1) for t in ("order_info", "order_detail", "user_info")]
+    return live_sales.run_sale_job(*streams, run)
+
+
 def test_sale_stream_across_batches_and_restart(spark, scratch_dir):
     from shoplens.plans import sales
     from shoplens.streaming import sales as live_sales
@@ -127,10 +143,10 @@ def test_sale_stream_across_batches_and_restart(spark, scratch_dir):
     for path, df in users + orders[:2] + lines[:2]:
         df.write.parquet(path)
     run = os.path.join(scratch_dir, "run")
-    live_sales.run_sale_job(spark, src, run, max_files_per_trigger=1)
+    _sale_job(spark, src, run)
     for path, df in orders[2:] + lines[2:]:
         df.write.parquet(path)
-    tables = live_sales.run_sale_job(spark, src, run, max_files_per_trigger=1)
+    tables = _sale_job(spark, src, run)
     cols = ["order_detail_id", "order_id", "order_status", "create_time", "user_id", "sku_id", "sku_price",
             "sku_name", "dt", "doc_id"]
     live = live_sales.read_sales(spark, tables).select(*cols)
@@ -149,11 +165,85 @@ def test_user_dimension_stream_survives_restart(spark, scratch_dir):
     parts = split_arrivals(spark, folder, "user_info", src, parts=3, replay_first=True)
     tables = live_sales.SaleTables(os.path.join(scratch_dir, "run"))
     parts[0][1].write.parquet(parts[0][0])
-    live_sales.run_user_dimension(spark, src, tables, max_files_per_trigger=1)
+    live_sales.run_user_dimension(read_stream(spark, src, "user_info", 1), tables)
     for path, df in parts[1:]:
         df.write.parquet(path)
-    live_sales.run_user_dimension(spark, src, tables, max_files_per_trigger=1)
+    live_sales.run_user_dimension(read_stream(spark, src, "user_info", 1), tables)
     live = live_sales.read_users(spark, tables)
     batch = latest_users(spark.read.parquet(os.path.join(folder, "user_info.parquet"))).select(*USER_COLUMNS)
     assert live.count() == batch.count()
     assert live.exceptAll(batch).count() == 0 and batch.exceptAll(live).count() == 0
+
+
+# Made-up orders, lines and users, as messages would carry them.
+def _arrival(spark, src, table, name, **fields):
+    import datetime
+
+    schema = SCHEMAS[table]
+    at = datetime.datetime.fromisoformat(fields.pop("at") + "+00:00")
+    row = tuple(at if f.name == "ingest_time" else fields.get(f.name) for f in schema.fields)
+    spark.createDataFrame([row], schema).coalesce(1).write.parquet(os.path.join(src, f"{table}.parquet", f"part={name}"))
+
+
+def test_an_order_that_moves_leaves_its_old_day(spark, scratch_dir):
+    src, run = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "run")
+    order = {"id": "o1", "total_amount": "10.00"}
+    _arrival(spark, src, "order_info", "a", **order, create_time="2024-03-05 10:00:00", at="2024-03-05 10:00:01")
+    orders.run_order_job(read_stream(spark, src, "order_info"), run)
+    _arrival(spark, src, "order_info", "b", **order, create_time="2024-03-06 11:00:00", at="2024-03-06 11:00:01")
+    # Equal arrival times: the text received settles the tie, as in the load, whichever came in first.
+    _arrival(spark, src, "order_info", "c", id="o2", total_amount="9.00", create_time="2024-03-06 11:30:00", at="2024-03-06 12:00:00")
+    tables = orders.run_order_job(read_stream(spark, src, "order_info", 1), run)
+    _arrival(spark, src, "order_info", "d", id="o2", total_amount="10.00", create_time="2024-03-06 11:30:00", at="2024-03-06 12:00:00")
+    tables = orders.run_order_job(read_stream(spark, src, "order_info", 1), run)
+    facts = {(r["id"], r["create_date"], r["total_amount"]) for r in orders.read_facts(spark, tables).collect()}
+    assert facts == {("o1", "2024-03-06", 10.0), ("o2", "2024-03-06", 9.0)}
+    assert [tuple(r) for r in spark.read.schema(orders.HOURLY_SCHEMA).parquet(tables.hourly).collect()] == [
+        ("11", 19.0, 2, "2024-03-06")
+    ]
+
+
+def test_an_order_delivered_again_days_later_pairs_with_nothing_new(spark, scratch_dir):
+    from shoplens.streaming import sales as live_sales
+
+    src, run = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "run")
+    order = {"id": "o1", "user_id": "u1", "total_amount": "10.00", "create_time": "2024-03-05 10:00:00"}
+    _arrival(spark, src, "user_info", "a", id="u1", gender="F", birthday="2000-01-01", at="2024-01-01 00:00:00")
+    _arrival(spark, src, "order_info", "a", **order, at="2024-03-05 10:00:00")
+    _arrival(spark, src, "order_detail", "a", id="l1", order_id="o1", order_price="5.00", at="2024-03-05 10:05:00")
+    _sale_job(spark, src, run)
+    # Three days later the order comes again, next to a line that the first arrival was too early for.
+    _arrival(spark, src, "order_info", "b", **order, at="2024-03-08 10:00:00")
+    _arrival(spark, src, "order_detail", "b", id="l2", order_id="o1", order_price="5.00", at="2024-03-08 10:01:00")
+    tables = _sale_job(spark, src, run)
+    assert [(r["order_detail_id"], r["user_gender"]) for r in live_sales.read_sales(spark, tables).collect()] == [("l1", "F")]
+
+
+def test_new_devices_count_once_across_batches_and_restarts(spark, scratch_dir):
+    src, run = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "run")
+    folder = scale_dir("0.01")
+    files = split_arrivals(spark, folder, "startup_log", src, parts=3, replay_first=True)
+    for path, df in files[:2]:
+        df.write.parquet(path)
+    devices.run_new_device_counts(read_stream(spark, src, "startup_log", 1), run)
+    for path, df in files[2:]:
+        df.write.parquet(path)
+    counts = sorted(devices.run_new_device_counts(read_stream(spark, src, "startup_log", 1), run).collect())
+    assert len(counts) == 4 and all(r["new_device_days"] <= r["used_starts"] for r in counts)
+    # The last batch repeats the first one.
+    assert counts[-1]["used_starts"] == counts[0]["used_starts"] and counts[-1]["new_device_days"] == 0
+    assert sum(r["new_device_days"] for r in counts) == len(duckdb_rows(devices.ACTIVE_DEVICES_STREAM_SQL, folder)[1])
+
+
+def test_a_click_after_a_restart_withdraws_the_alert(spark, scratch_dir):
+    from shoplens.streaming import alerts as live_alerts
+
+    src, run = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "run")
+    event = {"mid": "m1", "ts": 1_709_633_000_000}
+    for i in range(3):
+        _arrival(spark, src, "event_log", f"c{i}", **event, evid="coupon", uid=f"u{i}", at="2024-03-05 10:03:20")
+    tables = live_alerts.run_alert_job(spark, src, run)
+    assert live_alerts.read_alerts(spark, tables).count() > 0
+    _arrival(spark, src, "event_log", "d", **event, evid="clickItem", uid="u0", at="2024-03-05 10:04:00")
+    tables = live_alerts.run_alert_job(spark, src, run)
+    assert live_alerts.read_alerts(spark, tables).count() == 0
