@@ -13,7 +13,7 @@ topic.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,12 +39,12 @@ def text_schema(schema: StructType, keep: tuple[str, ...] = ("ingest_time",)) ->
     return StructType([StructField(f.name, StringType(), True) for f in schema.fields if f.name not in keep])
 
 
-def decode_messages(messages: DataFrame, schema: StructType) -> DataFrame:
+def decode_messages(messages: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """Typed rows from JSON messages; ``reason`` is ``bad_json`` for values that are not JSON objects.
 
     Fields are read as text and cast with ``try_cast`` to the schema's types,
     so a quoted number parses and a malformed one becomes null instead of
-    failing the batch.
+    failing the batch. ``keep`` names message columns to carry along.
     """
     as_text = StructType(text_schema(schema).fields + [StructField(CORRUPT, StringType(), True)])
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
@@ -60,6 +60,7 @@ def decode_messages(messages: DataFrame, schema: StructType) -> DataFrame:
         F.col("ingest_time"),
         F.when(ok, F.lit(None).cast("string")).otherwise(F.lit(BAD_JSON)).alias("reason"),
         F.col("value").alias("raw_value"),
+        *keep,
     )
 
 

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.sources.schemas import SCHEMAS
 from shoplens.sources.tables import read_stream
@@ -247,3 +248,21 @@ def test_a_click_after_a_restart_withdraws_the_alert(spark, scratch_dir):
     _arrival(spark, src, "event_log", "d", **event, evid="clickItem", uid="u0", at="2024-03-05 10:04:00")
     tables = live_alerts.run_alert_job(spark, src, run)
     assert live_alerts.read_alerts(spark, tables).count() == 0
+
+
+@pytest.mark.parametrize("sf", ["0.01", "odd"])
+def test_live_tables_follow_the_change_log(spark, scratch_dir, sf):
+    from shoplens.streaming import changes
+    from shoplens.streaming import sales as live_sales
+
+    folder = _folder(sf)
+    cols = ["order_detail_id", "order_id", "order_status", "create_time", "user_id", "sku_id", "sku_price",
+            "sku_name", "dt", "doc_id"]
+    changes.run_change_job(spark, folder, os.path.join(scratch_dir, "run"))
+    # Nothing new has arrived: a second run leaves the tables as they are.
+    facts, sales = changes.run_change_job(spark, folder, os.path.join(scratch_dir, "run"))
+    live = live_sales.read_sales(spark, sales)
+    assert live.count() > 0
+    assert_same_rows(live.select(*cols), f"SELECT {', '.join(cols)} FROM ({changes.LIVE_SALE_DETAILS_SQL})", folder)
+    ids = live.select("order_id").distinct()
+    assert orders.read_facts(spark, facts).join(ids, F.col("id") == ids.order_id).count() == ids.count()
