@@ -156,8 +156,12 @@ def sale_detail_rows(enriched: DataFrame) -> DataFrame:
     )
 
 
-def sale_details(orders: DataFrame, lines: DataFrame, users: DataFrame) -> DataFrame:
-    pairs = pair_lines(first_orders(orders), first_lines(lines))
+def sale_details(orders: DataFrame, lines: DataFrame, users: DataFrame, day: str | None = None) -> DataFrame:
+    """Sale details with the profiles known at the time; with ``day``, only those of orders created then."""
+    chosen = first_orders(orders)
+    if day is not None:
+        chosen = chosen.where(F.col("create_date") == day)
+    pairs = pair_lines(chosen, first_lines(lines))
     later = F.greatest(F.col("order_ingest_time"), F.col("line_ingest_time"))
     return sale_detail_rows(users_as_of(pairs, users, later))
 

@@ -113,15 +113,18 @@ def sale_hits(details: DataFrame, day: str, keyword: str) -> DataFrame:
     return scored.where(F.col("matched") & (F.col("dt") == day)).drop("matched")
 
 
-def _sale_hits(spark: SparkSession, root: str, day: str = SALE_DAY, keyword: str = SALE_KEYWORD) -> DataFrame:
+def _sale_hits(
+    spark: SparkSession, root: str, scored: bool = False, day: str = SALE_DAY, keyword: str = SALE_KEYWORD
+) -> DataFrame:
+    """Hits of ``day``. Only scores depend on the other days, so without ``scored`` just the day is built."""
     orders, lines, users = (read_table(spark, root, t) for t in ("order_info", "order_detail", "user_info"))
     # Built once: the scoring statistics and the hits both read the sale details.
-    details = materialize(sales.sale_details(orders, lines, users))
+    details = materialize(sales.sale_details(orders, lines, users, None if scored else day))
     return sale_hits(details, day, keyword)
 
 
 def sale_search_hits(spark: SparkSession, root: str, offset: int = 0, size: int = SALE_PAGE_SIZE) -> DataFrame:
-    page = top_page(_sale_hits(spark, root), [F.desc("score"), F.asc("order_detail_id")], offset, size)
+    page = top_page(_sale_hits(spark, root, scored=True), [F.desc("score"), F.asc("order_detail_id")], offset, size)
     return page.select(
         "order_detail_id", "order_id", "sku_name", "sku_price", "user_id", "user_gender", "user_age", "score"
     )
