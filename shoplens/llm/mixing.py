@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..sources.storage import materialize
 from ..sources.tables import table_path
 from .numbering import number_rows
 
@@ -90,7 +91,8 @@ def mix_sources(
         size.alias("size"),
         F.xxhash64(F.lit(seed), key).alias("pick"),
     )
-    targets = source_targets(rows, weights, share, most).withColumnRenamed("source", "name")
+    # Stored first, so that Spark knows how small it is and need not shuffle the rows to join it.
+    targets = materialize(source_targets(rows, weights, share, most).withColumnRenamed("source", "name"))
     rated = rows.join(targets, F.col("source").eqNullSafe(F.col("name"))).drop("name")
     numbered = number_rows(rated, "source_no", [F.desc("size"), F.col("pick")], "before")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)

@@ -23,11 +23,12 @@ def number_rows(rows: DataFrame, group: str, order: list[Column], into: str) ->
     dealt = materialize(dealt.withColumn("_task", F.spark_partition_id()).withColumn("_at", F.monotonically_increasing_id()))
     pieces = dealt.groupBy(group, "_task").agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first"))
     earlier = Window.partitionBy(group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = pieces.select(
+    # Stored first, so that Spark knows how small it is and need not shuffle the rows again to join it.
+    shifts = materialize(pieces.select(
         F.col(group).alias("_group"),
         F.col("_task").alias("_piece"),
         (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"),
-    )
+    ))
     same = F.col(group).eqNullSafe(F.col("_group")) & (F.col("_task") == F.col("_piece"))
     return dealt.join(shifts, same).withColumn(into, F.col("_at") + F.col("_shift")).drop(
         "_group", "_piece", "_shift", "_task", "_at"
