@@ -93,21 +93,22 @@ def swap_terms(text: str, terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS) -
 
 
 def _features(terms: tuple[tuple[str, ...], ...]):
-    """Each text's features, and which of them a swap of its identity terms removes and adds."""
+    """An Arrow function over (label, text): each text's features, and which a swap of its identity terms removes and adds."""
 
-    def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            columns: list[list[np.ndarray]] = [[], [], []]
-            for first in range(0, len(whole), 500):
-                texts = whole.slice(first, 500)
-                swapped = pa.array([swap_terms(t.as_py() or "", terms) for t in texts], pa.string())
-                for before, after in zip(_distinct(texts), _distinct(swapped)):
+            for first in range(0, len(whole), 250):  # small parts: a text has several features per word
+                part = whole.slice(first, 250)
+                swapped = pa.array([swap_terms(t.as_py(), terms) for t in part["text"]], pa.string())
+                columns: list[list[np.ndarray]] = [[], [], []]
+                for before, after in zip(_distinct(part["text"]), _distinct(swapped)):
                     columns[0].append(before.view(np.int64))
                     columns[1].append(np.setdiff1d(before, after, assume_unique=True).view(np.int64))
                     columns[2].append(np.setdiff1d(after, before, assume_unique=True).view(np.int64))
-            yield pa.StructArray.from_arrays([pa.array(c, pa.list_(pa.int64())) for c in columns], ["has", "loses", "gains"])
+                lists = [pa.array(c, pa.list_(pa.int64())) for c in columns]
+                yield pa.RecordBatch.from_arrays([part["label"], *lists], ["label", "has", "loses", "gains"])
 
-    return F.arrow_udf(features, "struct<has:array<bigint>,loses:array<bigint>,gains:array<bigint>>").asNondeterministic()
+    return features
 
 
 def fit_weights(
@@ -173,7 +174,8 @@ def train(
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
     rows = rows.where("text is not null and label in (0, 1)")
-    rows = materialize(rows.select("label", _features(terms)("text").alias("of")).select("label", "of.*"))
+    features = "label int, has array<bigint>, loses array<bigint>, gains array<bigint>"
+    rows = materialize(rows.select("label", "text").mapInArrow(_features(terms), features))
     n, toxic = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
     if not 0 < toxic < n:
         return Model(np.zeros(0, np.uint64), np.zeros(0), 10.0 if n and toxic == n else -10.0)
