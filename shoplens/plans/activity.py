@@ -24,7 +24,7 @@ from ..operators.ranking import first_per_key
 from ..operators.series import compare_days
 from ..sources import decode
 from ..sources.sinks import KeyedTable, append_quarantine
-from ..sources.storage import new_run_dir
+from ..sources.storage import materialize, new_run_dir
 from ..sources.tables import read_table
 from .inputs import usable_starts
 
@@ -75,9 +75,17 @@ def count_new_devices(starts: DataFrame) -> DataFrame:
     )
 
 
-def first_seen_per_device(starts: DataFrame) -> DataFrame:
-    """Per device: first ts, its day and hour, the day of the last start, and active days."""
-    per_day = starts.groupBy("mid", "logDate").agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
+def device_day_spans(starts: DataFrame) -> DataFrame:
+    """(mid, logDate, lo, hi): the lowest and highest ts of each device-day."""
+    return starts.groupBy("mid", "logDate").agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
+
+
+def first_seen_per_device(spans: DataFrame) -> DataFrame:
+    """Per device: first ts, its day and hour, the day of the last start, and active days.
+
+    A device-day may have several spans, from starts that arrived apart.
+    """
+    per_day = spans.groupBy("mid", "logDate").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
     per_mid = per_day.groupBy("mid").agg(
         F.min("lo").alias("first_ts"), F.max("hi").alias("last_ts"), F.count(F.lit(1)).alias("active_days")
     )
@@ -91,18 +99,22 @@ def first_seen_per_device(starts: DataFrame) -> DataFrame:
     )
 
 
+def first_start_times(starts: DataFrame) -> DataFrame:
+    """Per device-day: hour, ts and arrival of its first start."""
+    firsts = starts.groupBy("mid", "logDate").agg(F.min(F.struct("ts", "ingest_time")).alias("w"))
+    return firsts.select(
+        "mid", "logDate", epoch_ms_hour(F.col("w.ts")).alias("logHour"), F.col("w.ts").alias("ts"),
+        F.col("w.ingest_time").alias("ingest_time"),
+    )
+
+
 def new_device_days_after(starts: DataFrame, seen: DataFrame) -> DataFrame:
     """Device-days among ``starts`` that are not in ``seen`` (mid, logDate), with their first start.
 
     The starts are reduced to one row per key first, so the anti join shuffles
     device-days, not raw starts.
     """
-    firsts = starts.groupBy("mid", "logDate").agg(F.min(F.struct("ts", "ingest_time")).alias("w"))
-    fresh = firsts.join(seen.select("mid", "logDate"), ["mid", "logDate"], "left_anti")
-    return fresh.select(
-        "mid", "logDate", epoch_ms_hour(F.col("w.ts")).alias("logHour"), F.col("w.ts").alias("ts"),
-        F.col("w.ingest_time").alias("ingest_time"),
-    )
+    return first_start_times(starts).join(seen.select("mid", "logDate"), ["mid", "logDate"], "left_anti")
 
 
 def device_days_by_arrival_minute(starts: DataFrame) -> DataFrame:
@@ -233,8 +245,20 @@ def new_devices_by_day(spark: SparkSession, root: str) -> DataFrame:
     return count_new_devices(usable_starts(spark, root))
 
 
+def update_first_seen(starts: DataFrame, path: str) -> DataFrame:
+    """Add ``starts`` to the first-seen state at ``path`` and return each device's first appearance.
+
+    The state is a log of device-day spans that merge when read: a device
+    keeps its lowest ts whatever the order of updates, and adding the same
+    starts again changes nothing.
+    """
+    spans = device_day_spans(starts)
+    spans.write.mode("append").parquet(path)
+    return first_seen_per_device(starts.sparkSession.read.schema(spans.schema).parquet(path))
+
+
 def device_first_seen(spark: SparkSession, root: str) -> DataFrame:
-    return first_seen_per_device(usable_starts(spark, root))
+    return update_first_seen(usable_starts(spark, root), f"{new_run_dir(spark, 'first_seen')}/device_days")
 
 
 INCREMENTAL_CUTOFF = "2024-03-07 00:00:00"
@@ -243,14 +267,22 @@ INCREMENTAL_CUTOFF = "2024-03-07 00:00:00"
 def incremental_dau_update(spark: SparkSession, root: str, cutoff: str = INCREMENTAL_CUTOFF) -> DataFrame:
     """Device-days first seen among starts arriving at or after ``cutoff`` (UTC).
 
-    The device-days recorded from earlier arrivals are the stored state; the
-    new arrivals are anti-joined against it before anything is written.
+    Earlier arrivals fill a table of device-days; see ``add_new_device_days``.
     """
     starts = usable_starts(spark, root)
     cut = F.lit(datetime.fromisoformat(cutoff).replace(tzinfo=timezone.utc))
-    seen = starts.where(F.col("ingest_time") < cut).select("mid", "logDate").distinct()
-    arriving = starts.where(F.col("ingest_time") >= cut)
-    return new_device_days_after(arriving, seen)
+    earlier = first_start_times(starts.where(F.col("ingest_time") < cut))
+    stored = device_table(f"{new_run_dir(spark, 'dau_update')}/device_days", earlier.schema)
+    stored.write(earlier)
+    return add_new_device_days(starts.where(F.col("ingest_time") >= cut), stored)
+
+
+def add_new_device_days(starts: DataFrame, stored: KeyedTable) -> DataFrame:
+    """Write the device-days of ``starts`` that ``stored`` lacks to it, and return them."""
+    # Settled before the write, after which the table lacks none of them.
+    fresh = materialize(new_device_days_after(starts, stored.read(starts.sparkSession)))
+    stored.write(fresh)
+    return fresh
 
 
 def newly_active_per_arrival_minute(spark: SparkSession, root: str) -> DataFrame:

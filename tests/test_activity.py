@@ -64,6 +64,24 @@ def test_backfill_makes_live_table_equal_the_load(spark, scratch_dir):
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
 
 
+def test_first_seen_state_merges_updates_in_any_order(spark, scratch_dir):
+    folder = scale_dir("0.001")
+    starts = activity.usable_starts(spark, folder)
+    path = os.path.join(scratch_dir, "first_seen")
+    for part in ("ts % 3 = 2", "ts % 3 = 0", "ts % 3 = 2", "false", "ts % 3 = 1"):
+        merged = activity.update_first_seen(starts.where(part), path)
+    assert_same_rows(merged, activity.DEVICE_FIRST_SEEN_SQL, folder)
+
+
+def test_known_device_days_are_added_once(spark, scratch_dir):
+    starts = activity.usable_starts(spark, scale_dir("0.001"))
+    stored = activity.device_table(os.path.join(scratch_dir, "device_days"), activity.first_start_times(starts).schema)
+    days = starts.select("mid", "logDate").distinct().count()
+    first = activity.add_new_device_days(starts.where("ts % 2 = 0"), stored).count()
+    assert first + activity.add_new_device_days(starts, stored).count() == days == stored.read(spark).count()
+    assert activity.add_new_device_days(starts, stored).count() == 0
+
+
 @pytest.mark.parametrize("zone", ["Asia/Shanghai", "America/Los_Angeles"])
 def test_days_do_not_depend_on_the_session_zone(spark, zone):
     from shoplens.plans import revenue
