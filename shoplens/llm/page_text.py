@@ -5,7 +5,7 @@ counts on how many pages of a host each hash occurs. An element that recurs
 on many pages of its host is part of the site's template and goes, whatever
 its tags are called. Elements that say what they are (menus, headers,
 footers, sidebars, notices, adverts, forms, comments) go on any page, also
-on hosts with too few pages to count.
+on hosts with too few pages to count, unless they are or hold the article.
 
 A page that marks its article keeps the text of the article alone. Within an
 article nothing is deleted for recurring: sites republish texts and quote the
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ..sources.storage import materialize
 from ..sources.tables import table_path
-from .markup import Page, block_texts, read_page
+from .markup import Element, Page, block_texts, read_page
 from .url_rules import url_host
 
 MIN_PAGES = 3
@@ -33,10 +34,15 @@ MIN_SHARE = 0.2
 _NOT_CONTENT = set(
     "nav header footer aside form button select dialog menu svg canvas object audio video map head".split()
 )
-_NOT_CONTENT_MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|alert|popup|modal|newsletter|subscribe|"
+_NOT_CONTENT_WORDS = (
+    r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|alert|popup|modal|newsletter|subscribe|"
     r"sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|header|masthead|comments?|disqus|repl(?:y|ies)|respond|share|sharing|"
-    r"social|related|recommend\w*|widget|toolbar|pagination|pager|contentinfo|complementary|search|skip)(?:$|[\s_-])"
+    r"social|related|recommend\w*|widget|toolbar|pagination|pager|contentinfo|complementary|search|skip)"
+)
+_PLACES = r"(?:site|page|main|top|bottom|primary|secondary|global|area|list|section|box|bar|links|items?|form|block|text)"
+#: Whole names only: "site-footer" and "cookie-notice" say what an element is, "has-sidebar" and "comments-open" do not.
+_NOT_CONTENT_MARKS = re.compile(
+    rf"(?<!\S)(?:{_PLACES}[_-]+)*{_NOT_CONTENT_WORDS}(?:[_-]+(?:{_NOT_CONTENT_WORDS}|{_PLACES}))*(?!\S)"
 )
 BLOCKS = "array<struct<text:string,inside:array<bigint>>>"
 
@@ -45,15 +51,22 @@ def _is_main(name: str, marks: str) -> bool:
     return name in ("article", "main") or "main" in marks.split() or "articlebody" in marks
 
 
+def _articles(page: Page) -> list[Element]:
+    """The elements marked as article that hold at least half as much text as the largest; a reader's comment is none."""
+    size = [0, *accumulate(len(piece.strip()) for piece in page.pieces)]
+    marked = [(size[e.last] - size[e.first], e) for e in page.elements if _is_main(e.name, e.marks)]
+    largest = max((n for n, _ in marked), default=0)
+    return [e for n, e in marked if n and 2 * n >= largest]
+
+
 def _parse(source: str) -> tuple[str | None, list[dict], list[int]]:
     """The article's text if the page marks one, else its blocks; and the hashes of all elements outside articles."""
     page: Page = read_page(source)
     keep, main = [True] * len(page.pieces), [False] * len(page.pieces)
+    articles = _articles(page)
     for e in page.elements:
-        unwanted = e.name in _NOT_CONTENT or (
-            e.marks and e.name not in ("html", "body", "main") and _NOT_CONTENT_MARKS.search(e.marks)
-        )
-        if unwanted:
+        unwanted = e.name in _NOT_CONTENT or (e.marks and e.name not in ("html", "body") and _NOT_CONTENT_MARKS.search(e.marks))
+        if unwanted and not any(e.first <= a.first and a.last <= e.last for a in articles):
             keep[e.first : e.last] = [False] * (e.last - e.first)
         elif _is_main(e.name, e.marks):
             main[e.first : e.last] = [True] * (e.last - e.first)

@@ -52,6 +52,16 @@ def test_parts_that_recur_on_a_host_go(spark):
     assert found == {i: f"Story {i}\n{i} ends" for i in range(5)} | {9: "Follow our channel\nStory 9\n9 ends"}
 
 
+def test_class_names_do_not_delete_the_article(spark):
+    sources = [
+        '<div class="layout has-sidebar"><p>Story</p><div class="sidebar">Links</div></div>',
+        '<div class="widget"><article class="post comments-open comments"><p>Story</p></article></div>',
+        '<form><main class="search"><p>Story</p><div class="cookie-notice">Cookies</div></main></form>',
+    ]
+    pages = spark.createDataFrame([(i, f"http://{i}.net/", s) for i, s in enumerate(sources)], "page_id int, url string, html string")
+    assert {r.page_id: r.text for r in main_text(pages).collect()} == {0: "Story", 1: "Story", 2: "Story"}
+
+
 def _response(number, body, headers="Content-Type: text/html", kind="response"):
     """A made-up archived response."""
     message = f"HTTP/1.1 200 OK\r\n{headers}\r\n\r\n".encode() + body
