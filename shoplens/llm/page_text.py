@@ -30,6 +30,7 @@ from .url_rules import url_host
 
 MIN_PAGES = 3
 MIN_SHARE = 0.2
+MANY_PAGES = 1_000
 
 _NOT_CONTENT = set(
     "nav header footer aside form button select dialog menu svg canvas object audio video map head".split()
@@ -93,6 +94,17 @@ def _read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.StructArray.from_arrays(columns, names=["article", "blocks", "elements"])
 
 
+def _template(parsed: DataFrame, pages: DataFrame, min_pages: int, min_share: float, many_pages: int) -> DataFrame:
+    """The elements around each page's blocks that recur on its host: (``number``, ``template``)."""
+    sizes = parsed.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    counts = parsed.select("host", F.explode("read.elements").alias("element")).groupBy("host", "element").count()
+    enough = F.least(min_share * F.col("pages"), F.lit(many_pages))
+    recurring = counts.where(F.col("count") >= min_pages).join(sizes, "host").where(F.col("count") >= enough)
+    around = pages.select("number", "host", F.explode(F.array_distinct(F.flatten("blocks.inside"))).alias("element"))
+    found = around.join(recurring.select("host", "element"), ["host", "element"])
+    return found.groupBy("number").agg(F.collect_list("element").alias("template"))
+
+
 def main_text(
     pages: DataFrame,
     url: str = "url",
@@ -100,31 +112,25 @@ def main_text(
     into: str = "text",
     min_pages: int = MIN_PAGES,
     min_share: float = MIN_SHARE,
+    many_pages: int = MANY_PAGES,
 ) -> DataFrame:
     """``pages`` with ``into``, the page's main text, in place of ``source``.
 
     Blocks are in page order, one per line. An element outside the article is
     template if it occurs on ``min_pages`` pages of its host or more, and on
-    ``min_share`` of them or more; so a host has at most 1 / ``min_share``
-    times as many template elements as a page has elements. A page counts
-    once for each element. Null, empty and text-less pages have an empty
+    ``min_share`` of them or on ``many_pages``: a notice of one section of a
+    large host is template too. A page counts once for each element. Null, empty and text-less pages have an empty
     text. Pages without a URL count as one host. Other columns stay.
     """
     read = F.arrow_udf(_read, f"struct<article:string,blocks:{BLOCKS},elements:array<bigint>>").asNondeterministic()
     others = [pages[c] for c in pages.columns if c not in (source, into)]
     parsed = materialize(
         pages.select(F.struct(*others).alias("row"), url_host(pages[url]).alias("host"), read(pages[source]).alias("read"))
+        .withColumn("number", F.monotonically_increasing_id())
     )
     marked = parsed.where(F.col("read.article").isNotNull()).select("row.*", F.col("read.article").alias(into))
-    unmarked = parsed.where(F.col("read.article").isNull()).select("row", "host", "read.blocks")
-    wanted = unmarked.where(F.size("blocks") > 0).select("host").distinct()
-    of_hosts = parsed.select("host", "read.elements").join(wanted, "host", "left_semi")
-    sizes = of_hosts.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    counts = of_hosts.select("host", F.explode("elements").alias("element")).groupBy("host", "element").count()
-    recurring = counts.join(sizes, "host").where((F.col("count") >= min_pages) & (F.col("count") >= min_share * F.col("pages")))
-    template = recurring.groupBy("host").agg(F.collect_list("element").alias("template"))
-    template = template.withColumnRenamed("host", "of")
-    joined = unmarked.join(template, F.col("host") == F.col("of"), "left")
+    unmarked = parsed.where(F.col("read.article").isNull()).select("row", "number", "host", "read.blocks")
+    joined = unmarked.join(_template(parsed, unmarked, min_pages, min_share, many_pages), "number", "left")
     content = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["inside"], "template"), F.lit(False)))
     texts = F.array_join(F.transform(content, lambda b: b["text"]), "\n")
     return marked.unionByName(joined.select("row.*", texts.alias(into)))

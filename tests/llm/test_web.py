@@ -52,6 +52,12 @@ def test_parts_that_recur_on_a_host_go(spark):
     assert found == {i: f"Story {i}\n{i} ends" for i in range(5)} | {9: "Follow our channel\nStory 9\n9 ends"}
 
 
+def test_a_notice_on_many_pages_of_a_large_host_goes(spark):
+    rows = [(i, f"http://a.net/{i}", f"<p>Story {i}</p>" + "<div>Section notice</div>" * (i < 6)) for i in range(60)]
+    found = main_text(spark.createDataFrame(rows, "page_id int, url string, html string"), many_pages=5).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Story {i}" for i in range(60)}
+
+
 def test_class_names_do_not_delete_the_article(spark):
     sources = [
         '<div class="layout has-sidebar"><p>Story</p><div class="sidebar">Links</div></div>',
