@@ -1,22 +1,23 @@
 """Main text of web pages, without the parts a site repeats on its pages.
 
-Every element outside the article is hashed with all it contains, and Spark
-counts on how many pages of a host each hash occurs. An element that recurs
-on many pages of its host is part of the site's template and goes, whatever
-its tags are called. Elements that say what they are (menus, headers,
-footers, sidebars, notices, adverts, forms, comments) go on any page, also
-on hosts with too few pages to count, unless they are or hold the article.
-
-A page that marks its article keeps the text of the article alone. Within an
-article nothing is deleted for recurring: sites republish texts and quote the
-same passages, and those are content.
+Every element is hashed with all it contains, and Spark counts on how many
+pages of a host each hash occurs. An element that recurs on many pages of its
+host is part of the site's template and goes, whatever its tags are called
+and wherever it stands, inside the article too. Elements that say what they
+are (menus, headers, footers, sidebars, notices, adverts, forms, comments) go
+on any page, also on hosts with too few pages to count, unless they are or
+hold the article.
+
+A page that marks its article keeps text from there alone. If next to nothing
+of the article were left, the site has published the same article on several
+pages, and it stays whole.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 import xxhash
@@ -31,6 +32,7 @@ from .url_rules import url_host
 MIN_PAGES = 3
 MIN_SHARE = 0.2
 MANY_PAGES = 1_000
+MIN_REST = 0.1
 
 _NOT_CONTENT = set(
     "nav header footer aside form button select dialog menu svg canvas object audio video map head".split()
@@ -60,8 +62,8 @@ def _articles(page: Page) -> list[Element]:
     return [e for n, e in marked if n and 2 * n >= largest]
 
 
-def _parse(source: str) -> tuple[str | None, list[dict], list[int]]:
-    """The article's text if the page marks one, else its blocks; and the hashes of all elements outside articles."""
+def _parse(source: str) -> tuple[bool, list[dict], list[int]]:
+    """Whether the page marks its article; the article's blocks, or else the page's; and the hashes of all elements."""
     page: Page = read_page(source)
     keep, main = [True] * len(page.pieces), [False] * len(page.pieces)
     articles = _articles(page)
@@ -72,35 +74,39 @@ def _parse(source: str) -> tuple[str | None, list[dict], list[int]]:
         elif _is_main(e.name, e.marks):
             main[e.first : e.last] = [True] * (e.last - e.first)
     article = any(k and m and p.strip() for k, m, p in zip(keep, main, page.pieces))
-    outside = [
+    if article:
+        keep = [k and m for k, m in zip(keep, main)]
+    edges = [True, *(a != b for a, b in pairwise(page.blocks)), True]
+    hashed = [
         (e, xxhash.xxh64_intdigest(f"{e.name} {e.marks}\0{' '.join(''.join(page.pieces[e.first : e.last]).split())}") - (1 << 63))
         for e in page.elements
-        if e.last > e.first and e.name not in ("html", "body") and not any(main[e.first : e.last])
+        if e.last > e.first
+        and e.name not in ("html", "body")
+        and edges[e.first]
+        and edges[e.last]  # a link or a bold word within a block says nothing about the block
+        and not any(e.first <= a.first and a.last <= e.last for a in articles)
     ]
-    hashes = sorted({h for _, h in outside})
-    if article:
-        return "\n".join(t for _, t in block_texts(page, [k and m for k, m in zip(keep, main)])), [], hashes
     blocks = [
-        {"text": text, "inside": [h for e, h in outside if e.first <= i < e.last]} for i, text in block_texts(page, keep)
+        {"text": text, "inside": [h for e, h in hashed if e.first <= i < e.last]} for i, text in block_texts(page, keep)
     ]
-    return None, blocks, hashes
+    return article, blocks, sorted({h for _, h in hashed})
 
 
 def _read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    kinds = [pa.string(), pa.list_(pa.struct([("text", pa.string()), ("inside", pa.list_(pa.int64()))])), pa.list_(pa.int64())]
+    kinds = [pa.bool_(), pa.list_(pa.struct([("text", pa.string()), ("inside", pa.list_(pa.int64()))])), pa.list_(pa.int64())]
     for sources in batches:
         parsed = [_parse(source.as_py() or "") for source in sources]
         columns = [pa.array([p[i] for p in parsed], kind) for i, kind in enumerate(kinds)]
         yield pa.StructArray.from_arrays(columns, names=["article", "blocks", "elements"])
 
 
-def _template(parsed: DataFrame, pages: DataFrame, min_pages: int, min_share: float, many_pages: int) -> DataFrame:
+def _template(parsed: DataFrame, min_pages: int, min_share: float, many_pages: int) -> DataFrame:
     """The elements around each page's blocks that recur on its host: (``number``, ``template``)."""
     sizes = parsed.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     counts = parsed.select("host", F.explode("read.elements").alias("element")).groupBy("host", "element").count()
     enough = F.least(min_share * F.col("pages"), F.lit(many_pages))
     recurring = counts.where(F.col("count") >= min_pages).join(sizes, "host").where(F.col("count") >= enough)
-    around = pages.select("number", "host", F.explode(F.array_distinct(F.flatten("blocks.inside"))).alias("element"))
+    around = parsed.select("number", "host", F.explode(F.array_distinct(F.flatten("read.blocks.inside"))).alias("element"))
     found = around.join(recurring.select("host", "element"), ["host", "element"])
     return found.groupBy("number").agg(F.collect_list("element").alias("template"))
 
@@ -116,24 +122,23 @@ def main_text(
 ) -> DataFrame:
     """``pages`` with ``into``, the page's main text, in place of ``source``.
 
-    Blocks are in page order, one per line. An element outside the article is
-    template if it occurs on ``min_pages`` pages of its host or more, and on
+    Blocks are in page order, one per line. An element is template
+    if it occurs on ``min_pages`` pages of its host or more, and on
     ``min_share`` of them or on ``many_pages``: a notice of one section of a
     large host is template too. A page counts once for each element. Null, empty and text-less pages have an empty
     text. Pages without a URL count as one host. Other columns stay.
     """
-    read = F.arrow_udf(_read, f"struct<article:string,blocks:{BLOCKS},elements:array<bigint>>").asNondeterministic()
+    read = F.arrow_udf(_read, f"struct<article:boolean,blocks:{BLOCKS},elements:array<bigint>>").asNondeterministic()
     others = [pages[c] for c in pages.columns if c not in (source, into)]
     parsed = materialize(
         pages.select(F.struct(*others).alias("row"), url_host(pages[url]).alias("host"), read(pages[source]).alias("read"))
         .withColumn("number", F.monotonically_increasing_id())
     )
-    marked = parsed.where(F.col("read.article").isNotNull()).select("row.*", F.col("read.article").alias(into))
-    unmarked = parsed.where(F.col("read.article").isNull()).select("row", "number", "host", "read.blocks")
-    joined = unmarked.join(_template(parsed, unmarked, min_pages, min_share, many_pages), "number", "left")
-    content = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["inside"], "template"), F.lit(False)))
-    texts = F.array_join(F.transform(content, lambda b: b["text"]), "\n")
-    return marked.unionByName(joined.select("row.*", texts.alias(into)))
+    joined = parsed.join(_template(parsed, min_pages, min_share, many_pages), "number", "left")
+    content = F.filter("read.blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["inside"], "template"), F.lit(False)))
+    whole, rest = (F.array_join(F.transform(b, lambda x: x["text"]), "\n") for b in (F.col("read.blocks"), content))
+    republished = F.col("read.article") & (F.length(rest) < MIN_REST * F.length(whole))
+    return joined.select("row.*", F.when(republished, whole).otherwise(rest).alias(into))
 
 
 def page_main_texts(spark: SparkSession, root: str) -> DataFrame:

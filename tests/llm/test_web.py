@@ -58,6 +58,14 @@ def test_a_notice_on_many_pages_of_a_large_host_goes(spark):
     assert {r.page_id: r.text for r in found} == {i: f"Story {i}" for i in range(60)}
 
 
+def test_recurring_parts_of_marked_articles_go_but_republished_articles_stay(spark):
+    body = "<main><div class='x1'><p>Read our guide</p></div><article><p><b>Note</b> on story {0}</p><p>{0} ends</p><p>Follow us</p></article></main>"
+    same = "<main><p>The same long story on every page</p></main>"
+    rows = [(i, f"http://a.net/{i}", body.format(i)) for i in range(5)] + [(i, f"http://b.net/{i}", same) for i in range(5, 9)]
+    found = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert found == {i: f"Note on story {i}\n{i} ends" for i in range(5)} | {i: "The same long story on every page" for i in range(5, 9)}
+
+
 def test_class_names_do_not_delete_the_article(spark):
     sources = [
         '<div class="layout has-sidebar"><p>Story</p><div class="sidebar">Links</div></div>',
