@@ -5,6 +5,9 @@ signature of its five-word runs, in 14 bands of 4 values: a pair at
 similarity 0.8 is missed about once in 1,600. Paragraphs that share a band
 are compared exactly, linked ones form clusters, and every cluster keeps its
 first paragraph by (document, place).
+
+Passages that repeat word for word within longer lines, or across several
+lines, are found apart from that (see ``repeated_passages``).
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..sources.storage import materialize
 from ..sources.tables import table_path
+from .repeated_passages import repeated_passages, without_parts
 from .similar_texts import SHINGLE, THRESHOLD, similar_classes
 from .words import mix, shingles, words_of
 
@@ -55,12 +59,14 @@ def repeated_paragraphs(
     threshold: float = THRESHOLD,
     shingle: int = SHINGLE,
 ) -> DataFrame:
-    """Paragraphs of ``min_words`` words or more that belong to a cluster of at least two.
+    """Paragraphs and passages of ``min_words`` words or more that belong to a cluster of at least two.
 
     One row per such paragraph: ``id`` of its document, ``place`` of the line
     (from 0), ``n_words``, the cluster's first paragraph (``first_id``,
     ``first_place``), ``cluster_size`` and ``removed``: false for the first
-    one alone. Equal paragraphs, also within one document, are one cluster.
+    one alone. ``start`` is null for a whole line; for a passage that repeats
+    within a line or across lines it is the passage's first word in the text
+    (from 0), and ``place`` the line it begins on. Equal paragraphs, also within one document, are one cluster.
     Null and empty texts have no paragraphs. Documents that share an id, or
     have none, are told apart by nothing but their text.
     """
@@ -86,20 +92,40 @@ def repeated_paragraphs(
     # Stored first, so that Spark can split the rows of a very large cluster when it joins them.
     repeated = found.join(materialize(clusters.where("cluster_size > 1")), "root")
     is_first = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("place") == F.col("first.place")) & (F.col("key") == F.col("first.key"))
-    return repeated.select(
+    whole = repeated.select(
         "id", "place", "n_words", F.col("first.id").alias("first_id"), F.col("first.place").alias("first_place"),
-        "cluster_size", (~is_first).alias("removed"),
+        "cluster_size", (~is_first).alias("removed"), F.lit(None).cast("int").alias("start"),
     )
+    whole = materialize(whole)
+    passages = repeated_passages(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), min_words)
+    known = whole.select(F.col("id").alias("of"), F.col("place").alias("line"), F.col("removed").alias("gone"))
+    reported = F.col("id").eqNullSafe(F.col("of")) & (F.col("place") == F.col("line")) & (F.col("removed") == F.col("gone"))
+    passages = passages.join(known, reported & (F.col("place") == F.col("last_place")), "left_anti")
+    return whole.unionByName(passages.drop("last_place"))
+
+
+def _cut(parts):
+    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for rows in batches:
+            texts = []
+            for row in rows.to_pylist():
+                passages = [(p["start"], p["n_words"]) for p in row["passages"] or []]
+                known = row["text"] is not None and row["lines"] is not None
+                texts.append(without_parts(row["text"], row["lines"], passages) if known else row["text"])
+            yield pa.array(texts, pa.string())
+
+    return F.arrow_udf(cut, "string")(parts)
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", **settings) -> DataFrame:
-    """``docs`` with the removed paragraphs cut out of ``text``; every document and column stays."""
+    """``docs`` with the removed paragraphs and passages cut out of ``text``; every document and column stays."""
     removed = repeated_paragraphs(docs, key, text, **settings).where("removed")
-    places = removed.groupBy(F.col("id").alias("cut_id")).agg(F.collect_set("place").alias("cut"))
+    lines = F.collect_set(F.when(F.col("start").isNull(), F.col("place"))).alias("lines")
+    passages = F.collect_set(F.when(F.col("start").isNotNull(), F.struct("start", "n_words"))).alias("passages")
+    places = removed.groupBy(F.col("id").alias("cut_id")).agg(lines, passages)
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col(key).alias("id"), F.col(text).alias("text"))
     joined = rows.join(places, F.col("id").eqNullSafe(F.col("cut_id")), "left")
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("cut", i))
-    rest = F.when(F.col("cut").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    rest = F.when(F.col("lines").isNull(), F.col("text")).otherwise(_cut(F.struct("text", "lines", "passages")))
     return joined.select(F.col("row").withField(f"`{text}`", rest).alias("row")).select("row.*")
 
 

@@ -84,3 +84,15 @@ def test_repeated_paragraphs_are_found_and_cut(spark):
     assert found == {(1, 1): (1, 1, 4, False), (2, 0): (1, 1, 4, True), (3, 0): (1, 1, 4, True), (3, 1): (1, 1, 4, True)}
     cut = {r.doc_id: r.text for r in without_repeats(docs).collect()}
     assert cut == {1: rows[0][1], 2: "end", 3: "", 4: "intro one", 5: None, 6: ""}
+
+
+def test_passages_within_and_across_lines_are_found_and_cut(spark):
+    words = [f"p{i}" for i in range(50)]
+    passage, lines = " ".join(words), "\n".join(" ".join(words[i : i + 10]) for i in range(0, 50, 10))
+    other = [" ".join(f"{c}{i}" for i in range(80)) for c in "abcd"]
+    rows = [(1, f"{other[0]} {passage} {other[1]}"), (2, f"{other[2]}\n{lines}\nend"), (3, f"{other[3]} {passage}. Last"), (4, " ".join(words[:49]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r.id, r.place, r.start, r.n_words, r.first_id, r.cluster_size, r.removed) for r in repeated_paragraphs(docs).collect()}
+    assert found == {(1, 0, 80, 50, 1, 3, False), (2, 1, 80, 50, 1, 3, True), (3, 0, 80, 50, 1, 3, True)}
+    cut = {r.doc_id: r.text for r in without_repeats(docs).collect()}
+    assert cut == {1: rows[0][1], 2: f"{other[2]}\nend", 3: f"{other[3]} Last", 4: rows[3][1]}
