@@ -130,8 +130,9 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     in_order = Window.partitionBy(F.lit(0)).orderBy("doc_id", "is_last")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     following = F.coalesce(F.lead("doc_id").over(in_order), F.first("doc_id").over(whole))
-    pairs = borders.select("doc_id", "is_last", following.alias("next_id")).where("is_last").select("doc_id", "next_id")
+    pairs = borders.select("doc_id", "is_last", following.alias("next_id")).where("is_last").select(F.col("doc_id").alias("last_id"), "next_id")
     lasts, firsts = borders.where("is_last").select("doc_id", "text"), borders.where("not is_last")
-    firsts = firsts.select(F.col("doc_id").alias("next_id"), F.col("text").alias("following"))
-    joined = lasts.join(pairs, "doc_id").join(firsts, "next_id").select("doc_id", "text", "following")
+    firsts = firsts.select(F.col("doc_id").alias("first_id"), F.col("text").alias("following"))
+    joined = lasts.join(pairs, F.col("doc_id").eqNullSafe(F.col("last_id")))
+    joined = joined.join(firsts, F.col("next_id").eqNullSafe(F.col("first_id"))).select("doc_id", "text", "following")
     return found.where(F.col("is_last").isNull()).drop("text", "is_last").unionByName(joined.mapInArrow(_at_borders, RESULT))

@@ -78,3 +78,10 @@ def test_digest_of_equal_and_unrelated_texts():
     assert likeness(digest(a), digest(a)) == 1 and likeness(digest(a), digest(b)) < 0.3
     assert likeness(digest(a), digest(a[:2_700] + b[:300])) > 0.6
     assert digest(b"") == digest(b"")
+
+
+def test_a_document_without_id_costs_no_other_its_fingerprint(spark, tmp_path):
+    rows = [(None, "text without an id"), (1, "first text"), (2, "second text")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = document_fingerprints(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in found} == {None, 1, 2} and len(found) == 3
