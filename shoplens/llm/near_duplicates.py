@@ -112,13 +112,14 @@ def _bands(bands: int, rows: int, shingle: int):
 def near_duplicate_classes(
     docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = THRESHOLD, shingle: int = SHINGLE
 ) -> DataFrame:
-    """Class of every document that has words: (``id``, ``text_key``, ``class_id``, ``class_size``).
+    """Class of every document that has words: (``id``, ``text_key``, ``root``, ``class_id``, ``class_size``).
 
     Equal texts share a class, and so do texts linked by chains of pairs whose
     runs of ``shingle`` words have a Jaccard similarity of ``threshold`` or
     more. ``class_id`` is the smallest id in the class (null only if all its
     ids are null). Null, empty and wordless texts are left out: they resemble
-    nothing. ``text_key`` is a 64-bit hash of the text.
+    nothing. ``text_key`` is a 64-bit hash of the text. ``root`` tells classes
+    apart also where unlike texts share an id.
     """
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("key"))
     rows = rows.where(F.col("text").rlike(HAS_WORDS))
@@ -135,7 +136,7 @@ def near_duplicate_classes(
     found = materialize(found.withColumn("root", F.coalesce("root", "key")))
     # Stored first, so that Spark can split the rows of a very large class when it joins them.
     classes = materialize(found.groupBy("root").agg(F.min("id").alias("class_id"), F.count(F.lit(1)).alias("class_size")))
-    return found.join(classes, "root").select("id", F.col("key").alias("text_key"), "class_id", "class_size")
+    return found.join(classes, "root").select("id", F.col("key").alias("text_key"), "root", "class_id", "class_size")
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
@@ -146,7 +147,7 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", t
     """
     classes = near_duplicate_classes(docs, key, text, threshold)
     best = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_key")).alias("best")
-    kept = classes.groupBy("class_id", F.when(F.col("class_id").isNull(), F.col("text_key")).alias("unnamed")).agg(best)
+    kept = classes.groupBy("root").agg(best)
     kept = kept.select(F.col("best.id").alias("kept_id"), F.col("best.text_key").alias("kept_key"))
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col(key).alias("id"), F.col(text).alias("text"))
     wordy = F.coalesce(F.col("text").rlike(HAS_WORDS), F.lit(False))

@@ -66,6 +66,11 @@ def test_one_of_each_class_stays_with_all_columns(spark):
     assert keep_one_of_each(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_unlike_texts_with_one_id_both_stay(spark):
+    rows = [(1, "one text about ships and the sea"), (1, "another story told of distant mountains")]
+    assert sorted(tuple(r) for r in keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()) == sorted(rows)
+
+
 def test_signatures_estimate_weighted_jaccard():
     elements = np.arange(1, 41, dtype=np.uint64) * np.uint64(0x1234567)
     a, b = np.linspace(0.5, 3, 40), np.linspace(3, 0.2, 40)
