@@ -38,7 +38,7 @@ from ..sources.tables import table_path
 from .words import ByteSums, _power_tables, mix, slices
 
 LENGTH, HEAD = 200, 80
-CROWD = 2_000
+CROWD = 50_000
 FREQUENT_KEYS = 1_000
 PIECE_BYTES = 1 << 19
 CUT_ROWS = 4_000
@@ -292,12 +292,12 @@ def find_repeats(
     repeat in another text or further on in the same one, overlapping included.
     Ranges are maximal and in order. Null, empty and shorter texts have none.
     All rows, repeated ones included, and all other columns stay; one named like
-    ``into`` is replaced. ``head`` sets how many bytes anchors share at least,
-    and ``crowd`` the size from which a group is counted window by window.
+    ``into`` is replaced. ``head`` sets how many bytes anchors share at least, and
+    ``crowd`` the size from which a group is counted window by window.
     """
     reach = Reach(length, head)
-    keyed = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"), F.struct(*docs.columns).alias("doc")))
-    texts = keyed.select("row", "text")
+    keyed = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")))
+    texts = keyed.select("row", F.col("doc")[text].alias("text"))
     anchors = materialize(texts.mapInArrow(_sampler(reach), "row long, at long, head long, around long"))
     looks = materialize(anchors.groupBy("head", "around").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "at")).alias("one")))
     # Anchors that look the same on both sides: all they see repeats.
