@@ -43,6 +43,7 @@ FREQUENT_KEYS = 1_000
 PIECE_BYTES = 1 << 19
 CUT_ROWS = 4_000
 _VALUE = np.random.default_rng(2).integers(1, 1 << 63, 256, dtype=np.uint64)
+CUT = "row long, at long, head long, alone boolean, before long, after long, bytes binary"
 RANGES = ArrayType(StructType([StructField("start", LongType()), StructField("end", LongType())]))
 
 
@@ -134,7 +135,7 @@ def _matching(rows: DataFrame, facts: DataFrame, keys: list[str]) -> DataFrame:
     return rows.join(frequent, keys).unionByName(others)
 
 
-def _cutter(reach: Reach):
+def _cutter(reach: Reach, text: str):
     """Cut out the surroundings of each wanted anchor: ``back`` bytes before it and ``length`` from it on."""
     span = np.arange(-reach.back, reach.length)
 
@@ -144,16 +145,16 @@ def _cutter(reach: Reach):
             bounds = np.concatenate([[0], np.cumsum(wanted.value_lengths().to_numpy())])
             anchors = pa.RecordBatch.from_struct_array(wanted.flatten())
             rows = np.repeat(batch.column("row").to_numpy(), np.diff(bounds))
-            for first, data, offsets in slices(batch.column("text"), PIECE_BYTES):
+            for first, data, offsets in slices(batch.column("doc").field(text), PIECE_BYTES):
                 last = first + len(offsets) - 1
                 for low in range(bounds[first], bounds[last], CUT_ROWS):
                     part = anchors.slice(low, min(CUT_ROWS, bounds[last] - low))
-                    text = np.searchsorted(bounds, np.arange(low, low + part.num_rows), "right") - 1 - first
+                    owner = np.searchsorted(bounds, np.arange(low, low + part.num_rows), "right") - 1 - first
                     at = part.column("at").to_numpy()
                     before = np.minimum(at, reach.back)
-                    after = np.minimum(np.diff(offsets)[text] - at, reach.length)
+                    after = np.minimum(np.diff(offsets)[owner] - at, reach.length)
                     inside = (span >= -before[:, None]) & (span < after[:, None])
-                    places = np.where(inside, (offsets[text] + at)[:, None] + span, 0)
+                    places = np.where(inside, (offsets[owner] + at)[:, None] + span, 0)
                     bytes_ = np.where(inside, data[places], 0).astype(np.uint8)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(rows[low : low + part.num_rows]), *part.columns, pa.array(before), pa.array(after),
@@ -299,26 +300,31 @@ def find_repeats(
     keyed = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")))
     texts = keyed.select("row", F.col("doc")[text].alias("text"))
     anchors = materialize(texts.mapInArrow(_sampler(reach), "row long, at long, head long, around long"))
-    looks = materialize(anchors.groupBy("head", "around").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "at")).alias("one")))
+    rows = F.count(F.lit(1)).alias("n")
+    groups = materialize(anchors.groupBy("head").agg(rows).where("n > 1"))
+    grouped = materialize(_matching(anchors, groups, ["head"]).drop("n"))
+    looks = materialize(grouped.groupBy("head", "around").agg(rows, F.min("row").alias("row"), F.min_by("at", "row").alias("at")))
     # Anchors that look the same on both sides: all they see repeats.
-    twins = _matching(anchors, looks.where("n > 1").select("head", "around", "n"), ["head", "around"])
+    twins = _matching(grouped, looks.where("n > 1").select("head", "around", "n"), ["head", "around"])
     found = twins.select("row", F.greatest(F.col("at") - reach.back, F.lit(0)).alias("start"), (F.col("at") + length).alias("end"))
     # Groups that hold different looks: one anchor of each is compared.
-    heads = materialize(looks.groupBy("head").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
-    mixed = _matching(looks.select("head", "one", (F.col("n") == 1).alias("alone")), heads, ["head"])
-    wanted = mixed.groupBy("one.row").agg(
-        F.collect_list(F.struct("one.at", "head", "alone", (F.col("n") > crowd).alias("crowded"))).alias("wanted")
-    )
-    cut = "row long, at long, head long, alone boolean, crowded boolean, before long, after long, bytes binary"
-    seen = materialize(texts.join(wanted, "row").mapInArrow(_cutter(reach), cut))
+    mixed_groups = materialize(looks.groupBy("head").agg(rows).where("n > 1"))
+    mixed = materialize(_matching(looks.select("head", "row", "at", (F.col("n") == 1).alias("alone")), mixed_groups, ["head"]))
+
+    def cut_out(anchors: DataFrame) -> DataFrame:
+        wanted = anchors.groupBy("row").agg(F.collect_list(F.struct("at", "head", "alone")).alias("wanted"))
+        # Whole documents, so that Spark shuffles them once for this join and the last.
+        return keyed.join(wanted, "row").mapInArrow(_cutter(reach, text), CUT)
+
+    crowded = F.col("n") > crowd
     suffix = F.substring("bytes", reach.back + 1, length)
-    queue = seen.where("not crowded").repartition("head").sortWithinPartitions("head", suffix, "after")
-    induced = queue.mapInArrow(_inducer(reach), "row long, start long, end long")
-    ranges = found.unionByName(induced).unionByName(_counted_windows(seen.where("crowded"), reach))
-    by_row = ranges.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-    joined = keyed.select("row", "doc").join(by_row, "row", "left")
+    queue = cut_out(mixed.where(~crowded)).repartition("head").sortWithinPartitions("head", suffix, "after")
+    found = found.unionByName(queue.mapInArrow(_inducer(reach), "row long, start long, end long"))
+    if not mixed_groups.where(crowded).isEmpty():
+        found = found.unionByName(_counted_windows(cut_out(mixed.where(crowded)), reach))
+    ranges = found.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     size = F.coalesce(F.octet_length(F.col("doc")[text]), F.lit(0))
-    return joined.withColumn("merged", _merged("ranges", size)).select(
+    return keyed.join(ranges, "row", "left").withColumn("merged", _merged("ranges", size)).select(
         *[F.col("doc")[c].alias(c) for c in docs.columns if c != into], F.col("merged").alias(into)
     )
 
