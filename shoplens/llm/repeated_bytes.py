@@ -6,7 +6,7 @@ fit in memory are ordered by induced sorting:
 
 1. Sample suffixes at anchors, places that the text itself decides: every
    string of ``length`` bytes holds one, and equal strings hold it at the same
-   offset. About one place in sixty is an anchor.
+   offset. About one place in eighty is an anchor.
 2. Anchors go to groups by their first bytes. One alone in its group cannot
    start a repeat and is dropped, as are all but one of the anchors that look
    the same on both sides.
@@ -37,7 +37,7 @@ from ..sources.storage import materialize
 from ..sources.tables import table_path
 from .words import ByteSums, _power_tables, mix, slices
 
-LENGTH, HEAD = 200, 80
+LENGTH, HEAD = 200, 40
 CROWD = 50_000
 FREQUENT_KEYS = 1_000
 PIECE_BYTES = 1 << 19
