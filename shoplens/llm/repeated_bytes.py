@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from ..sources.storage import materialize
+from ..sources.storage import materialize, new_run_dir, remove_own_folder
 from ..sources.tables import table_path
 from .words import ByteSums, _power_tables, mix, slices
 
@@ -43,6 +43,7 @@ FREQUENT_KEYS = 1_000
 PIECE_BYTES = 1 << 19
 CUT_ROWS = 4_000
 _VALUE = np.random.default_rng(2).integers(1, 1 << 63, 256, dtype=np.uint64)
+ANCHOR = "row long, at long, head long, around long"
 CUT = "row long, at long, head long, alone boolean, before long, after long, bytes binary"
 RANGES = ArrayType(StructType([StructField("start", LongType()), StructField("end", LongType())]))
 
@@ -135,6 +136,11 @@ def _matching(rows: DataFrame, facts: DataFrame, keys: list[str]) -> DataFrame:
     return rows.join(frequent, keys).unionByName(others)
 
 
+def _free_shuffles(spark: SparkSession) -> None:
+    """Have the shuffle files of finished jobs deleted: Spark does so once the driver's JVM has collected their owners."""
+    spark.sparkContext._jvm.System.gc()
+
+
 def _cutter(reach: Reach, text: str):
     """Cut out the surroundings of each wanted anchor: ``back`` bytes before it and ``length`` from it on."""
     span = np.arange(-reach.back, reach.length)
@@ -299,10 +305,14 @@ def find_repeats(
     reach = Reach(length, head)
     keyed = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")))
     texts = keyed.select("row", F.col("doc")[text].alias("text"))
-    anchors = materialize(texts.mapInArrow(_sampler(reach), "row long, at long, head long, around long"))
+    spark, all_anchors = docs.sparkSession, new_run_dir(docs.sparkSession, "anchors")
+    texts.mapInArrow(_sampler(reach), ANCHOR).write.parquet(all_anchors)
+    anchors = spark.read.schema(ANCHOR).parquet(all_anchors)
     rows = F.count(F.lit(1)).alias("n")
     groups = materialize(anchors.groupBy("head").agg(rows).where("n > 1"))
     grouped = materialize(_matching(anchors, groups, ["head"]).drop("n"))
+    remove_own_folder(spark, all_anchors)
+    _free_shuffles(spark)
     looks = materialize(grouped.groupBy("head", "around").agg(rows, F.min("row").alias("row"), F.min_by("at", "row").alias("at")))
     # Anchors that look the same on both sides: all they see repeats.
     twins = _matching(grouped, looks.where("n > 1").select("head", "around", "n"), ["head", "around"])
@@ -310,6 +320,7 @@ def find_repeats(
     # Groups that hold different looks: one anchor of each is compared.
     mixed_groups = materialize(looks.groupBy("head").agg(rows).where("n > 1"))
     mixed = materialize(_matching(looks.select("head", "row", "at", (F.col("n") == 1).alias("alone")), mixed_groups, ["head"]))
+    _free_shuffles(spark)
 
     def cut_out(anchors: DataFrame) -> DataFrame:
         wanted = anchors.groupBy("row").agg(F.collect_list(F.struct("at", "head", "alone")).alias("wanted"))
