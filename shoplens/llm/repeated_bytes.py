@@ -40,8 +40,8 @@ from .words import ByteSums, _power_tables, mix, slices
 LENGTH, HEAD = 200, 40
 CROWD = 50_000
 FREQUENT_KEYS = 1_000
-PIECE_BYTES = 1 << 19
-CUT_ROWS = 4_000
+PIECE_BYTES = 1 << 17
+CUT_ROWS = 1_000
 _VALUE = np.random.default_rng(2).integers(1, 1 << 63, 256, dtype=np.uint64)
 ANCHOR = "row long, at long, head long, around long"
 CUT = "row long, at long, head long, alone boolean, before long, after long, bytes binary"
