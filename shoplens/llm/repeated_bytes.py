@@ -316,7 +316,8 @@ def find_repeats(
     looks = materialize(grouped.groupBy("head", "around").agg(rows, F.min("row").alias("row"), F.min_by("at", "row").alias("at")))
     # Anchors that look the same on both sides: all they see repeats.
     twins = _matching(grouped, looks.where("n > 1").select("head", "around", "n"), ["head", "around"])
-    found = twins.select("row", F.greatest(F.col("at") - reach.back, F.lit(0)).alias("start"), (F.col("at") + length).alias("end"))
+    start = F.greatest(F.col("at") - reach.back, F.lit(0))
+    found = materialize(twins.select("row", start.alias("start"), (F.col("at") + length).alias("end")))
     # Groups that hold different looks: one anchor of each is compared.
     mixed_groups = materialize(looks.groupBy("head").agg(rows).where("n > 1"))
     mixed = materialize(_matching(looks.select("head", "row", "at", (F.col("n") == 1).alias("alone")), mixed_groups, ["head"]))
