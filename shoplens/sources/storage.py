@@ -71,17 +71,6 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` write below the shared root; returns the folder in use."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    folder = f"{shared_root(spark)}/shoplens/lineage"
-    sc.setCheckpointDir(folder)
-    return folder
-
-
 def materialize(df):
     """Compute ``df`` once into a table in the shared folder and read it back, cutting its lineage.
 

@@ -6,32 +6,38 @@ adds its valid rows to the order fact table, both under its batch id, so a
 batch that runs again replaces its own rows. A batch costs what it holds,
 however long the history. The latest arrival per id wins when the table is
 read, as in the batch load, so an order that moves to another day leaves its
-old one. Hourly revenue is computed from the facts when the input is
-exhausted, or at the dashboard's own pace with ``refresh_hourly``.
+old one.
+
+Hourly revenue is current after every batch: an order's newer version takes
+the old one's amount out of its hour and adds its own (see ``totals``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..functions.parsing import MONEY
 from ..plans import revenue
 from ..plans.inputs import as_facts, valid_orders
-from ..plans.revenue import order_table, revenue_per_hour
+from ..plans.revenue import order_table
 from ..sources import decode
-from ..sources.sinks import write_partitioned
+from ..sources.schemas import SCHEMAS
 from ..sources.storage import new_run_dir
 from ..sources.tables import read_stream
-from .runner import catches_up, run_batches
+from .runner import run_batches
+from .totals import Totals, signed_changes, sort_text
 
-HOURLY_SCHEMA = "create_hour string, revenue double, orders bigint, create_date string"
+HOURLY_SCHEMA = f"create_date string, create_hour string, money {MONEY}, orders bigint"
 
 
 class OrderTables:
     def __init__(self, spark: SparkSession, run_dir: str):
         self.facts = order_table(spark, f"{run_dir}/order_facts")
-        self.hourly = f"{run_dir}/revenue_by_hour"
+        self.hourly = Totals(f"{run_dir}/revenue_by_hour", HOURLY_SCHEMA, ["create_date", "create_hour"], "orders")
         self.quarantine = f"{run_dir}/quarantine"
         self.checkpoint = f"{run_dir}/_checkpoint"
+        self.hourly_checkpoint = f"{run_dir}/_checkpoint_hourly"
 
 
 def apply_orders(tables: OrderTables, batch: DataFrame, batch_id: int) -> None:
@@ -44,17 +50,32 @@ def apply_orders(tables: OrderTables, batch: DataFrame, batch_id: int) -> None:
         batch.unpersist()
 
 
-def refresh_hourly(spark: SparkSession, tables: OrderTables) -> None:
-    """Replace the hourly revenue table with the revenue of the facts as they stand."""
-    write_partitioned(revenue_per_hour(read_facts(spark, tables, with_money=True)), tables.hourly, ["create_date"])
+def keep_facts(orders: DataFrame, tables: OrderTables, trigger: dict | None = None):
+    """Add a stream of ``orders`` to the fact table."""
+    return run_batches(orders, lambda df, batch_id: apply_orders(tables, df, batch_id), tables.checkpoint, trigger)
+
+
+def order_changes(orders: DataFrame) -> DataFrame:
+    """Signed changes to hourly revenue from a stream of ``orders``."""
+    others = [F.col(c) for c in SCHEMAS["order_info"].names if c not in ("id", "ingest_time")]
+    versions = valid_orders(orders).withColumns(
+        {"key": F.col("id"), "version": sort_text(F.col("ingest_time"), others), "live": F.lit(True)}
+    )
+    changes = signed_changes(versions, ["create_date", "create_hour", "total_amount"])
+    money = F.col("total_amount").try_cast(MONEY) * F.col("sign")
+    return changes.select("create_date", "create_hour", money.alias("money"), F.col("sign").alias("orders"))
+
+
+def keep_hourly(orders: DataFrame, tables: OrderTables, trigger: dict | None = None):
+    """Keep hourly revenue current from a stream of ``orders``."""
+    return run_batches(order_changes(orders), tables.hourly.add, tables.hourly_checkpoint, trigger, output_mode="update")
 
 
 def run_order_job(orders: DataFrame, run_dir: str, trigger: dict | None = None) -> OrderTables:
-    """Maintain the order fact table under ``run_dir`` from a stream of ``orders`` (files or decoded messages)."""
+    """Maintain the order facts and hourly revenue under ``run_dir`` from a stream of ``orders`` (files or decoded messages)."""
     tables = OrderTables(orders.sparkSession, run_dir)
-    run_batches(orders, lambda df, batch_id: apply_orders(tables, df, batch_id), tables.checkpoint, trigger)
-    if catches_up(trigger):
-        refresh_hourly(orders.sparkSession, tables)
+    keep_facts(orders, tables, trigger)
+    keep_hourly(orders, tables, trigger)
     return tables
 
 
@@ -62,16 +83,21 @@ def read_facts(spark: SparkSession, tables: OrderTables, with_money: bool = Fals
     return as_facts(tables.facts.read(spark), with_money)
 
 
+def read_hourly(spark: SparkSession, tables: OrderTables) -> DataFrame:
+    revenue_ = F.col("money").cast("double").alias("revenue")
+    return tables.hourly.read(spark).select("create_date", "create_hour", revenue_, "orders")
+
+
 def order_facts_stream(spark: SparkSession, root: str) -> DataFrame:
-    tables = run_order_job(read_stream(spark, root, "order_info"), new_run_dir(spark, "order_facts_stream"))
+    tables = OrderTables(spark, new_run_dir(spark, "order_facts_stream"))
+    keep_facts(read_stream(spark, root, "order_info"), tables)
     return read_facts(spark, tables)
 
 
 def revenue_by_hour_stream(spark: SparkSession, root: str) -> DataFrame:
-    tables = run_order_job(read_stream(spark, root, "order_info"), new_run_dir(spark, "revenue_by_hour_stream"))
-    return spark.read.schema(HOURLY_SCHEMA).parquet(tables.hourly).select(
-        "create_date", "create_hour", "revenue", "orders"
-    )
+    tables = OrderTables(spark, new_run_dir(spark, "revenue_by_hour_stream"))
+    keep_hourly(read_stream(spark, root, "order_info"), tables)
+    return read_hourly(spark, tables)
 
 
 # ---------------------------------------------------------------- the same results in SQL

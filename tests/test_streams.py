@@ -72,6 +72,7 @@ def test_restart_and_redelivery_change_nothing(spark, scratch_dir, kind):
     tables = job(spark, src, run, max_files_per_trigger=1)
     if kind == "devices":
         assert_same_rows(devices.read_devices(spark, tables), devices.ACTIVE_DEVICES_STREAM_SQL, folder)
+        assert_same_rows(tables.hourly.read(spark), devices.DAU_BY_HOUR_STREAM_SQL, folder)
         # Every device-day was emitted once, and again only when an earlier start came in.
         per_batch = devices.changed_per_batch(spark, tables)
         assert per_batch.agg({"changed_device_days": "sum"}).first()[0] >= devices.read_devices(spark, tables).count()
@@ -81,6 +82,7 @@ def test_restart_and_redelivery_change_nothing(spark, scratch_dir, kind):
         assert sum(v for (b, u), v in stats.items() if u == "used") > 0
     else:
         assert_same_rows(orders.read_facts(spark, tables), orders.ORDER_FACTS_STREAM_SQL, folder)
+        assert_same_rows(orders.read_hourly(spark, tables), orders.REVENUE_BY_HOUR_STREAM_SQL, folder)
 
 
 @pytest.mark.parametrize("sf", ["0.01", "odd"])
@@ -199,9 +201,7 @@ def test_an_order_that_moves_leaves_its_old_day(spark, scratch_dir):
     tables = orders.run_order_job(read_stream(spark, src, "order_info", 1), run)
     facts = {(r["id"], r["create_date"], r["total_amount"]) for r in orders.read_facts(spark, tables).collect()}
     assert facts == {("o1", "2024-03-06", 10.0), ("o2", "2024-03-06", 9.0)}
-    assert [tuple(r) for r in spark.read.schema(orders.HOURLY_SCHEMA).parquet(tables.hourly).collect()] == [
-        ("11", 19.0, 2, "2024-03-06")
-    ]
+    assert [tuple(r) for r in orders.read_hourly(spark, tables).collect()] == [("2024-03-06", "11", 19.0, 2)]
 
 
 def test_an_order_delivered_again_days_later_pairs_with_nothing_new(spark, scratch_dir):
@@ -266,3 +266,22 @@ def test_live_tables_follow_the_change_log(spark, scratch_dir, sf):
     assert_same_rows(live.select(*cols), f"SELECT {', '.join(cols)} FROM ({changes.LIVE_SALE_DETAILS_SQL})", folder)
     ids = live.select("order_id").distinct()
     assert orders.read_facts(spark, facts).join(ids, F.col("id") == ids.order_id).count() == ids.count()
+
+
+def test_hourly_counts_follow_a_first_start_that_moves(spark, scratch_dir):
+    src, tables = os.path.join(scratch_dir, "src"), devices.DeviceTables(os.path.join(scratch_dir, "run"))
+    hour = 3_600_000
+    day = 1_709_596_800_000  # 2024-03-05, 00:00 UTC
+    # Per batch: hours of the device's starts, and the only hour it may count in afterwards.
+    for i, (starts, first) in enumerate([([9, 14], "09"), ([11], "09"), ([7, 8], "07"), ([7], "07"), ([0], "00")]):
+        for n, h in enumerate(starts):
+            _arrival(spark, src, "startup_log", f"{i}-{n}", mid="m1", ts=day + h * hour, at="2024-03-05 15:00:00")
+        devices.keep_devices(read_stream(spark, src, "startup_log"), tables)
+        assert [tuple(r) for r in tables.hourly.read(spark).collect()] == [("2024-03-05", first, 1)]
+
+
+def test_an_empty_log_gives_empty_live_tables(spark, scratch_dir):
+    for table in ("startup_log", "order_info"):
+        spark.createDataFrame([], SCHEMAS[table]).coalesce(1).write.parquet(os.path.join(scratch_dir, f"{table}.parquet"))
+    for job in (devices.active_devices_stream, devices.dau_total_stream, devices.dau_by_hour_stream, orders.revenue_by_hour_stream):
+        assert job(spark, scratch_dir).collect() == []
