@@ -21,6 +21,11 @@ def _floor_div(c: Column, unit: int) -> Column:
     return F.round((c - F.pmod(c, F.lit(unit))) / F.lit(unit)).cast("long")
 
 
+def epoch_ms_day_number(ts: Column) -> Column:
+    """Whole UTC days since 1970-01-01; unlike a DATE, it holds the day of any clock."""
+    return _floor_div(ts, MS_PER_DAY)
+
+
 def epoch_ms_day(ts: Column) -> Column:
     """UTC day of an epoch-millisecond value as yyyy-MM-dd text.
 

@@ -8,7 +8,7 @@ expressions; no row leaves the JVM.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,18 @@ K1 = 1.2
 B = 0.75
 
 
+def _statistics(with_tokens: DataFrame, terms: list[str]) -> Column:
+    return with_tokens.agg(
+        F.struct(
+            F.count(F.lit(1)).cast("double").alias("n_docs"),
+            F.avg(F.size("__tokens")).cast("double").alias("avg_len"),
+            F.array(
+                *[F.count(F.when(F.array_contains("__tokens", F.lit(t)), 1)).cast("double") for t in terms]
+            ).alias("doc_freq"),
+        )
+    ).scalar()
+
+
 def score_bm25(
     docs: DataFrame,
     text_col: str,
@@ -26,27 +38,21 @@ def score_bm25(
     k1: float = K1,
     b: float = B,
     extra_terms: tuple[str, ...] = (),
+    statistics: Callable[[list[str]], Column] | None = None,
 ) -> DataFrame:
     """Add ``matched`` (shares a token with the query) and ``score`` (BM25) to every document.
 
     Statistics are taken over all of ``docs``, before any filter the caller
     applies afterwards: the document count, the mean length and the document
     frequency of each query token come from one aggregation pass (a scalar
-    subquery), and a second pass scores the rows.
+    subquery), and a second pass scores the rows. ``statistics`` gives them
+    instead, for the query's tokens, where they are already known.
     """
     spark = docs.sparkSession
     # The query's tokens, by the same tokenizer as the documents (a one-row job).
     terms = spark.range(1).select(F.array_distinct(tokens(F.lit(query), extra_terms))).first()[0]
     with_tokens = docs.withColumn("__tokens", tokens(F.col(text_col), extra_terms))
-    stats = with_tokens.agg(
-        F.struct(
-            F.count(F.lit(1)).cast("double").alias("n_docs"),
-            F.avg(F.size("__tokens")).cast("double").alias("avg_len"),
-            F.array(
-                *[F.count(F.when(F.array_contains("__tokens", F.lit(t)), 1)).cast("double") for t in terms]
-            ).alias("doc_freq"),
-        )
-    ).scalar()
+    stats = statistics(terms) if statistics else _statistics(with_tokens, terms)
     length = F.size("__tokens").cast("double")
     # Subqueries cannot sit inside a lambda: bind the statistics to a column first.
     bound = with_tokens.withColumn("__stats", stats)

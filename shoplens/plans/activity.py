@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
-from ..functions.clock import epoch_ms_day, epoch_ms_hour, truncate_to_minute
+from ..functions.clock import MS_PER_DAY, epoch_ms_day, epoch_ms_day_number, epoch_ms_hour, truncate_to_minute
 from ..operators.ranking import first_per_key
 from ..operators.series import compare_days
 from ..sources import decode
@@ -134,7 +134,8 @@ def hourly_activity(starts: DataFrame) -> DataFrame:
     day comes from a lag over each hour's days, not from a self-join.
     """
     per_hour = starts.dropDuplicates().groupBy("logDate", "logHour").agg(
-        F.count(F.lit(1)).alias("launches"), F.count_distinct("mid").alias("active_devices")
+        F.count(F.lit(1)).alias("launches"), F.count_distinct("mid").alias("active_devices"),
+        F.max(epoch_ms_day_number(F.col("ts"))).alias("day"),
     )
     first_hours = count_dau_by_hour(starts).withColumnRenamed("dau", "first_starts")
     sparse = per_hour.join(first_hours, ["logDate", "logHour"], "full")
@@ -142,11 +143,13 @@ def hourly_activity(starts: DataFrame) -> DataFrame:
     per_day = sparse.groupBy("logDate").agg(
         F.map_from_entries(
             F.collect_list(F.struct("logHour", F.struct("launches", "active_devices", "first_starts")))
-        ).alias("hours")
+        ).alias("hours"),
+        F.max("day").alias("day"),
     )
     hour = F.lpad(F.col("h").cast("string"), 2, "0")
-    dense = per_day.select("logDate", "hours", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("h")).select(
+    dense = per_day.select("logDate", "day", "hours", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("h")).select(
         "logDate",
+        "day",
         hour.alias("logHour"),
         F.coalesce(F.col("hours")[hour]["launches"], F.lit(0)).alias("launches"),
         F.coalesce(F.col("hours")[hour]["active_devices"], F.lit(0)).alias("active_devices"),
@@ -154,9 +157,8 @@ def hourly_activity(starts: DataFrame) -> DataFrame:
     )
     running = Window.partitionBy("logDate").orderBy("logHour").rowsBetween(Window.unboundedPreceding, 0)
     tiles = dense.withColumn("cumulative_dau", F.sum("first_starts").over(running).cast("long"))
-    same_hour = Window.partitionBy("logHour").orderBy("logDate")
-    day = F.col("logDate").cast("date")
-    is_previous_day = F.lag(day).over(same_hour) == F.date_sub(day, 1)
+    same_hour = Window.partitionBy("logHour").orderBy("day")
+    is_previous_day = F.lag("day").over(same_hour) == F.col("day") - 1
     return tiles.select(
         "logDate",
         "logHour",
@@ -176,23 +178,26 @@ def retention_next_day(starts: DataFrame) -> DataFrame:
     mark to the day before; one aggregation by (mid, day) joins the two
     without a self-join.
     """
-    day = F.col("logDate").cast("date")
+    day = epoch_ms_day_number(F.col("ts"))
     marks = starts.select(
         "mid",
         F.explode(
             F.array(
                 F.struct(day.alias("d"), F.lit(1).alias("a"), F.lit(0).alias("n")),
-                F.struct(F.date_sub(day, 1).alias("d"), F.lit(0).alias("a"), F.lit(1).alias("n")),
+                F.struct((day - 1).alias("d"), F.lit(0).alias("a"), F.lit(1).alias("n")),
             )
         ).alias("m"),
     )
     per_device_day = marks.groupBy("mid", F.col("m.d").alias("d")).agg(
         F.max("m.a").alias("a"), F.max("m.n").alias("n")
     )
-    active = per_device_day.where(F.col("a") == 1)
-    return active.groupBy(F.col("d").cast("string").alias("logDate")).agg(
+    per_day = per_device_day.where(F.col("a") == 1).groupBy("d").agg(
         F.count(F.lit(1)).alias("active"), F.sum("n").cast("long").alias("retained")
-    ).select("logDate", "active", "retained", (F.col("retained") / F.col("active")).alias("rate"))
+    )
+    return per_day.select(
+        epoch_ms_day(F.col("d") * MS_PER_DAY).alias("logDate"), "active", "retained",
+        (F.col("retained") / F.col("active")).alias("rate"),
+    )
 
 
 def approx_daily_devices(starts: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -317,45 +322,38 @@ def approx_dau_by_day(spark: SparkSession, root: str) -> DataFrame:
 LIVE_LATENESS_MS = 86_400_000
 
 
-def late_backfill_rows(starts: DataFrame, lateness_ms: int = LIVE_LATENESS_MS) -> DataFrame:
-    """Device-day rows the live table lacks, or holds with a later first start, because starts came too late.
+def live_starts(starts: DataFrame, lateness_ms: int = LIVE_LATENESS_MS) -> DataFrame:
+    """Starts that the live job uses: their ts lies within ``lateness_ms`` of ingest_time, either way."""
+    ingest_ms = F.unix_millis(F.col("ingest_time"))
+    return starts.where(F.col("ts").between(ingest_ms - F.lit(lateness_ms), ingest_ms + F.lit(lateness_ms)))
+
+
+def late_backfill_rows(full: DataFrame, live: DataFrame) -> DataFrame:
+    """Rows of the ``full`` device table that the ``live`` one lacks or holds differently, with ``change``.
 
-    The live table keeps only starts whose ts lies within ``lateness_ms`` of
-    ingest_time. Compared with the full table (all usable starts), a key is
-    an insert when the live table lacks it and an update when its lowest ts
-    there is larger; the values are those of the full table.
+    ``change`` is insert for a device-day that is missing and update for one
+    with another first start, be it only another start of the same time.
     """
-    full = earliest_start_per_device_day(starts)
-    ingest_ms = F.unix_millis(F.col("ingest_time"))
-    used = starts.where(F.col("ts").between(ingest_ms - F.lit(lateness_ms), ingest_ms + F.lit(lateness_ms)))
-    live = device_day_first_ts(used).withColumnRenamed("first_ts", "live_ts")
-    both = full.join(live, ["mid", "logDate"], "left")
-    return both.where(F.col("live_ts").isNull() | (F.col("live_ts") > F.col("ts"))).select(
-        "mid", "logDate", "logHour", "ts", "ingest_time",
-        F.when(F.col("live_ts").isNull(), F.lit("insert")).otherwise(F.lit("update")).alias("change"),
-    )
+    there = live.select("mid", "logDate", F.struct(*live.columns).alias("row"))
+    both = full.join(there, ["mid", "logDate"], "left")
+    same = F.struct(*[F.col(c) for c in live.columns]).eqNullSafe(F.col("row"))
+    change = F.when(F.col("row").isNull(), F.lit("insert")).otherwise(F.lit("update"))
+    return both.where(~same).withColumn("change", change).drop("row")
 
 
 def dau_late_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """Backfill for starts the live job dropped as late: returns the rows and upserts them into the device table.
+    """Backfill for starts the live job dropped as late: upserts the rows into the device table and returns them.
 
-    The live table is the one the streaming job builds (used starts only); it
-    is materialised here from the same rule, the backfill rows are upserted
-    into it by (mid, logDate) keeping the lowest ts, which makes it equal to
-    the full load.
+    The table that the live job builds is made here from the same rule. With
+    the rows written to it, it equals the full load.
     """
     starts = usable_starts(spark, root)
-    ingest_ms = F.unix_millis(F.col("ingest_time"))
-    used = starts.where(
-        F.col("ts").between(ingest_ms - F.lit(LIVE_LATENESS_MS), ingest_ms + F.lit(LIVE_LATENESS_MS))
-    )
-    live = earliest_start_per_device_day(used)
+    live = earliest_start_per_device_day(live_starts(starts))
     table = device_table(f"{new_run_dir(spark, 'dau_backfill')}/active_devices", live.schema)
     table.write(live)
-    rows = late_backfill_rows(starts)
-    full_rows = earliest_start_per_device_day(starts).join(rows.select("mid", "logDate"), ["mid", "logDate"], "left_semi")
-    table.write(full_rows)
-    return rows
+    rows = materialize(late_backfill_rows(earliest_start_per_device_day(starts), table.read(spark)))
+    table.write(rows.drop("change"))
+    return rows.select("mid", "logDate", "logHour", "ts", "ingest_time", "change")
 
 
 # ---------------------------------------------------------------- the same results in SQL
@@ -437,14 +435,10 @@ SELECT strftime(a.d, '%Y-%m-%d') AS logDate, count(*) AS active, count(b.mid) AS
 FROM device_days a LEFT JOIN device_days b ON b.mid = a.mid AND b.d = a.d + INTERVAL 1 DAY
 GROUP BY a.d"""
 
-DAU_LATE_BACKFILL_SQL = f"""WITH {_STARTS},
-ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY mid, logDate ORDER BY ts, ingest_time, uid NULLS FIRST,
-      appid NULLS FIRST, area NULLS FIRST, os NULLS FIRST, ch NULLS FIRST, type NULLS FIRST, vs NULLS FIRST) AS rn
-  FROM starts),
-live AS (SELECT mid, logDate, min(ts) AS live_ts FROM starts
-         WHERE ts BETWEEN epoch_ms(ingest_time) - 86400000 AND epoch_ms(ingest_time) + 86400000 GROUP BY mid, logDate)
-SELECT r.mid, r.logDate, r.logHour, r.ts, r.ingest_time,
-       CASE WHEN l.live_ts IS NULL THEN 'insert' ELSE 'update' END AS change
-FROM ranked r LEFT JOIN live l USING (mid, logDate)
-WHERE r.rn = 1 AND (l.live_ts IS NULL OR l.live_ts > r.ts)"""
+DAU_LATE_BACKFILL_SQL = f"""WITH full_table AS ({ACTIVE_DEVICES_LOAD_SQL}),
+live AS ({ACTIVE_DEVICES_LOAD_SQL.replace("ts IS NOT NULL)", """ts IS NOT NULL
+    AND ts BETWEEN epoch_ms(ingest_time) - 86400000 AND epoch_ms(ingest_time) + 86400000)""")}),
+changed AS (SELECT * FROM full_table EXCEPT SELECT * FROM live)
+SELECT mid, logDate, logHour, ts, ingest_time,
+       CASE WHEN (mid, logDate) IN (SELECT (mid, logDate) FROM live) THEN 'update' ELSE 'insert' END AS change
+FROM changed"""

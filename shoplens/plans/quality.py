@@ -107,7 +107,8 @@ def delay_band(delay_s):
 def arrival_delays(source: str, event_ms, df: DataFrame) -> DataFrame:
     """(source, delay_s): ingest_time minus event time in seconds, null when the event time is unknown."""
     ingest_us = F.unix_micros(F.col("ingest_time"))
-    delay = (ingest_us - event_ms * F.lit(1000)).cast("double") / 1_000_000.0
+    # As decimals: the clock may be off by more than 64 bits of microseconds hold.
+    delay = (ingest_us.cast("decimal(20,0)") - event_ms.cast("decimal(20,0)") * F.lit(1000)).cast("double") / 1_000_000.0
     return df.select(F.lit(source).alias("source"), delay.alias("delay_s"))
 
 

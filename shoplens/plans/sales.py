@@ -25,9 +25,9 @@ from ..sources.sinks import KeyedTable
 from ..sources.storage import materialize, new_run_dir
 from ..sources.tables import read_table
 from .inputs import first_lines, first_orders, latest_users, order_facts, usable_events
+from .profiles import bucketed_users, profile_periods
 
 PAIR_SECONDS = 300
-USER_BUCKETS = 16
 
 SALE_DETAIL_COLUMNS = [
     "order_detail_id", "order_id", "order_status", "create_time", "user_id", "sku_id", "user_gender",
@@ -58,62 +58,25 @@ def pair_lines(orders: DataFrame, lines: DataFrame, seconds: int | None = PAIR_S
     return interval_join(line, o, "order_id", "o_id", "line_ingest_time", "order_ingest_time", seconds, how)
 
 
-# Copies of the user side in the salted lookup joins: a buyer with a large share of all
-# orders is spread over this many tasks.
-USER_SALTS = 16
-
-
-def _salted_users(users: DataFrame, salts: int) -> DataFrame:
-    """Each user row once per salt value (the user side is small next to the pairs)."""
-    return users.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-
-
-def _salt_of(key: Column, salts: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(salts)).cast("int")
-
-
-def users_as_of(pairs: DataFrame, users: DataFrame, at: Column, salts: int = USER_SALTS) -> DataFrame:
+def users_as_of(pairs: DataFrame, users: DataFrame, at: Column) -> DataFrame:
     """Add the user row (``u`` struct) with the pair's user_id and the latest ingest_time not after ``at``.
 
-    The join emits each pair once per earlier version of its user (users have
-    few versions), then one aggregation by line id keeps the latest. The join
-    is salted: pairs take a salt from their line id and user rows are copied
-    once per salt, so a buyer holding a large share of the orders is split
-    over ``salts`` tasks instead of one.
+    Each received profile holds until the next one, so a pair meets one row at
+    most. Where a buyer holds a large share of all orders, Spark splits that
+    partition of the pairs at run time and copies only its users.
     """
-    u = _salted_users(
-        users.where(F.col("id").isNotNull()).select(
-            F.col("id").alias("u_id"),
-            F.struct(*PROFILE).alias("u"),
-        ),
-        salts,
+    known = profile_periods(users).select(
+        F.col("id").alias("u_id"), "until", F.struct("ingest_time", "profile.*").alias("u")
     )
-    keyed = pairs.withColumns({"__at": at, "__pair_salt": _salt_of(F.col("order_detail_id"), salts)})
-    cond = (
-        (F.col("user_id") == F.col("u_id"))
-        & (F.col("__pair_salt") == F.col("__salt"))
-        & (F.col("u.ingest_time") <= F.col("__at"))
-    )
-    joined = keyed.join(u, cond, "left")
-    rest = [c for c in pairs.columns if c != "order_detail_id"]
-    return joined.groupBy("order_detail_id").agg(*[F.first(c).alias(c) for c in rest], F.max("u").alias("u"))
+    held = (F.col("u.ingest_time") <= F.col("__at")) & (F.col("until").isNull() | (F.col("__at") < F.col("until")))
+    joined = pairs.withColumn("__at", at).join(known, (F.col("user_id") == F.col("u_id")) & held, "left")
+    return joined.drop("__at", "u_id", "until")
 
 
-def users_latest(pairs: DataFrame, users: DataFrame, salts: int = USER_SALTS) -> DataFrame:
-    """Add the user dimension row (``u`` struct): the latest received profile of the pair's user_id.
-
-    Salted like ``users_as_of``, so a hot buyer does not land in one task.
-    """
-    dim = _salted_users(
-        latest_users(users).select(
-            F.col("id").alias("u_id"),
-            F.struct(*PROFILE).alias("u"),
-        ),
-        salts,
-    )
-    keyed = pairs.withColumn("__pair_salt", _salt_of(F.col("order_detail_id"), salts))
-    cond = (F.col("user_id") == F.col("u_id")) & (F.col("__pair_salt") == F.col("__salt"))
-    return keyed.join(dim, cond, "left").drop("u_id", "__salt", "__pair_salt")
+def users_latest(pairs: DataFrame, users: DataFrame) -> DataFrame:
+    """Add the user dimension row (``u`` struct): the latest received profile of the pair's user_id."""
+    dim = latest_users(users).select(F.col("id").alias("u_id"), F.struct(*PROFILE).alias("u"))
+    return pairs.join(dim, F.col("user_id") == F.col("u_id"), "left").drop("u_id")
 
 
 def user_fields(u: Column, day: Column) -> dict[str, Column]:
@@ -186,12 +149,6 @@ def line_units(facts: DataFrame, lines: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs over tables
 
 
-def bucketed_users(users: DataFrame) -> DataFrame:
-    """Users with an id and the ``bucket`` of the user dimension that holds them."""
-    bucket = F.pmod(F.xxhash64("id"), F.lit(USER_BUCKETS))
-    return users.where(F.col("id").isNotNull()).withColumn("bucket", bucket)
-
-
 def user_table(path: str) -> KeyedTable:
     """The user dimension: the latest received profile per id."""
     schema = StructType([*SCHEMAS["user_info"].fields, StructField("bucket", LongType())])

@@ -26,6 +26,7 @@ from ..sources.schemas import SCHEMAS
 from ..sources.storage import new_run_dir
 from ..sources.tables import read_stream
 from .runner import run_batches
+from .shop_tables import CURRENT_SHOP_TABLES_SQL, DELETE, row_changes
 from .totals import Totals, signed_changes, sort_text
 
 HOURLY_SCHEMA = f"create_date string, create_hour string, money {MONEY}, orders bigint"
@@ -100,8 +101,74 @@ def revenue_by_hour_stream(spark: SparkSession, root: str) -> DataFrame:
     return read_hourly(spark, tables)
 
 
+STATUS_SCHEMA = f"create_date string, create_hour string, order_status string, money {MONEY}, orders bigint"
+COUNTED = ["create_date", "create_hour", "order_status", "total_amount"]
+
+
+class StatusTables:
+    """Folders of the live revenue by order status: the totals, and entries and orders that count nowhere."""
+
+    def __init__(self, run_dir: str):
+        self.totals = Totals(f"{run_dir}/revenue_by_status", STATUS_SCHEMA, COUNTED[:3], "orders")
+        self.quarantine = f"{run_dir}/quarantine"
+        self.checkpoint = f"{run_dir}/_checkpoint"
+        self.quarantine_checkpoint = f"{run_dir}/_checkpoint_quarantine"
+
+
+def logged_orders(entries: DataFrame) -> DataFrame:
+    """Row images of orders in change-log ``entries``, decoded, with ``reason`` where one cannot be used."""
+    images = row_changes(entries.where(F.col("table_name") == "order_info"))
+    fields = {c: F.get_json_object("value", f"$.{c}") for c in ("create_time", "total_amount", "order_status")}
+    decoded = decode.decode_order_info(images.withColumnsRenamed({"row_id": "id", "reason": "broken"}).withColumns(fields))
+    return decoded.withColumn("reason", F.coalesce("broken", "reason")).drop("broken")
+
+
+def run_status_job(entries: DataFrame, run_dir: str, trigger: dict | None = None) -> StatusTables:
+    """Keep hourly revenue by current order status from a stream of change-log ``entries``.
+
+    An order's latest version in the log counts. A deleted order, or one whose
+    latest version is invalid, counts nowhere.
+    """
+    tables, orders = StatusTables(run_dir), logged_orders(entries)
+    usable = orders.where(F.col("id").isNotNull())
+    place = F.concat(F.lpad(F.col("log_offset").cast("string"), 20, "0"), F.lpad(F.col("row_index").cast("string"), 10, "0"))
+    live = (F.col("op") != DELETE) & F.col("reason").isNull()
+    changes = signed_changes(usable.withColumns({"key": F.col("id"), "version": place, "live": live}), COUNTED)
+    money = F.col("total_amount").try_cast(MONEY) * F.col("sign")
+    changes = changes.select(*COUNTED[:3], money.alias("money"), F.col("sign").alias("orders"))
+    run_batches(changes, tables.totals.add, tables.checkpoint, trigger, output_mode="update")
+    run_batches(
+        orders.where(F.col("reason").isNotNull() & (F.col("op") != DELETE)),
+        lambda df, batch_id: df.write.mode("overwrite").parquet(f"{tables.quarantine}/batch_id={batch_id}"),
+        tables.quarantine_checkpoint,
+        trigger,
+    )
+    return tables
+
+
+def read_status_revenue(spark: SparkSession, tables: StatusTables) -> DataFrame:
+    return tables.totals.read(spark).select(*COUNTED[:3], F.col("money").cast("double").alias("revenue"), "orders")
+
+
+def live_revenue_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly revenue by current order status after the stream of the change log has caught up."""
+    tables = run_status_job(read_stream(spark, root, "shop_changes"), new_run_dir(spark, "live_revenue_by_status"))
+    return read_status_revenue(spark, tables)
+
+
 # ---------------------------------------------------------------- the same results in SQL
 # The live tables equal the batch load and report: every valid order applies, latest arrival wins.
 
 ORDER_FACTS_STREAM_SQL = revenue.ORDER_FACTS_LOAD_SQL
 REVENUE_BY_HOUR_STREAM_SQL = revenue.REVENUE_BY_HOUR_SQL
+
+LIVE_REVENUE_BY_STATUS_SQL = rf"""WITH orders AS (
+  SELECT json_extract_string(value, '$.create_time') AS create_time, json_extract_string(value, '$.total_amount') AS amount,
+         json_extract_string(value, '$.order_status') AS order_status
+  FROM ({CURRENT_SHOP_TABLES_SQL}) WHERE table_name = 'order_info')
+SELECT substr(create_time, 1, 10) AS create_date, substr(create_time, 12, 2) AS create_hour, order_status,
+       CAST(sum(CAST(amount AS DECIMAL(38,2))) AS DOUBLE) AS revenue, count(*) AS orders
+FROM orders
+WHERE regexp_full_match(create_time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+  AND try_strptime(create_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL AND regexp_full_match(amount, '-?[0-9]+(\.[0-9]{{1,2}})?')
+GROUP BY ALL"""

@@ -28,12 +28,12 @@ from pyspark.sql import functions as F
 
 from ..operators.ranking import first_per_key
 from ..plans.inputs import usable_lines, valid_orders
+from ..plans.profiles import bucketed_users
 from ..plans.sales import (
     PAIR_SECONDS,
     PROFILE,
     SALE_DETAIL_COLUMNS,
     USER_COLUMNS,
-    bucketed_users,
     sale_detail_rows,
     sale_table,
     user_table,

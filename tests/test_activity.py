@@ -1,11 +1,13 @@
 """Daily active devices and activity reports against SQL statements of the same results."""
 
 import os
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.plans import activity
+from shoplens.plans import activity, periods, quality
+from shoplens.sources.schemas import SCHEMAS
 
 from .conftest import data_dir, scale_dir
 from .sqlcheck import assert_same_rows
@@ -53,17 +55,51 @@ def test_approx_dau_within_bound(spark):
 def test_backfill_makes_live_table_equal_the_load(spark, scratch_dir):
     folder = scale_dir("0.01")
     starts = activity.usable_starts(spark, folder)
-    used = starts.where("ts BETWEEN unix_millis(ingest_time) - 86400000 AND unix_millis(ingest_time) + 86400000")
-    live = activity.earliest_start_per_device_day(used)
+    live = activity.earliest_start_per_device_day(activity.live_starts(starts))
+    full = activity.earliest_start_per_device_day(starts)
     table = activity.device_table(os.path.join(scratch_dir, "live"), live.schema)
     table.write(live)
-    rows = activity.late_backfill_rows(starts).select("mid", "logDate")
-    full = activity.earliest_start_per_device_day(starts)
-    table.write(full.join(rows, ["mid", "logDate"], "left_semi"))
+    table.write(activity.late_backfill_rows(full, live).drop("change"))
     merged = table.read(spark)
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
 
 
+def _made_up_starts(spark, folder, rows):
+    """A start-up log of made-up rows: device, ts in ms, ingest_time, account."""
+    schema = SCHEMAS["startup_log"]
+    full = [tuple({"mid": m, "ts": t, "ingest_time": i, "uid": u}.get(c) for c in schema.names) for m, t, i, u in rows]
+    spark.createDataFrame(full, schema).write.parquet(os.path.join(folder, "startup_log.parquet"))
+
+
+def test_backfill_replaces_a_start_that_only_wins_the_tie(spark, scratch_dir):
+    ts = 1_709_640_000_000  # 2024-03-05 12:00 UTC
+    soon, days_later, before = (datetime.fromtimestamp(ts / 1000 + s, timezone.utc) for s in (60, 3 * 86_400, -3 * 86_400))
+    # m1: a late arrival ties and loses. m2: it ties and wins. m3: only a late arrival.
+    rows = [("m1", ts, soon, "a"), ("m1", ts, days_later, "b"), ("m2", ts, soon, "a"), ("m2", ts, before, "b"), ("m3", ts, days_later, "a")]
+    _made_up_starts(spark, scratch_dir, rows)
+    found = activity.dau_late_backfill(spark, scratch_dir)
+    assert sorted((r.mid, r.change, r.ingest_time.timestamp()) for r in found.collect()) == [
+        ("m2", "update", before.timestamp()), ("m3", "insert", days_later.timestamp())
+    ]
+
+
+def test_reports_survive_clocks_in_nanoseconds(spark, scratch_dir):
+    ms, now = 1_709_640_000_000, datetime(2024, 3, 5, 12, tzinfo=timezone.utc)
+    far = ms * 1_000_000
+    days = [ms, ms + 86_400_000, far, far + 86_400_000]
+    _made_up_starts(spark, scratch_dir, [("m1", t, now, "a") for t in days])
+    spark.createDataFrame([], SCHEMAS["event_log"]).write.parquet(os.path.join(scratch_dir, "event_log.parquet"))
+    spark.createDataFrame([], SCHEMAS["order_info"]).write.parquet(os.path.join(scratch_dir, "order_info.parquet"))
+    kept = {r.logDate: r.retained for r in activity.next_day_retention(spark, scratch_dir).collect()}
+    assert len(kept) == 4 and sorted(kept.values()) == [0, 0, 1, 1]
+    tiles = activity.activity_trends(spark, scratch_dir).where("launches > 0").collect()
+    assert sorted(r.prev_cumulative_dau for r in tiles) == [0, 0, 1, 1]
+    bands = {r.band: r.rows for r in quality.late_arrival_profile(spark, scratch_dir).collect()}
+    assert bands == {"on_time": 1, "early": 3}
+    counts = {(r.dau, r.wau, r.mau) for r in periods.active_devices_by_period(spark, scratch_dir).collect()}
+    assert counts == {(1, 1, 1)}
+
+
 def test_first_seen_state_merges_updates_in_any_order(spark, scratch_dir):
     folder = scale_dir("0.001")
     starts = activity.usable_starts(spark, folder)

@@ -1,5 +1,6 @@
 """Live jobs: final tables equal the batch definitions, across batch cuts, restarts and re-deliveries."""
 
+import json
 import os
 
 import pytest
@@ -18,6 +19,7 @@ CASES = [
     ("dau_by_hour_stream", devices.dau_by_hour_stream, devices.DAU_BY_HOUR_STREAM_SQL),
     ("order_facts_stream", orders.order_facts_stream, orders.ORDER_FACTS_STREAM_SQL),
     ("revenue_by_hour_stream", orders.revenue_by_hour_stream, orders.REVENUE_BY_HOUR_STREAM_SQL),
+    ("live_revenue_by_status", orders.live_revenue_by_status, orders.LIVE_REVENUE_BY_STATUS_SQL),
 ]
 
 
@@ -183,8 +185,8 @@ def _arrival(spark, src, table, name, **fields):
     import datetime
 
     schema = SCHEMAS[table]
-    at = datetime.datetime.fromisoformat(fields.pop("at") + "+00:00")
-    row = tuple(at if f.name == "ingest_time" else fields.get(f.name) for f in schema.fields)
+    at = datetime.datetime.fromisoformat(fields.pop("at", "2024-03-05 12:00:00") + "+00:00")
+    row = tuple(at if f.name in ("ingest_time", "execute_time") else fields.get(f.name) for f in schema.fields)
     spark.createDataFrame([row], schema).coalesce(1).write.parquet(os.path.join(src, f"{table}.parquet", f"part={name}"))
 
 
@@ -285,3 +287,22 @@ def test_an_empty_log_gives_empty_live_tables(spark, scratch_dir):
         spark.createDataFrame([], SCHEMAS[table]).coalesce(1).write.parquet(os.path.join(scratch_dir, f"{table}.parquet"))
     for job in (devices.active_devices_stream, devices.dau_total_stream, devices.dau_by_hour_stream, orders.revenue_by_hour_stream):
         assert job(spark, scratch_dir).collect() == []
+
+
+def test_revenue_by_status_is_current_after_every_batch(spark, scratch_dir):
+    src, run = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "run")
+
+    def after(offset, event, **order):
+        """Totals once the log has one more made-up entry about order o1."""
+        rows = json.dumps([{"id": "o1", "create_time": "2024-03-05 10:00:00", "total_amount": "10.00"} | order])
+        _arrival(spark, src, "shop_changes", str(offset), log_offset=offset, db_name="shop_db", table_name="order_info",
+                 entry_type="ROWDATA", event_type=event, rows_json=rows)
+        tables = orders.run_status_job(read_stream(spark, src, "shop_changes"), run)
+        return [(r.create_hour, r.order_status, r.revenue, r.orders) for r in orders.read_status_revenue(spark, tables).collect()]
+
+    assert after(5, "INSERT", order_status="1001") == [("10", "1001", 10.0, 1)]
+    assert after(7, "UPDATE", order_status="1002", total_amount="12.50") == [("10", "1002", 12.5, 1)]
+    assert after(6, "UPDATE", order_status="1003") == [("10", "1002", 12.5, 1)]  # comes late: an older version
+    assert after(8, "UPDATE", order_status="1002", total_amount="abc") == []
+    assert after(9, "UPDATE", create_time="2024-03-05 11:00:00") == [("11", None, 10.0, 1)]
+    assert after(12, "DELETE") == []
