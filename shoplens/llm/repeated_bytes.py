@@ -303,9 +303,12 @@ def find_repeats(
     ``crowd`` the size from which a group is counted window by window.
     """
     reach = Reach(length, head)
-    keyed = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")))
+    spark, stored = docs.sparkSession, new_run_dir(docs.sparkSession, "documents")
+    keyed = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc"))
+    keyed.write.option("compression", "zstd").parquet(stored)
+    keyed = spark.read.schema(keyed.schema).parquet(stored)
     texts = keyed.select("row", F.col("doc")[text].alias("text"))
-    spark, all_anchors = docs.sparkSession, new_run_dir(docs.sparkSession, "anchors")
+    all_anchors = new_run_dir(spark, "anchors")
     texts.mapInArrow(_sampler(reach), ANCHOR).write.parquet(all_anchors)
     anchors = spark.read.schema(ANCHOR).parquet(all_anchors)
     rows = F.count(F.lit(1)).alias("n")
