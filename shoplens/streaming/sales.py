@@ -15,8 +15,8 @@ Three kinds of streaming query run side by side:
   dimension and adds the wide rows to the sale-detail table, which shows one
   row per doc_id.
 
-A micro-batch only adds rows, so its work does not grow with the tables it
-writes. Orders and lines are expected in order of arrival, as brokers deliver
+A micro-batch only adds rows to the tables it writes; looking up its users reads
+the whole user dimension. Orders and lines are expected in order of arrival, as brokers deliver
 them. With many ids, keep the state in RocksDB
 (``spark.sql.streaming.stateStore.providerClass``).
 """

@@ -155,11 +155,11 @@ def test_student_search_scores_page_and_buckets(spark, scratch_dir):
 
 
 def test_student_index_replaces_by_id_and_adds_without(spark, scratch_dir):
-    # Made-up index writes: id 1006 written twice, two writes without an id.
-    writes = [("1005", "a", 0), ("1006", "b", 1), ("1007", "c", 2), ("1008", "d", 3), ("1006", "b2", 4),
+    # Made-up index writes: id k2 written twice, two writes without an id.
+    writes = [("k1", "a", 0), ("k2", "b", 1), ("k3", "c", 2), ("k4", "d", 3), ("k2", "b2", 4),
               (None, "e", 5), (None, "f", 6)]
     write_table(spark, scratch_dir, "student", [{"doc_id": d, "stu_id": n, "name": n, "write_seq": w}
                                                 for d, n, w in writes])
     index = {r["write_seq"]: (r["doc_id"], r["name"]) for r in search.load_student_index(spark, scratch_dir).collect()}
-    assert index == {0: ("1005", "a"), 2: ("1007", "c"), 3: ("1008", "d"), 4: ("1006", "b2"),
+    assert index == {0: ("k1", "a"), 2: ("k3", "c"), 3: ("k4", "d"), 4: ("k2", "b2"),
                      5: (None, "e"), 6: (None, "f")}
