@@ -3,8 +3,9 @@
 Each response record gives a ``metadata`` record with what the server said
 (status line and headers) and the digest of the source payload, and, if its
 payload is text, a ``conversion`` record with the plain text. Both name the
-response in ``WARC-Refers-To`` and keep its target, date and payload digest,
-so the derivatives can be stored apart and still be traced and checked.
+response in ``WARC-Refers-To`` and keep its target, date, payload digest and
+headers (as ``WARC-Source-`` fields), so the derivatives can be stored apart and
+still be traced and checked.
 """
 
 from __future__ import annotations
@@ -61,10 +62,13 @@ def _body_text(headers: dict[str, str], body: bytes) -> str | None:
         return None
     if headers.get("transfer-encoding", "").lower() == "chunked":
         body = _unchunked(body)
-    if headers.get("content-encoding", "").lower() in ("gzip", "x-gzip"):
+    encoding = headers.get("content-encoding", "").lower()
+    if encoding in ("gzip", "x-gzip"):
         body = gzip.decompress(body)
-    elif headers.get("content-encoding", "").lower() == "deflate":
+    elif encoding == "deflate":
         body = zlib.decompress(body)
+    elif encoding not in ("", "identity"):
+        raise ValueError(f"unknown encoding {encoding}")
     charset = rest.partition("charset=")[2].split(";")[0].strip(" \"'") or "utf-8"
     try:
         text = body.decode(charset, "replace")
@@ -84,7 +88,9 @@ def _build(kind: str, source: dict[str, str], content_type: str, content: str, h
         "WARC-Block-Digest": sha1(block),
         "Content-Type": content_type,
         "Content-Length": str(len(block)),
+        "WARC-Source-Payload-Digest": digest,
     }
+    fields |= {f"WARC-Source-Header-{name}": " ".join(value.split()) for name, value in headers.items()}
     head = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
     return {
         "record_type": kind, "record_id": fields["WARC-Record-ID"], "refers_to": refers_to,
@@ -131,7 +137,9 @@ def derivative_records(responses: DataFrame, record: str = "record", keep: list[
     writes the same records. ``record`` is the whole WARC record, ready to be
     appended to a file. Null, malformed and cut-off records, and other record
     types, give one row with ``problem`` and no record. A payload that is not
-    text has no conversion; an empty one has an empty conversion.
+    text has no conversion; an empty one has an empty conversion. One in an
+    encoding other than gzip or deflate has none either, and its metadata row
+    says so in ``problem``.
     """
 
     def derived(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
