@@ -2,6 +2,7 @@
 
 import json
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -252,6 +253,25 @@ def test_a_click_after_a_restart_withdraws_the_alert(spark, scratch_dir):
     assert live_alerts.read_alerts(spark, tables).count() == 0
 
 
+def test_windows_of_slots_equal_those_of_single_events(spark):
+    """Made-up events around the borders of slots, buckets and windows, with nulls, repeats and times before 1970."""
+    from shoplens.plans.alerts import coupon_windows
+    from shoplens.streaming.alerts import slot_summaries, windows_of_slots
+
+    rng = random.Random(7)
+    times = [base + rng.choice([-1, 0, 1, 4_999, 5_000]) + 5_000 * rng.randrange(130) for base in (-600_000, 0, 300_000_000) for _ in range(60)]
+    rows = [
+        (rng.choice("ab"), t, rng.choice(["coupon"] * 30 + ["clickItem", "addCart", None]), rng.choice(["u1", "u2", "u3", "u4", None]), rng.choice(["i1", "i2", None]))
+        for t in times
+    ]
+    events = spark.createDataFrame(rows + rows[:20], "mid string, ts bigint, evid string, uid string, itemid string")
+    # Summaries of two batches add up, whichever events each had.
+    halves = [slot_summaries(events.where(F.pmod("ts", F.lit(2)) == i)) for i in (0, 1)]
+    found = windows_of_slots(halves[0].unionByName(halves[1]))
+    expected = sorted(map(tuple, coupon_windows(events).select("mid", "start", "uids", "itemIds").collect()))
+    assert expected and sorted(map(tuple, found.collect())) == expected
+
+
 @pytest.mark.parametrize("sf", ["0.01", "odd"])
 def test_live_tables_follow_the_change_log(spark, scratch_dir, sf):
     from shoplens.streaming import changes
