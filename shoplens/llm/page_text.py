@@ -11,6 +11,10 @@ hold the article.
 A page that marks its article keeps text from there alone. If next to nothing
 of the article were left, the site has published the same article on several
 pages, and it stays whole.
+
+Pages are read twice: once for the hashes to count, once for their text.
+Texts are neither stored in between nor shuffled, unless the recurring
+elements of all hosts are too many to send to every executor.
 """
 
 from __future__ import annotations
@@ -33,6 +37,8 @@ MIN_PAGES = 3
 MIN_SHARE = 0.2
 MANY_PAGES = 1_000
 MIN_REST = 0.1
+#: Recurring elements (8 bytes each) that may be sent to every executor.
+BROADCAST_ELEMENTS = 5_000_000
 
 _NOT_CONTENT = set(
     "nav header footer aside form button select dialog menu svg canvas object audio video map head".split()
@@ -62,6 +68,22 @@ def _articles(page: Page) -> list[Element]:
     return [e for n, e in marked if n and 2 * n >= largest]
 
 
+def _around(places: list[int], hashed: list[tuple[Element, int]]) -> list[list[int]]:
+    """Hashes of the elements around each of the ``places``, which ascend; elements lie within each other or apart."""
+    found, around = [], []
+    ahead = sorted(hashed, key=lambda x: (-x[0].first, x[0].last))
+    for place in places:
+        while ahead and ahead[-1][0].first <= place:
+            element = ahead.pop()
+            while around and around[-1][0].last <= element[0].first:
+                around.pop()
+            around.append(element)
+        while around and around[-1][0].last <= place:
+            around.pop()
+        found.append([h for _, h in around])
+    return found
+
+
 def _parse(source: str) -> tuple[bool, list[dict], list[int]]:
     """Whether the page marks its article; the article's blocks, or else the page's; and the hashes of all elements."""
     page: Page = read_page(source)
@@ -86,29 +108,35 @@ def _parse(source: str) -> tuple[bool, list[dict], list[int]]:
         and edges[e.last]  # a link or a bold word within a block says nothing about the block
         and not any(e.first <= a.first and a.last <= e.last for a in articles)
     ]
-    blocks = [
-        {"text": text, "inside": [h for e, h in hashed if e.first <= i < e.last]} for i, text in block_texts(page, keep)
-    ]
+    texts = block_texts(page, keep)
+    blocks = [{"text": text, "inside": inside} for (_, text), inside in zip(texts, _around([i for i, _ in texts], hashed))]
     return article, blocks, sorted({h for _, h in hashed})
 
 
-def _read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    kinds = [pa.bool_(), pa.list_(pa.struct([("text", pa.string()), ("inside", pa.list_(pa.int64()))])), pa.list_(pa.int64())]
+def _blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for sources in batches:
         parsed = [_parse(source.as_py() or "") for source in sources]
-        columns = [pa.array([p[i] for p in parsed], kind) for i, kind in enumerate(kinds)]
-        yield pa.StructArray.from_arrays(columns, names=["article", "blocks", "elements"])
+        blocks = pa.array([p[1] for p in parsed], pa.list_(pa.struct([("text", pa.string()), ("inside", pa.list_(pa.int64()))])))
+        yield pa.StructArray.from_arrays([pa.array([p[0] for p in parsed], pa.bool_()), blocks], names=["article", "blocks"])
 
 
-def _template(parsed: DataFrame, min_pages: int, min_share: float, many_pages: int) -> DataFrame:
-    """The elements around each page's blocks that recur on its host: (``number``, ``template``)."""
-    sizes = parsed.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    counts = parsed.select("host", F.explode("read.elements").alias("element")).groupBy("host", "element").count()
+def _elements(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for sources in batches:
+        yield pa.array([_parse(source.as_py() or "")[2] for source in sources], pa.list_(pa.int64()))
+
+
+def _templates(pages: DataFrame, min_pages: int, min_share: float, many_pages: int) -> DataFrame:
+    """The elements that recur on each host: (``host``, ``template``), from pages with ``host`` and ``source``.
+
+    A host has few of them: no more than its pages have elements on average, divided by ``min_share``, or one for every
+    ``many_pages`` elements on a large host.
+    """
+    sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    elements = F.arrow_udf(_elements, "array<bigint>").asNondeterministic()
+    counts = pages.select("host", F.explode(elements("source")).alias("element")).groupBy("host", "element").count()
     enough = F.least(min_share * F.col("pages"), F.lit(many_pages))
     recurring = counts.where(F.col("count") >= min_pages).join(sizes, "host").where(F.col("count") >= enough)
-    around = parsed.select("number", "host", F.explode(F.array_distinct(F.flatten("read.blocks.inside"))).alias("element"))
-    found = around.join(recurring.select("host", "element"), ["host", "element"])
-    return found.groupBy("number").agg(F.collect_list("element").alias("template"))
+    return recurring.groupBy("host").agg(F.collect_list("element").alias("template"))
 
 
 def main_text(
@@ -128,14 +156,17 @@ def main_text(
     large host is template too. A page counts once for each element. Null, empty and text-less pages have an empty
     text. Pages without a URL count as one host. Other columns stay.
     """
-    read = F.arrow_udf(_read, f"struct<article:boolean,blocks:{BLOCKS},elements:array<bigint>>").asNondeterministic()
     others = [pages[c] for c in pages.columns if c not in (source, into)]
-    parsed = materialize(
-        pages.select(F.struct(*others).alias("row"), url_host(pages[url]).alias("host"), read(pages[source]).alias("read"))
-        .withColumn("number", F.monotonically_increasing_id())
-    )
-    joined = parsed.join(_template(parsed, min_pages, min_share, many_pages), "number", "left")
-    content = F.filter("read.blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["inside"], "template"), F.lit(False)))
+    hosted = pages.select(F.struct(*others).alias("row"), url_host(pages[url]).alias("host"), pages[source].alias("source"))
+    templates = materialize(_templates(hosted.select("host", "source"), min_pages, min_share, many_pages))
+    if (templates.agg(F.sum(F.size("template"))).first()[0] or 0) <= BROADCAST_ELEMENTS:
+        templates = F.broadcast(templates)
+    read = F.arrow_udf(_blocks, f"struct<article:boolean,blocks:{BLOCKS}>").asNondeterministic()
+    parsed = hosted.join(templates, "host", "left").select("row", "template", read("source").alias("read"))
+    # Few of the host's elements are on the page; only those are looked for around each block.
+    here = F.array_intersect(F.flatten("read.blocks.inside"), F.coalesce("template", F.array().cast("array<bigint>")))
+    joined = parsed.select("row", "read", here.alias("template"))
+    content = F.filter("read.blocks", lambda b: ~F.arrays_overlap(b["inside"], "template"))
     whole, rest = (F.array_join(F.transform(b, lambda x: x["text"]), "\n") for b in (F.col("read.blocks"), content))
     republished = F.col("read.article") & (F.length(rest) < MIN_REST * F.length(whole))
     return joined.select("row.*", F.when(republished, whole).otherwise(rest).alias(into))

@@ -6,7 +6,8 @@ import gzip
 
 from pyspark.sql import functions as F
 
-from shoplens.llm.markup import plain_text
+from shoplens.llm import page_text
+from shoplens.llm.markup import plain_text, read_page
 from shoplens.llm.page_text import main_text
 from shoplens.llm.url_rules import RULES, judge_urls
 from shoplens.llm.warc_derivatives import derivative_records, sha1
@@ -66,6 +67,25 @@ def test_recurring_parts_of_marked_articles_go_but_republished_articles_stay(spa
     assert found == {i: f"Note on story {i}\n{i} ends" for i in range(5)} | {i: "The same long story on every page" for i in range(5, 9)}
 
 
+def test_results_are_the_same_when_templates_are_too_many_to_broadcast(spark, monkeypatch):
+    rows = [(i, f"http://{i % 3}.net/{i}" if i % 4 else None, f"<div><i>Follow us</i></div><p>Story {i}</p>") for i in range(40)]
+    pages = spark.createDataFrame(rows + [(None, None, None)], "page_id int, url string, html string")
+    sent = main_text(pages)
+    monkeypatch.setattr(page_text, "BROADCAST_ELEMENTS", -1)
+    shuffled = main_text(pages)
+    assert sorted(map(str, sent.collect())) == sorted(map(str, shuffled.collect()))
+    assert {r.text for r in sent.collect()} == {f"Story {i}" for i in range(40)} | {""}
+
+
+def test_elements_around_blocks_equal_a_test_of_every_pair():
+    source = "<div>a<p>b<div><ul><li>c<li>d</ul>e</div></div><section></section>f" * 3 + "<div>" * 20 + "g" + "</div>" * 9 + "h"
+    page = read_page(source)
+    hashed = [(e, n) for n, e in enumerate(page.elements) if e.last > e.first]
+    places = range(len(page.pieces))
+    for place, found in zip(places, page_text._around(list(places), hashed)):
+        assert sorted(found) == sorted(n for e, n in hashed if e.first <= place < e.last)
+
+
 def test_class_names_do_not_delete_the_article(spark):
     sources = [
         '<div class="layout has-sidebar"><p>Story</p><div class="sidebar">Links</div></div>',
