@@ -5,7 +5,9 @@ Writes only add files, whatever the table's size: nothing stored is read or
 rewritten, so a write that stops halfway loses nothing, a key may move to
 another partition, and writing a batch twice, or an older version after a
 newer one, changes nothing. The winner is picked when the table is read.
-``compact`` merges the writes so far, to keep reads cheap.
+``compact`` merges the writes so far, to keep reads cheap. Live jobs merge
+their own batches as they go: every ``MERGE_EVERY`` batches become one folder
+named after them, and readers then pass over the single ones.
 """
 
 from __future__ import annotations
@@ -22,6 +24,9 @@ from ..operators.ranking import first_per_key, latest_per_key
 from .storage import partition_values, path_exists
 
 
+MERGE_EVERY = 50
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """Rows of ``schema`` at ``path``, one per ``keys``, in folders by ``partition_by``.
@@ -49,9 +54,37 @@ class KeyedTable:
             .parquet(f"{self.path}/write={name or uuid.uuid4().hex}")
         )
 
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of a micro-batch; if the batch runs again, they replace what it wrote before."""
+        self.merge_batches(rows.sparkSession, batch_id)
+        self.write(rows, f"batch-{batch_id}")
+
+    def merge_batches(self, spark: SparkSession, batch_id: int, every: int = MERGE_EVERY) -> None:
+        """At the start of each ``every``-th micro-batch, merge the ``every`` batches before it into one folder.
+
+        Those are complete by then and never run again. Each row is merged once, whatever the table's size.
+        """
+        if batch_id == 0 or batch_id % every:
+            return
+        merged = f"batches-{batch_id - every}-{batch_id - 1}"
+        folders = [f"{self.path}/write=batch-{i}" for i in range(batch_id - every, batch_id)]
+        folders = [f for f in folders if path_exists(spark, f)]
+        if folders and not path_exists(spark, f"{self.path}/write={merged}/_SUCCESS"):
+            self.write(self._winners(self._stored(spark, folders)), merged)
+
+    def _current(self, spark: SparkSession) -> list[str]:
+        """Folders to read: all writes but the batches that have been merged."""
+        names = partition_values(spark, self.path, "write")
+        merged = set()
+        for name in names:
+            if name.startswith("batches-") and path_exists(spark, f"{self.path}/write={name}/_SUCCESS"):
+                first, last = map(int, name.split("-")[1:])
+                merged |= {f"batch-{i}" for i in range(first, last + 1)}
+        return [f"{self.path}/write={name}" for name in names if name not in merged]
+
     def read(self, spark: SparkSession, wanted: DataFrame | None = None) -> DataFrame:
         """The table; with ``wanted``, only the keys whose columns are found there."""
-        rows = self._stored(spark, [self.path] if path_exists(spark, self.path) else [])
+        rows = self._stored(spark, self._current(spark))
         if wanted is not None:
             rows = rows.join(wanted, wanted.columns, "left_semi")
         return self._winners(rows)

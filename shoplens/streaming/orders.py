@@ -46,7 +46,7 @@ def apply_orders(tables: OrderTables, batch: DataFrame, batch_id: int) -> None:
     try:
         rejects = decode.rejected(decode.decode_order_info(batch))
         rejects.write.mode("overwrite").parquet(f"{tables.quarantine}/batch_id={batch_id}")
-        tables.facts.write(valid_orders(batch), f"batch-{batch_id}")
+        tables.facts.write_batch(valid_orders(batch), batch_id)
     finally:
         batch.unpersist()
 

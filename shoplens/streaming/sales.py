@@ -69,7 +69,7 @@ class SaleTables:
 def run_user_dimension(users: DataFrame, tables: SaleTables, trigger: dict | None = None):
     return run_batches(
         users,
-        lambda df, batch_id: tables.users.write(bucketed_users(df), f"batch-{batch_id}"),
+        lambda df, batch_id: tables.users.write_batch(bucketed_users(df), batch_id),
         tables.user_checkpoint,
         trigger,
     )
@@ -142,7 +142,7 @@ def apply_pairs(spark: SparkSession, tables: SaleTables, pairs: DataFrame, batch
         wanted = pairs.select(F.col("user_id").alias("id")).where(F.col("id").isNotNull()).distinct()
         dim = read_users(spark, tables, wanted).select(F.col("id").alias("u_id"), F.struct(*PROFILE).alias("u"))
         enriched = pairs.join(dim, F.col("user_id") == F.col("u_id"), "left").drop("u_id")
-        tables.sales.write(sale_detail_rows(enriched), f"batch-{batch_id}")
+        tables.sales.write_batch(sale_detail_rows(enriched), batch_id)
     finally:
         pairs.unpersist()
 

@@ -54,7 +54,7 @@ def apply_changes(tables: ShopTables, batch: DataFrame, batch_id: int) -> None:
     try:
         rejects = changes.where(F.col("reason").isNotNull())
         rejects.write.mode("overwrite").parquet(f"{tables.quarantine}/batch_id={batch_id}")
-        tables.changes.write(changes.where(F.col("reason").isNull()), f"batch-{batch_id}")
+        tables.changes.write_batch(changes.where(F.col("reason").isNull()), batch_id)
     finally:
         changes.unpersist()
 

@@ -52,3 +52,23 @@ def test_compaction_replaces_the_writes_before_it(spark, scratch_dir):
     assert len(replaced) == 2 and rows(spark, table) == before
     (merged,) = {os.path.join(table.path, name) for name in os.listdir(table.path)} - set(replaced)
     assert sorted(tuple(r) for r in spark.read.schema(SCHEMA).parquet(merged).collect()) == before
+
+
+def test_merged_batches_are_read_once_and_change_nothing(spark, scratch_dir):
+    table = keyed(scratch_dir)
+    for batch in range(7):
+        table.merge_batches(spark, batch, every=3)
+        new = [(f"k{batch % 4}", f"x{batch}", batch, f"p{batch % 2}"), ("all", f"x{batch}", -batch, "p")]
+        if batch != 3:  # a batch without a write
+            table.write(spark.createDataFrame(new if batch != 4 else [], SCHEMA), f"batch-{batch}")
+    read = {path.split("write=")[1].split("/")[0] for path in table.read(spark).inputFiles()}
+    assert read == {"batches-0-2", "batches-3-5", "batch-6"}
+    assert rows(spark, table) == [("all", "x0", 0, "p"), ("k0", "x0", 0, "p0"), ("k1", "x5", 5, "p1"), ("k2", "x6", 6, "p0")]
+    # A merge that stopped halfway hides nothing.
+    before = rows(spark, table)
+    os.rename(f"{table.path}/write=batches-0-2/_SUCCESS", f"{scratch_dir}/unfinished")
+    assert "batch-0" in {path.split("write=")[1].split("/")[0] for path in table.read(spark).inputFiles()}
+    assert rows(spark, table) == before
+    # Merging again finishes the folder.
+    table.merge_batches(spark, 3, every=3)
+    assert os.path.exists(f"{table.path}/write=batches-0-2/_SUCCESS") and rows(spark, table) == before
