@@ -1,11 +1,13 @@
 """Passages that repeat word for word anywhere in a corpus, within lines or across them.
 
 A passage of ``n`` words is found in two steps. First each text gives the
-hashes of some shorter word runs, chosen by their hashes alone: of the runs
-that lie in a passage, the one with the smallest hash is always among them,
-so two copies share it. Then, only around runs that occur more than once,
-every window of ``n`` words is hashed and counted. Overlapping repeated
-windows join into stretches, exact to the word.
+hashes of some shorter word runs, chosen by their hashes alone: every window
+of ``n`` words names the run in it with the smallest hash, so two copies of
+a window name the same one. Then only the windows whose run occurs more than
+once are hashed and counted. They travel together with the run they name and
+come back as one range, since a shuffle of single windows would take several
+times the room of the texts. Overlapping repeated windows join into
+stretches, exact to the word.
 """
 
 from __future__ import annotations
@@ -19,13 +21,19 @@ from pyspark.sql import functions as F
 
 from .words import ByteSums, runs, slices, word_limits, words_of
 
-WINDOWS = "array<struct<start:int,place:int,last_place:int,window:bigint>>"
+WINDOWS = "array<struct<run:bigint,from:int,windows:array<bigint>,places:array<int>,last_places:array<int>>>"
 
 
-def _chosen(n: int):
-    """Hash and first word of the chosen runs of each text; they are about two thirds of ``n`` words long."""
+def _named_runs(ids: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the runs of about two thirds of ``n`` words, and the place of the run that each window of ``n`` words names."""
     length = max(1, 2 * n // 3)
-    spare = n - length + 1
+    found = runs(ids, length)
+    least = np.lib.stride_tricks.sliding_window_view(found, n - length + 1).argmin(axis=1)
+    return found, least + np.arange(len(least))
+
+
+def _chosen(n: int):
+    """Hash and first word of the runs that the windows of each text name."""
 
     def choose(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -33,9 +41,8 @@ def _chosen(n: int):
             for words in words_of(texts):
                 for i, (low, high) in enumerate(zip(words.bounds[:-1], words.bounds[1:])):
                     if high - low >= n:
-                        found = runs(words.ids[low:high], length)
-                        least = np.lib.stride_tricks.sliding_window_view(found, spare).argmin(axis=1)
-                        at = np.unique(least + np.arange(len(least)))
+                        found, named = _named_runs(words.ids[low:high], n)
+                        at = np.unique(named)
                         starts.append(at.astype(np.int32))
                         hashes.append(found[at].view(np.int64))
                         sizes[words.first + i] = len(at)
@@ -49,26 +56,35 @@ def _chosen(n: int):
 
 
 def _windows(n: int):
-    """Every window of ``n`` words that holds one of the given runs, with the lines it begins and ends on."""
-    before = np.arange(n - max(1, 2 * n // 3) + 1)
+    """The windows of ``n`` words that name one of the given runs, by run, with the lines they begin and end on.
+
+    Windows that name the same run follow each other, so the first one's place (``from``) tells all.
+    """
 
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for rows in batches:
             texts, given = rows.field("text"), rows.field("starts")
-            parts, sizes = [np.zeros((4, 0), np.int64)], []
+            parts, heads, sizes, total = [np.zeros((3, 0), np.int64)], [np.zeros((3, 0), np.int64)], [], 0
             for number, data, offsets in slices(texts):
                 first, last = word_limits(data, offsets)
                 ids, lines = ByteSums.of(data).hashes(first, last), np.cumsum(data == 10)
                 bounds = np.searchsorted(first, offsets)
                 for i, (low, high) in enumerate(zip(bounds[:-1], bounds[1:])):
-                    at = np.unique(np.array(given[number + i].as_py(), np.int64)[:, None] - before)
-                    at = at[(at >= 0) & (at <= high - low - n)]
+                    found, named = _named_runs(ids[low:high], n)
+                    at = np.flatnonzero(np.isin(named, given[number + i].values.to_numpy()))
+                    heads_at = np.flatnonzero(np.diff(named[at], prepend=-1))
                     place = lines[first[low:high]] - (lines[offsets[i] - 1] if offsets[i] else 0)
-                    parts.append(np.stack([at, place[at], place[at + n - 1], runs(ids[low:high], n)[at].view(np.int64)]))
-                    sizes.append(len(at))
-            start, place, last_place, window = np.concatenate(parts, axis=1)
-            columns = [pa.array(x.astype(np.int32)) for x in (start, place, last_place)] + [pa.array(window)]
-            found = pa.StructArray.from_arrays(columns, names=["start", "place", "last_place", "window"])
+                    parts.append(np.stack([runs(ids[low:high], n)[at].view(np.int64), place[at], place[at + n - 1]]))
+                    heads.append(np.stack([found[named[at[heads_at]]].view(np.int64), at[heads_at], total + heads_at]))
+                    sizes.append(len(heads_at))
+                    total += len(at)
+            window, place, last_place = np.concatenate(parts, axis=1)
+            run, start, limits = np.concatenate(heads, axis=1)
+            limits = pa.array(np.append(limits, total).astype(np.int32))
+            lists = [pa.ListArray.from_arrays(limits, pa.array(x)) for x in (window, place.astype(np.int32), last_place.astype(np.int32))]
+            found = pa.StructArray.from_arrays(
+                [pa.array(run), pa.array(start.astype(np.int32)), *lists], names=["run", "from", "windows", "places", "last_places"]
+            )
             yield pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), found)
 
     return F.arrow_udf(cut, WINDOWS).asNondeterministic()
@@ -88,19 +104,30 @@ def repeated_passages(docs: DataFrame, n: int) -> DataFrame:
     shared = chosen.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("run"))).where("n > 1")
     starts = shared.groupBy(F.col("id").alias("of"), F.col("key").alias("of_key")).agg(F.collect_set("start").alias("starts"))
     around = rows.join(starts, (F.col("key") == F.col("of_key")) & F.col("id").eqNullSafe(F.col("of")))
-    windows = around.select("id", "key", F.explode(_windows(n)(F.struct("text", "starts"))).alias("at")).select("id", "key", "at.*")
-    same = Window.partitionBy("window")
+    by_run = around.select("id", "key", F.explode(_windows(n)(F.struct("text", "starts"))).alias("at")).select("id", "key", "at.*")
+    windows = by_run.repartition("run").select("*", F.posexplode("windows").alias("i", "window"))
+    windows = windows.select(
+        "id", "key", "run", "from", "window", (F.col("from") + F.col("i")).alias("start"),
+        F.col("places")[F.col("i")].alias("place"), F.col("last_places")[F.col("i")].alias("last_place"),
+    )
+    same = Window.partitionBy("run", "window")  # equal windows name the same run, so they are in one partition already
     first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "key", "start", "place")).over(same)
     found = windows.select("*", F.count(F.lit(1)).over(same).alias("n"), first.alias("first")).where("n > 1")
     is_first = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("key") == F.col("first.key")) & (F.col("start") == F.col("first.start"))
-    found = found.withColumn("removed", ~is_first)
+    # Windows that name one run overlap, so they belong to one stretch.
+    ranges = found.withColumn("removed", ~is_first).groupBy("run", "from", "id", "key", "removed").agg(
+        F.min("start").alias("start"), F.max("start").alias("last"), F.min("place").alias("place"), F.max("last_place").alias("last_place"),
+        F.min_by("first", "start").alias("first"), F.max("n").alias("n"),
+    )
+    ranges = ranges.select("id", "key", "removed", "start", "last", "place", "last_place", "first.id", "first.place", "n")
+    ranges = ranges.toDF("id", "key", "removed", "start", "last", "place", "last_place", "first_id", "first_place", "n")
     in_text = Window.partitionBy("id", "key", "removed").orderBy("start")
-    apart = F.coalesce(F.col("start") - F.lag("start").over(in_text) >= n, F.lit(True))
-    found = found.withColumn("apart", apart.cast("int")).withColumn("stretch", F.sum("apart").over(in_text))
-    return found.groupBy("id", "key", "removed", "stretch").agg(
-        F.min("start").alias("start"), (F.max("start") - F.min("start") + n).cast("long").alias("n_words"),
+    apart = F.coalesce(F.col("start") - F.lag("last").over(in_text) >= n, F.lit(True))
+    ranges = ranges.withColumn("apart", apart.cast("int")).withColumn("stretch", F.sum("apart").over(in_text))
+    return ranges.groupBy("id", "key", "removed", "stretch").agg(
+        F.min("start").alias("start"), (F.max("last") - F.min("start") + n).cast("long").alias("n_words"),
         F.min("place").alias("place"), F.max("last_place").alias("last_place"),
-        F.min_by("first.id", "start").alias("first_id"), F.min_by("first.place", "start").alias("first_place"),
+        F.min_by("first_id", "start").alias("first_id"), F.min_by("first_place", "start").alias("first_place"),
         F.max("n").alias("cluster_size"),
     ).drop("key", "stretch")
 

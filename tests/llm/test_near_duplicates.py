@@ -9,6 +9,7 @@ import numpy as np
 
 from shoplens.llm.near_duplicates import dart_signatures, keep_one_of_each, near_duplicate_classes
 from shoplens.llm.repeated_paragraphs import repeated_paragraphs, without_repeats
+from shoplens.llm.repeated_passages import repeated_passages
 from shoplens.llm.similar_texts import similar_classes
 
 
@@ -101,3 +102,20 @@ def test_passages_within_and_across_lines_are_found_and_cut(spark):
     assert found == {(1, 0, 80, 50, 1, 3, False), (2, 1, 80, 50, 1, 3, True), (3, 0, 80, 50, 1, 3, True)}
     cut = {r.doc_id: r.text for r in without_repeats(docs).collect()}
     assert cut == {1: rows[0][1], 2: f"{other[2]}\nend", 3: f"{other[3]} Last", 4: rows[3][1]}
+
+
+def test_passages_equal_a_count_of_all_windows(spark):
+    rng, n = random.Random(3), 12
+    base = [[f"w{rng.randrange(50)}" for _ in range(40)] for _ in range(4)]
+    texts = {i: [w if rng.random() > 0.02 else "edit" for part in rng.sample(base, 2) for w in part] for i in range(12)}
+    seen = {}
+    for i, words in texts.items():
+        for at in range(len(words) - n + 1):
+            seen.setdefault(tuple(words[at : at + n]), []).append((i, at))
+    covered = {(i, at + k, (i, at) != places[0]) for places in seen.values() if len(places) > 1 for i, at in places for k in range(n)}
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in texts.items()], "id long, text string")
+    passages = repeated_passages(docs, n)
+    assert {(r.id, r.start + k, r.removed) for r in passages.collect() for k in range(r.n_words)} == covered
+    # Windows travel by the run they name; a shuffle of every single window would outgrow the texts.
+    plan = passages._jdf.queryExecution().toString()
+    assert "hashpartitioning(run#" in plan and "hashpartitioning(window#" not in plan
