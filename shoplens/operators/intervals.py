@@ -1,4 +1,4 @@
-"""Joins bounded in time, and the sliding windows of event-time rules."""
+"""Joins bounded in time."""
 
 from __future__ import annotations
 
@@ -30,10 +30,3 @@ def interval_join(
     if seconds is not None:
         cond = cond & within_seconds(F.col(left_time), F.col(right_time), seconds)
     return left.join(right, cond, how)
-
-
-def sliding_window_starts(ts_ms: Column, length_ms: int, slide_ms: int) -> Column:
-    """Array of the starts s (multiples of slide) of every window [s, s + length) holding ts."""
-    last = ts_ms - F.pmod(ts_ms, F.lit(slide_ms))
-    first = last - F.lit(length_ms - slide_ms)
-    return F.sequence(first, last, F.lit(slide_ms).cast("long"))
